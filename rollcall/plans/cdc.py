@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.operators import envelope
+from rollcall.operators import envelope, snapshot
+from rollcall.operators.versions import current_state
 from rollcall.sources.tables import read_table
 
 
@@ -94,3 +95,31 @@ def key_value_merge(messages: DataFrame) -> DataFrame:
 
 def run_message_key_value_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_value_merge(_cdc(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Snapshots
+# ---------------------------------------------------------------------------
+
+def run_cdc_initial_snapshot(spark: SparkSession, data_dir: str,
+                             snapshot_ts: str = snapshot.DEFAULT_SNAPSHOT_TS) -> DataFrame:
+    return snapshot.initial_snapshot(read_table(spark, data_dir, "course_schedule"),
+                                     schemas.SCHEDULE_ENTITY.source_table, snapshot_ts)
+
+
+def run_cdc_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes from the static schedule copy to the changelog's current schedules."""
+    old = read_table(spark, data_dir, "course_schedule")
+    live = current_state(read_table(spark, data_dir, "schedule_changelog"),
+                         columns=schemas.SCHEDULE_ENTITY.columns)
+    new = live.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name)
+                        if f.name in ("id", "course_id", "lecturer_id") else F.col(f.name)
+                        for f in schemas.COURSE_SCHEDULE.fields])
+    return snapshot.snapshot_diff(old, new, "id")
+
+
+def run_cdc_snapshot_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    entity = schemas.SCHEDULE_ENTITY
+    state = snapshot.snapshot_then_changes(read_table(spark, data_dir, "course_schedule"),
+                                           read_table(spark, data_dir, "schedule_changelog"), entity)
+    return state.select(*entity.columns, "op", "cdc_ts", "seq")
