@@ -49,8 +49,8 @@ def read_schedule_csv(spark: SparkSession, path: str) -> DataFrame:
         clean("id").try_cast("bigint").alias("id"),
         clean("course_id").try_cast("bigint").alias("course_id"),
         clean("lecturer_id").try_cast("bigint").alias("lecturer_id"),
-        F.try_to_date(clean("start_dt"), F.lit(SHORT_DATE)).alias("start_dt"),
-        F.try_to_date(clean("end_dt"), F.lit(SHORT_DATE)).alias("end_dt"),
+        F.try_to_date(clean("start_dt"), SHORT_DATE).alias("start_dt"),
+        F.try_to_date(clean("end_dt"), SHORT_DATE).alias("end_dt"),
         clean("course_days").alias("course_days"),
     )
 
