@@ -363,6 +363,35 @@ def lake_quarantine(messages: DataFrame) -> DataFrame:
     return out
 
 
+def decode_lake_messages(messages: DataFrame) -> DataFrame:
+    """Flat lake records of any captured table, parsed by their topic's table.
+
+    Keeps the message columns and adds ``parsed``, ``source_table``, ``op``,
+    ``cdc_ts`` and ``id``; the strict rules of :func:`decode_flat_messages`
+    apply.  Topics of other tables never parse.
+    """
+    table = F.regexp_extract("topic", rf"^{schemas.LAKE_TOPIC_PREFIX}(.+)$", 1)
+    df = messages.select("*", table.alias("_table"), utf8_text("value").alias("_text"))
+    df = df.select("*", json_object(F.col("_text")).alias("_obj"))
+    df = df.select("*", F.schema_of_variant("_obj").alias("_schema"))
+    obj, schema_text = F.col("_obj"), F.col("_schema")
+    types_ok = None
+    for entity in schemas.ENTITIES.values():
+        ints = [n for n, k in entity.fields if k in (INT, DATE)]
+        check = integer_fields_ok(schema_text, ints)
+        cond = F.col("_table") == F.lit(entity.source_table)
+        types_ok = F.when(cond, check) if types_ok is None else types_ok.when(cond, check)
+    types_ok = types_ok.otherwise(F.lit(False))
+    ok = (obj.isNotNull() & types_ok & _is_text(_field(obj, "op"))
+          & _is_integer(_field(obj, "cdc_ts")) & _is_text(_field(obj, "source_table")))
+    parsed = F.coalesce(ok, F.lit(False))
+    layout = "struct<id:bigint,op:string,cdc_ts:bigint,source_table:string>"
+    df = df.select(*messages.columns, parsed.alias("parsed"),
+                   F.when(parsed, F.try_variant_get(obj, "$", layout)).alias("_row"))
+    return df.select(*messages.columns, "parsed",
+                     *[F.col("_row")[n].alias(n) for n in ("source_table", "op", "cdc_ts", "id")])
+
+
 def rekey_serialize(messages: DataFrame) -> DataFrame:
     """Flat records keyed by table name and encoded as JSON bytes.
 

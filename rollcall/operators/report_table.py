@@ -13,6 +13,7 @@ names) do not grow with the attendance rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -76,24 +77,30 @@ class ReportTable:
         empty.write.mode("ignore").parquet(self.path)
         return self
 
-    def append(self, rows: DataFrame, run_ts: str | datetime | None = None) -> None:
+    def append(self, rows: DataFrame, run_ts: str | datetime | None = None,
+               run_id: str | None = None) -> None:
         """Append one run: ``rows`` (without calculation_time) stamped with ``run_ts``.
 
         Existing rows are never touched.  Without ``run_ts`` the current
-        time is used.
+        time is used.  Each run lands in its own ``run=<run_id>`` folder;
+        writing the same run id again replaces that run only, so a retried
+        run never appends twice.
         """
         stamp = F.current_timestamp() if run_ts is None else utc_timestamp(run_ts)
         stamped = rows.select(*[c for c in schemas.WEEKLY_REPORT.fieldNames() if c != "calculation_time"],
                               stamp.alias("calculation_time"))
-        stamped.write.mode("append").parquet(self.path)
+        self.append_rows(stamped, run_id)
 
-    def append_rows(self, rows: DataFrame) -> None:
+    def append_rows(self, rows: DataFrame, run_id: str | None = None) -> None:
         """Append rows that already carry their calculation_time."""
-        rows.select(*schemas.WEEKLY_REPORT.fieldNames()).write.mode("append").parquet(self.path)
+        run_id = run_id or uuid.uuid4().hex
+        (rows.select(*schemas.WEEKLY_REPORT.fieldNames())
+         .write.mode("overwrite").parquet(f"{self.path}/run={run_id}"))
 
     def read_all(self) -> DataFrame:
         """Every stored row, repeats included."""
-        return self.spark.read.schema(schemas.WEEKLY_REPORT).parquet(self.path)
+        return (self.spark.read.schema(schemas.WEEKLY_REPORT).parquet(self.path)
+                .select(*schemas.WEEKLY_REPORT.fieldNames()))
 
     def read_latest(self) -> DataFrame:
         """The table as its users see it: one row per key."""
@@ -107,5 +114,5 @@ class ReportTable:
         if new_path.rstrip("/") == self.path.rstrip("/"):
             raise ValueError("compaction must write to a new folder")
         (self.read_latest().repartitionByRange(*KEY).sortWithinPartitions(*KEY)
-         .write.mode("errorifexists").parquet(new_path))
+         .write.mode("errorifexists").parquet(f"{new_path}/run=compacted"))
         return ReportTable(self.spark, new_path)
