@@ -23,6 +23,7 @@ def spark():
     builder = (SparkSession.builder.master("local[8]").appName("rollcall-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", "8g"))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
