@@ -92,6 +92,19 @@ def json_object(text: Column) -> Column:
     return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
+def evaluated_once(df: DataFrame) -> DataFrame:
+    """Pin ``df``'s columns so later filters do not re-evaluate their expressions.
+
+    Catalyst pushes a filter below the projections that define its columns
+    by inlining their expressions; for decoded messages that would parse
+    the JSON again for every reference inside the predicate.  Wrapping each
+    row in a one-element array and inlining it yields the same rows, and
+    filters on generated columns stay above the generator, so every decoded
+    column is computed once per message.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def _field(v: Column, name: str) -> Column:
     """A top-level field as VARIANT: SQL NULL when absent, variant null for JSON null."""
     return F.variant_get(v, f"$.{name}", "variant")
@@ -225,9 +238,10 @@ def classify_envelopes(messages: DataFrame, tables: Iterable[str] = LISTED_TABLE
         F.when(F.col("status") == F.lit(QUARANTINED), F.col("_reason")).alias("reason"),
         F.when(F.col("status") == F.lit(VALID),
                F.try_variant_get("image", "$", wire_struct(WIRE_FIELDS))).alias("_row"))
-    return (df.select("*", *[F.col("_row")[n].alias(n) for n in WIRE_FIELDS])
-            .drop("_row", "_text", "_key_text", "_value", "_key", "_ts_ok", "_before", "_after",
-                  "_image_schema"))
+    return evaluated_once(
+        df.select("*", *[F.col("_row")[n].alias(n) for n in WIRE_FIELDS])
+        .drop("_row", "_text", "_key_text", "_value", "_key", "_ts_ok", "_before", "_after",
+              "_image_schema"))
 
 
 def dedup_messages(messages: DataFrame) -> DataFrame:
@@ -336,8 +350,9 @@ def decode_flat_messages(messages: DataFrame, entity: schemas.Entity,
     df = df.select(*messages.columns, parsed.alias("parsed"),
                    F.when(parsed, F.try_variant_get(obj, "$", layout)).alias("_row"),
                    F.when(~parsed, F.make_valid_utf8("value")).alias("raw"))
-    return df.select(*messages.columns, "parsed",
-                     *[F.col("_row")[n].alias(n) for n in entity.columns + list(meta)], "raw")
+    return evaluated_once(df.select(*messages.columns, "parsed",
+                                    *[F.col("_row")[n].alias(n) for n in entity.columns + list(meta)],
+                                    "raw"))
 
 
 def lake_changelog(messages: DataFrame, entity: schemas.Entity) -> DataFrame:
@@ -388,8 +403,9 @@ def decode_lake_messages(messages: DataFrame) -> DataFrame:
     layout = "struct<id:bigint,op:string,cdc_ts:bigint,source_table:string>"
     df = df.select(*messages.columns, parsed.alias("parsed"),
                    F.when(parsed, F.try_variant_get(obj, "$", layout)).alias("_row"))
-    return df.select(*messages.columns, "parsed",
-                     *[F.col("_row")[n].alias(n) for n in ("source_table", "op", "cdc_ts", "id")])
+    return evaluated_once(df.select(*messages.columns, "parsed",
+                                    *[F.col("_row")[n].alias(n)
+                                      for n in ("source_table", "op", "cdc_ts", "id")]))
 
 
 def rekey_serialize(messages: DataFrame) -> DataFrame:
