@@ -123,3 +123,52 @@ def run_cdc_snapshot_then_stream(spark: SparkSession, data_dir: str) -> DataFram
     state = snapshot.snapshot_then_changes(read_table(spark, data_dir, "course_schedule"),
                                            read_table(spark, data_dir, "schedule_changelog"), entity)
     return state.select(*entity.columns, "op", "cdc_ts", "seq")
+
+
+# ---------------------------------------------------------------------------
+# Raw messages all the way to the report
+# ---------------------------------------------------------------------------
+
+QUARANTINE_PART = "quarantine"
+
+
+def write_changelogs_from_messages(messages: DataFrame, out_root: str) -> dict[str, DataFrame]:
+    """Decode raw messages once and write the four typed changelogs and the quarantine.
+
+    One pass over the messages writes the valid flat records by destination
+    and the quarantined messages side by side; the typed changelogs are then
+    derived from the flat records of each table.  Returns the changelogs
+    read back, keyed by source table.
+    """
+    spark = messages.sparkSession
+    classified = envelope.classify_envelopes(envelope.dedup_messages(messages))
+    kept = classified.where(F.col("status").isin(envelope.VALID, envelope.QUARANTINED))
+    part = F.when(F.col("status") == F.lit(envelope.VALID), F.col("source_table")).otherwise(
+        F.lit(QUARANTINE_PART))
+    wide = kept.select(
+        part.alias("part"), "topic", "partition", "offset", "key", "value", "reason",
+        F.col("op"), F.col("ts_ms").alias("cdc_ts"), "source_table",
+        *[F.col(name) for name in envelope.WIRE_FIELDS])
+    decoded_path = f"{out_root}/decoded"
+    wide.write.partitionBy("part").parquet(decoded_path)
+    decoded = spark.read.parquet(decoded_path)
+    logs = {}
+    for entity in schemas.ENTITIES.values():
+        rows = (decoded.where(F.col("part") == F.lit(entity.source_table))
+                .withColumnRenamed("offset", "topic_offset"))
+        path = f"{out_root}/{entity.changelog_name}"
+        envelope.typed_changelog(rows, entity).write.parquet(path)
+        logs[entity.source_table] = spark.read.schema(entity.changelog_schema).parquet(path)
+    (decoded.where(F.col("part") == F.lit(QUARANTINE_PART))
+     .select("topic", F.col("partition").alias("topic_partition"),
+             F.col("offset").alias("topic_offset"), "reason", "key", "value")
+     .write.parquet(f"{out_root}/{QUARANTINE_PART}"))
+    return logs
+
+
+def run_report_from_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rollcall.plans.report import report_from_changelogs
+    from rollcall.session import work_path
+
+    logs = write_changelogs_from_messages(_cdc(spark, data_dir), work_path(spark, "raw_changelogs"))
+    return report_from_changelogs(logs)

@@ -22,22 +22,12 @@ from rollcall import schemas
 from rollcall.operators.envelope import lake_changelog
 from rollcall.operators.versions import latest_per_key
 from rollcall.sources.messages import file_stream, message_stream
+from rollcall.sources.store import list_folders
 from rollcall.streaming.sinks import ensure_folder
 
 SNAPSHOT = "snapshot="
 
 
-def list_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return []
-    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)
-            if status.isDirectory()]
-
-
 class CurrentStateTable:
     """Newest version per key, stored as one snapshot per applied batch."""
 
