@@ -154,3 +154,47 @@ def course_name_variants(course: DataFrame) -> DataFrame:
                  F.count_distinct("id").alias("courses"),
                  F.array_sort(F.collect_set("name")).alias("examples"))
             .where(F.col("spellings") >= 2))
+
+
+def session_coverage(schedule: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Planned sessions per schedule against sessions anyone attended.
+
+    Planned sessions are the dates from start_dt to end_dt (inclusive) whose
+    weekday code is listed in course_days.  A planned session nobody
+    attended is invisible to the mart, whose denominator only counts dates
+    with attendance; this audit shows them.  Output per schedule:
+    planned_sessions, held_sessions (planned and attended), missed_sessions,
+    off_plan_dates (attended dates that were not planned) and coverage_pct
+    (held / planned * 100, NULL when nothing is planned).  The calendar of a
+    schedule is bounded by its term, so the date expansion does not grow
+    with the attendance rows.
+    """
+    codes = day_codes("course_days")
+    plannable = (schedule.where(F.col("start_dt").isNotNull() & F.col("end_dt").isNotNull()
+                                & (F.col("start_dt") <= F.col("end_dt")))
+                 .select(F.col("id").alias("schedule_id"), codes.alias("_codes"),
+                         F.explode(F.sequence("start_dt", "end_dt")).alias("session_dt")))
+    planned = (plannable.where(F.array_contains("_codes", weekday_code("session_dt")))
+               .select("schedule_id", "session_dt"))
+    attended = (attendance.where(F.col("schedule_id").isNotNull() & F.col("attend_dt").isNotNull())
+                .select("schedule_id", F.col("attend_dt").alias("session_dt")).distinct()
+                .withColumn("_attended", F.lit(True)))
+    sessions = (planned.withColumn("_planned", F.lit(True))
+                .join(attended, ["schedule_id", "session_dt"], "full_outer"))
+    per_schedule = sessions.groupBy("schedule_id").agg(
+        F.count(F.when(F.col("_planned"), 1)).alias("planned_sessions"),
+        F.count(F.when(F.col("_planned") & F.col("_attended"), 1)).alias("held_sessions"),
+        F.count(F.when(F.col("_attended") & F.col("_planned").isNull(), 1)).alias("off_plan_dates"))
+    everyone = schedule.select(F.col("id").alias("schedule_id"))
+    out = everyone.join(per_schedule, "schedule_id", "left").select(
+        "schedule_id",
+        F.coalesce("planned_sessions", F.lit(0)).alias("planned_sessions"),
+        F.coalesce("held_sessions", F.lit(0)).alias("held_sessions"),
+        F.coalesce("off_plan_dates", F.lit(0)).alias("off_plan_dates"))
+    return out.select(
+        "schedule_id", "planned_sessions", "held_sessions",
+        (F.col("planned_sessions") - F.col("held_sessions")).alias("missed_sessions"),
+        "off_plan_dates",
+        F.when(F.col("planned_sessions") > 0,
+               F.col("held_sessions").cast("double") / F.col("planned_sessions") * F.lit(100.0))
+        .alias("coverage_pct"))

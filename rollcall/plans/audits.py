@@ -48,3 +48,8 @@ def run_duplicate_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_course_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.course_name_variants(read_table(spark, data_dir, "course"))
+
+
+def run_session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.session_coverage(read_table(spark, data_dir, "course_schedule"),
+                                    read_table(spark, data_dir, "course_attendance"))
