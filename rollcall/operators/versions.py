@@ -14,13 +14,13 @@ filtering first would let an older version of a deleted row come back.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.functions.calendar import utc_timestamp
+from rollcall.functions.calendar import utc_date, utc_timestamp
 from rollcall.sources.tables import read_table
 
 VERSION_ORDER = ("cdc_ts", "seq")
@@ -154,3 +154,25 @@ def run_changelog_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def states_by_day(changelog: DataFrame, first_day: date, last_day: date,
+                  keys: Sequence[str] = ("id",)) -> DataFrame:
+    """The live version of every key at the end of each day, for a range of days.
+
+    A version is live at the end of day D (cut-off D + 1 day, 00:00 UTC)
+    when it is the newest version changed before the cut-off and not a
+    delete.  Each live version is emitted once per day it covers, with a
+    ``day`` column, so one pass yields the state of every day in the range;
+    the expansion is bounded by the number of days.
+    """
+    versions = changelog.dropDuplicates([*keys, "seq"])
+    w = Window.partitionBy(*keys).orderBy(*VERSION_ORDER)
+    ranged = versions.withColumn("_next", F.lead("cdc_ts").over(w)).where(F.col("op") != F.lit("d"))
+    first = F.lit(first_day)
+    last = F.lit(last_day)
+    start = F.greatest(first, utc_date("cdc_ts"))
+    end = F.least(last, F.coalesce(F.date_sub(utc_date("_next"), 1), last))
+    return (ranged.where(start <= end)
+            .withColumn("day", F.explode(F.sequence(start, end)))
+            .drop("_next"))

@@ -32,9 +32,9 @@ from pyspark.sql import types as T
 from rollcall import schemas
 from rollcall.functions.calendar import utc_timestamp
 from rollcall.operators.report_table import ReportTable, latest_rows
-from rollcall.operators.versions import current_state
 from rollcall.plans.refresh import DEFAULT_RUN_TS, seeded_table
-from rollcall.plans.report import live_entities, roster_week_pairs
+from rollcall.plans.report import (live_entities, roster_week_pairs, touched_schedules,
+                                   versions_concerning)
 from rollcall.sources.store import list_folders
 from rollcall.sources.tables import changelogs
 
@@ -146,7 +146,7 @@ class IncrementalReport:
         if all(df.isEmpty() for df in new.values()) and pending.isEmpty():
             return False
 
-        touched = self._touched_schedules(logs, new)
+        touched = touched_schedules(logs, new)
         subset = self._live_subset(logs, touched)
         fresh = roster_week_pairs(subset["course"], subset["schedule"], subset["enrollment"],
                                   subset["course_attendance"]).select(*PAIRS.fieldNames())
@@ -168,33 +168,11 @@ class IncrementalReport:
         self._write(new_progress, "progress", version + 1)
         return True
 
-    def _touched_schedules(self, logs: dict[str, DataFrame],
-                           new: dict[str, DataFrame]) -> DataFrame:
-        parts = []
-        for t in ("course_attendance", "enrollment"):
-            ids = new[t].select("id").distinct()
-            parts.append(logs[t].join(ids, "id", "left_semi").select("schedule_id"))
-        parts.append(new["schedule"].select(F.col("id").alias("schedule_id")))
-        courses = new["course"].select(F.col("id").alias("course_id")).distinct()
-        parts.append(logs["schedule"].join(courses, "course_id", "left_semi")
-                     .select(F.col("id").alias("schedule_id")))
-        touched = parts[0]
-        for p in parts[1:]:
-            touched = touched.unionByName(p)
-        return touched.where(F.col("schedule_id").isNotNull()).distinct()
-
     def _live_subset(self, logs: dict[str, DataFrame], touched: DataFrame) -> dict[str, DataFrame]:
         """Current state of the versions that concern the touched schedules."""
-        out = {"course": live_entities({"course": logs["course"]})["course"]}
-        sched = logs["schedule"].join(touched.select(F.col("schedule_id").alias("id")), "id",
-                                      "left_semi")
-        out["schedule"] = live_entities({"schedule": sched})["schedule"]
+        out = live_entities(versions_concerning(logs, touched))
         for t in ("course_attendance", "enrollment"):
-            entity = schemas.ENTITIES[t]
-            ids = logs[t].join(touched, "schedule_id", "left_semi").select("id").distinct()
-            versions = logs[t].join(ids, "id", "left_semi")
-            live = current_state(versions, columns=entity.columns).select(*entity.columns)
-            out[t] = live.join(touched, "schedule_id", "left_semi")
+            out[t] = out[t].join(touched, "schedule_id", "left_semi")
         return out
 
 

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.functions.calendar import utc_datetime, utc_timestamp
-from rollcall.operators.report_table import ReportTable, latest_rows, run_changes
-from rollcall.plans.report import report_from_changelogs
+from rollcall.functions.calendar import utc_timestamp
+from rollcall.operators.report_table import KEY, ReportTable, latest_rows, run_changes
+from rollcall.operators.versions import states_by_day
+from rollcall.plans.report import (attendance_report, report_from_changelogs, touched_schedules,
+                                   versions_concerning)
 from rollcall.session import work_path
 from rollcall.sources.tables import changelogs, read_table
 
@@ -76,24 +78,83 @@ def _days(first_day: str | date, last_day: str | date) -> list[date]:
     return [first + timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def backfill(table: ReportTable, logs: dict[str, DataFrame], first_day: str | date,
-             last_day: str | date) -> ReportTable:
-    """Replay missed daily runs in order.
+def _cutoff(day: date) -> datetime:
+    return datetime(day.year, day.month, day.day) + timedelta(days=1)
+
+
+def replay_days(table: ReportTable, logs: dict[str, DataFrame], first_day: str | date,
+                last_day: str | date) -> ReportTable:
+    """Replay missed daily runs one by one, writing every run's full rows.
 
     The run for day D sees only versions changed before D + 1 day and is
     stamped D + 1 day 00:00 UTC, as it would have been had it run on time.
     Each run is one distributed job whose time bound reaches the Parquet
-    scans; its rows are written before the next run starts.
+    scans.  Use it when every intermediate run must be kept; :func:`backfill`
+    leaves the same rows visible at a fraction of the cost.
     """
     table.create_if_absent()
     for day in _days(first_day, last_day):
-        cutoff = datetime(day.year, day.month, day.day) + timedelta(days=1)
+        cutoff = _cutoff(day)
         as_of = {name: log.where(F.col("cdc_ts") < utc_timestamp(cutoff))
                  for name, log in logs.items()}
-        table.append(report_from_changelogs(as_of), cutoff)
+        table.append(report_from_changelogs(as_of), cutoff, run_id=f"day-{day.isoformat()}")
     return table
 
 
+def backfill(table: ReportTable, logs: dict[str, DataFrame], first_day: str | date,
+             last_day: str | date) -> ReportTable:
+    """Catch up missed daily runs in two distributed passes.
+
+    Readers see, per key, the row of the last run that produced it.  The
+    last day's run produces every key that exists at its cut-off, so it is
+    computed in full.  A key missing from it can only have been produced
+    earlier by schedules that some version inside the window touched --
+    every other schedule's pairs are the same on all days -- so the days
+    before are computed together, by day, over just those schedules'
+    versions.  Each key then gets the row of the last day it appears,
+    stamped as that day's run would have been.  Runs whose rows a later run
+    overrides for the same key are not stored.
+    """
+    days = _days(first_day, last_day)
+    first, last = days[0], days[-1]
+    table.create_if_absent()
+    window_start, window_end = _cutoff(first) - timedelta(days=1), _cutoff(last)
+
+    final_logs = {t: log.where(F.col("cdc_ts") < utc_timestamp(window_end)) for t, log in logs.items()}
+    last_run = report_from_changelogs(final_logs)
+    table.append(last_run, window_end, run_id=f"day-{last.isoformat()}")
+
+    new = {t: log.where((F.col("cdc_ts") >= utc_timestamp(window_start))
+                        & (F.col("cdc_ts") < utc_timestamp(window_end)))
+           for t, log in logs.items()}
+    touched = touched_schedules(final_logs, new)
+    subset = versions_concerning(final_logs, touched)
+    by_day = {t: states_by_day(log, first, last).select("day", *schemas.ENTITIES[t].columns)
+              for t, log in subset.items()}
+    daily = attendance_report(by_day["course"], by_day["schedule"], by_day["enrollment"],
+                              by_day["course_attendance"], by=["day"])
+    stored = table.read_all().where(F.col("calculation_time") == utc_timestamp(window_end))
+    gone = _null_safe_anti(daily, stored.select(*KEY))
+    newest = F.max_by(F.struct("day", "attendance_pct"), F.col("day"))
+    earlier = (gone.groupBy(*KEY).agg(newest.alias("_v"))
+               .select(*KEY, F.col("_v.attendance_pct").alias("attendance_pct"),
+                       F.timestamp_micros(
+                           (F.unix_date(F.col("_v.day")) + 1).cast("long") * F.lit(86_400_000_000))
+                       .alias("calculation_time")))
+    table.append_rows(earlier, run_id=f"days-{first.isoformat()}-{last.isoformat()}")
+    return table
+
+
+def _null_safe_anti(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows whose report key is not among ``keys`` (NULL matching NULL)."""
+    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in KEY]).distinct()
+    cond = None
+    for c in KEY:
+        part = rows[c].eqNullSafe(k[f"_k_{c}"])
+        cond = part if cond is None else cond & part
+    return rows.join(k, cond, "left_anti")
+
+
 def run_report_daily_backfill(spark: SparkSession, data_dir: str,
                               first_day: str = "2025-06-01",
                               last_day: str = "2025-06-30") -> DataFrame:

@@ -17,6 +17,8 @@ entity-shaped frames; key columns may be text or integers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,10 +51,14 @@ def semester_labels(enrollment: DataFrame) -> DataFrame:
                              semester_label().alias("semester_id"))
 
 
-def enrolled_per_schedule(enrollment: DataFrame) -> DataFrame:
-    """E: distinct non-null students per (schedule, semester label); NULLs group together."""
+def enrolled_per_schedule(enrollment: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """E: distinct non-null students per (schedule, semester label); NULLs group together.
+
+    ``by`` names extra key columns carried by every input (such as the day
+    of a state snapshot), so several report versions are computed at once.
+    """
     return (enrollment
-            .groupBy("schedule_id", semester_label().alias("semester_id"))
+            .groupBy(*by, "schedule_id", semester_label().alias("semester_id"))
             .agg(F.count_distinct("student_id").alias("enrolled_count")))
 
 
@@ -69,7 +75,8 @@ def enrolled_attendance(attendance: DataFrame, enrollment: DataFrame) -> DataFra
             .select("id", "enrollment_id", "student_id", "schedule_id", "attend_dt", "semester_id"))
 
 
-def weekly_unique_attendees(attendance: DataFrame, enrollment: DataFrame) -> DataFrame:
+def weekly_unique_attendees(attendance: DataFrame, enrollment: DataFrame,
+                            by: Sequence[str] = ()) -> DataFrame:
     """A: distinct enrolled students per (schedule, semester label, Sunday week).
 
     Both sides are reduced to distinct (student, schedule, week) and
@@ -78,39 +85,40 @@ def weekly_unique_attendees(attendance: DataFrame, enrollment: DataFrame) -> Dat
     is one counted student and a plain count suffices.
     """
     seen = (_present(attendance)
-            .select("student_id", "schedule_id", sunday_week("attend_dt").alias("week_id"))
+            .select(*by, "student_id", "schedule_id", sunday_week("attend_dt").alias("week_id"))
             .distinct())
     enrolled = (enrollment.where(F.col("student_id").isNotNull() & F.col("schedule_id").isNotNull())
-                .select("student_id", "schedule_id", semester_label().alias("semester_id"))
+                .select(*by, "student_id", "schedule_id", semester_label().alias("semester_id"))
                 .distinct())
-    return (seen.join(enrolled, ["student_id", "schedule_id"])
-            .groupBy("schedule_id", "semester_id", "week_id")
+    return (seen.join(enrolled, [*by, "student_id", "schedule_id"])
+            .groupBy(*by, "schedule_id", "semester_id", "week_id")
             .agg(F.count(F.lit(1)).alias("attended_count")))
 
 
 def roster_week_pairs(course: DataFrame, schedule: DataFrame, enrollment: DataFrame,
-                      attendance: DataFrame) -> DataFrame:
+                      attendance: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A full-outer-joined to E on (schedule, label), kept for live schedules of live courses."""
-    a = weekly_unique_attendees(attendance, enrollment)
-    e = enrolled_per_schedule(enrollment)
+    a = weekly_unique_attendees(attendance, enrollment, by)
+    e = enrolled_per_schedule(enrollment, by)
     # Joining on column names coalesces the keys of both sides; NULL labels
     # never match, so a NULL-label roster stays on its own row.
-    pairs = a.join(e, ["schedule_id", "semester_id"], "full_outer")
-    live_schedule = schedule.select(F.col("id").alias("schedule_id"), "course_id")
-    live_course = course.select(F.col("id").alias("course_id"), F.col("name").alias("course_name"))
-    return (pairs.join(live_schedule, "schedule_id").join(live_course, "course_id")
-            .select("schedule_id", "semester_id", "week_id", "course_name",
+    pairs = a.join(e, [*by, "schedule_id", "semester_id"], "full_outer")
+    live_schedule = schedule.select(*by, F.col("id").alias("schedule_id"), "course_id")
+    live_course = course.select(*by, F.col("id").alias("course_id"),
+                                F.col("name").alias("course_name"))
+    return (pairs.join(live_schedule, [*by, "schedule_id"]).join(live_course, [*by, "course_id"])
+            .select(*by, "schedule_id", "semester_id", "week_id", "course_name",
                     "attended_count", "enrolled_count"))
 
 
 def attendance_report(course: DataFrame, schedule: DataFrame, enrollment: DataFrame,
-                      attendance: DataFrame) -> DataFrame:
+                      attendance: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The report rows: (semester_id, week_id, course_name, attendance_pct)."""
-    pairs = roster_week_pairs(course, schedule, enrollment, attendance)
+    pairs = roster_week_pairs(course, schedule, enrollment, attendance, by)
     attended = F.coalesce(F.sum("attended_count"), F.lit(0)).cast("double")
     enrolled = F.coalesce(F.sum("enrolled_count"), F.lit(0)).cast("double")
     pct = F.when(enrolled == 0, F.lit(0.0)).otherwise(attended / enrolled * F.lit(100.0))
-    return (pairs.groupBy("semester_id", "week_id", "course_name")
+    return (pairs.groupBy(*by, "semester_id", "week_id", "course_name")
             .agg(pct.alias("attendance_pct")))
 
 
@@ -120,6 +128,44 @@ def report_from_changelogs(logs: dict[str, DataFrame]) -> DataFrame:
                              live["course_attendance"])
 
 
+def touched_schedules(logs: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
+    """Schedule ids whose report pairs the ``new`` versions can change.
+
+    Schedules any version of a changed attendance or enrollment id points
+    at (the old and the new one), changed schedules, and schedules of
+    changed courses.
+    """
+    parts = []
+    for t in ("course_attendance", "enrollment"):
+        ids = new[t].select("id").distinct()
+        parts.append(logs[t].join(ids, "id", "left_semi").select("schedule_id"))
+    parts.append(new["schedule"].select(F.col("id").alias("schedule_id")))
+    courses = new["course"].select(F.col("id").alias("course_id")).distinct()
+    parts.append(logs["schedule"].join(courses, "course_id", "left_semi")
+                 .select(F.col("id").alias("schedule_id")))
+    touched = parts[0]
+    for p in parts[1:]:
+        touched = touched.unionByName(p)
+    return touched.where(F.col("schedule_id").isNotNull()).distinct()
+
+
+def versions_concerning(logs: dict[str, DataFrame], touched: DataFrame) -> dict[str, DataFrame]:
+    """Every version needed to rebuild the report pairs of the touched schedules.
+
+    All versions of the touched schedules, of attendance and enrollment ids
+    that ever pointed at one, and all course versions (the catalogue).
+    Semi-joins against the touched ids keep the later version resolution to
+    this subset.
+    """
+    out = {"course": logs["course"],
+           "schedule": logs["schedule"].join(touched.select(F.col("schedule_id").alias("id")),
+                                             "id", "left_semi")}
+    for t in ("course_attendance", "enrollment"):
+        ids = logs[t].join(touched, "schedule_id", "left_semi").select("id").distinct()
+        out[t] = logs[t].join(ids, "id", "left_semi")
+    return out
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables
 # ---------------------------------------------------------------------------

@@ -135,3 +135,12 @@ def test_report_table_replaced_run_is_not_duplicated(spark, sf001):
     table.append(rows, "2025-07-01 00:00:00", run_id="daily-1")
     assert table.read_all().count() == rows.count()
     assert Counter(read_table(spark, sf001, "weekly_report").columns) == Counter(table.read_all().columns)
+
+
+def test_two_pass_backfill_equals_day_by_day_replay(spark, odd_dir):
+    logs = changelogs(spark, odd_dir)
+    fast = refresh.backfill(refresh.seeded_table(spark, odd_dir, "backfill_fast"), logs,
+                            "2025-06-01", "2025-06-30")
+    slow = refresh.replay_days(refresh.seeded_table(spark, odd_dir, "backfill_slow"), logs,
+                               "2025-06-01", "2025-06-30")
+    assert_same(rows_of(fast.read_latest()), rows_of(slow.read_latest()))
