@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 from rollcall.schemas import COURSE_SCHEDULE
 
 SHORT_DATE = "dd-MMM-yy"
+# Marks a quoted empty field ("") while reading, so it can load as empty text
+# while an unquoted empty field loads as NULL.
+_QUOTED_EMPTY = "\u0001"
 
 # The mart file's header line, names quoted as in the saved mart result.
 MART_HEADER = '"SEMESTER","WEEK_ID","COURSE_NAME","ATTENDANCE_PERCENTAGE"'
@@ -38,12 +41,14 @@ def read_schedule_csv(spark: SparkSession, path: str) -> DataFrame:
            .option("quote", '"')
            .option("escape", '"')
            .option("enforceSchema", True)
+           .option("emptyValue", _QUOTED_EMPTY)
            .schema(text_schema)
            .csv(path))
 
     def clean(c: str) -> Column:
         # CRLF files leave the CR on the last field when read line by line.
-        return F.regexp_replace(F.col(c), "\r$", "")
+        text = F.regexp_replace(F.col(c), "\r$", "")
+        return F.when(text == F.lit(_QUOTED_EMPTY), F.lit("")).otherwise(text)
 
     return raw.select(
         clean("id").try_cast("bigint").alias("id"),
