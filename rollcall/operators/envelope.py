@@ -356,37 +356,33 @@ def decode_flat_messages(messages: DataFrame, entity: schemas.Entity,
 
 
 def lake_changelog(messages: DataFrame, entity: schemas.Entity) -> DataFrame:
-    """Typed changelog rows from one table's flat lake topic; unparsed records left out."""
+    """Typed changelog rows from one table's flat lake topic; unparsed records left out.
+
+    The topic filter is applied before decoding, so only that topic's
+    records are parsed.
+    """
     topic = schemas.LAKE_TOPIC_PREFIX + entity.source_table
-    decoded = decode_flat_messages(messages.where(F.col("topic") == F.lit(topic)), entity)
-    return typed_changelog(decoded.where("parsed").withColumnRenamed("offset", "topic_offset"),
-                           entity)
+    return lake_changelog_from_decoded(
+        decode_lake_records(messages.where(F.col("topic") == F.lit(topic))), entity)
 
 
 def lake_quarantine(messages: DataFrame) -> DataFrame:
-    """Flat lake messages that do not parse for their topic's table."""
-    parts = []
-    for entity in schemas.ENTITIES.values():
-        topic = schemas.LAKE_TOPIC_PREFIX + entity.source_table
-        decoded = decode_flat_messages(messages.where(F.col("topic") == F.lit(topic)), entity)
-        parts.append(decoded.where(~F.col("parsed"))
-                     .select("topic", F.col("partition").alias("topic_partition"),
-                             F.col("offset").alias("topic_offset"), "key", "value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Flat lake messages of the captured tables that do not parse for their table."""
+    return lake_quarantine_from_decoded(decode_lake_records(messages))
 
 
-def decode_lake_messages(messages: DataFrame) -> DataFrame:
-    """Flat lake records of any captured table, parsed by their topic's table.
+def decode_lake_records(messages: DataFrame) -> DataFrame:
+    """Flat lake records of every captured table, decoded in one pass.
 
-    Keeps the message columns and adds ``parsed``, ``source_table``, ``op``,
-    ``cdc_ts`` and ``id``; the strict rules of :func:`decode_flat_messages`
-    apply.  Topics of other tables never parse.
+    Each record is checked against its topic's table (integer and date
+    fields hold integers or null; ``op`` and ``source_table`` are text;
+    ``cdc_ts`` is an integer).  Keeps the message columns and adds
+    ``table`` (from the topic), ``parsed``, every row field of the captured
+    tables, ``op``, ``cdc_ts`` and ``source_table``.  Topics of other tables
+    never parse.
     """
     table = F.regexp_extract("topic", rf"^{schemas.LAKE_TOPIC_PREFIX}(.+)$", 1)
-    df = messages.select("*", table.alias("_table"), utf8_text("value").alias("_text"))
+    df = messages.select("*", table.alias("table"), utf8_text("value").alias("_text"))
     df = df.select("*", json_object(F.col("_text")).alias("_obj"))
     df = df.select("*", F.schema_of_variant("_obj").alias("_schema"))
     obj, schema_text = F.col("_obj"), F.col("_schema")
@@ -394,18 +390,38 @@ def decode_lake_messages(messages: DataFrame) -> DataFrame:
     for entity in schemas.ENTITIES.values():
         ints = [n for n, k in entity.fields if k in (INT, DATE)]
         check = integer_fields_ok(schema_text, ints)
-        cond = F.col("_table") == F.lit(entity.source_table)
+        cond = F.col("table") == F.lit(entity.source_table)
         types_ok = F.when(cond, check) if types_ok is None else types_ok.when(cond, check)
     types_ok = types_ok.otherwise(F.lit(False))
     ok = (obj.isNotNull() & types_ok & _is_text(_field(obj, "op"))
           & _is_integer(_field(obj, "cdc_ts")) & _is_text(_field(obj, "source_table")))
     parsed = F.coalesce(ok, F.lit(False))
-    layout = "struct<id:bigint,op:string,cdc_ts:bigint,source_table:string>"
-    df = df.select(*messages.columns, parsed.alias("parsed"),
+    meta = {"op": "string", "cdc_ts": "bigint", "source_table": "string"}
+    layout = wire_struct(WIRE_FIELDS)[:-1] + "," + ",".join(f"{n}:{t}" for n, t in meta.items()) + ">"
+    df = df.select(*messages.columns, "table", parsed.alias("parsed"),
                    F.when(parsed, F.try_variant_get(obj, "$", layout)).alias("_row"))
-    return evaluated_once(df.select(*messages.columns, "parsed",
-                                    *[F.col("_row")[n].alias(n)
-                                      for n in ("source_table", "op", "cdc_ts", "id")]))
+    return evaluated_once(df.select(*messages.columns, "table", "parsed",
+                                    *[F.col("_row")[n].alias(n) for n in [*WIRE_FIELDS, *meta]]))
+
+
+def decode_lake_messages(messages: DataFrame) -> DataFrame:
+    """Flat lake records of any captured table with ``parsed``, ``source_table``,
+    ``op``, ``cdc_ts`` and ``id``."""
+    return decode_lake_records(messages).select(*messages.columns, "parsed", "source_table", "op",
+                                                "cdc_ts", "id")
+
+
+def lake_changelog_from_decoded(decoded: DataFrame, entity: schemas.Entity) -> DataFrame:
+    """Typed changelog rows of one table from :func:`decode_lake_records` output."""
+    rows = decoded.where(F.col("parsed") & (F.col("table") == F.lit(entity.source_table)))
+    return typed_changelog(rows.withColumnRenamed("offset", "topic_offset"), entity)
+
+
+def lake_quarantine_from_decoded(decoded: DataFrame) -> DataFrame:
+    """Records of the captured tables' topics that do not parse."""
+    return (decoded.where(~F.col("parsed") & F.col("table").isin(*LISTED_TABLES))
+            .select("topic", F.col("partition").alias("topic_partition"),
+                    F.col("offset").alias("topic_offset"), "key", "value"))
 
 
 def rekey_serialize(messages: DataFrame) -> DataFrame:

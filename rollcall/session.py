@@ -26,6 +26,23 @@ RECOMMENDED_CONF = {
 }
 
 
+# Sizing for a large cluster (hundreds of executors, tables of many terabytes).
+# Shuffles start with many partitions and adaptive execution merges them to
+# about 256 MB each; scans split files into 256 MB tasks; a join partition
+# over 5x the median and 512 MB is split (skew join); a side is broadcast
+# only when measured under 64 MB.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "rollcall",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with :data:`RECOMMENDED_CONF` applied."""

@@ -155,14 +155,17 @@ def lake_ingest_stream(spark: SparkSession, source: DataFrame, out_root: str, ch
     _prepare_changelogs(spark, out_root, LAKE_QUARANTINE)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # Decode each record once; the four tables and the quarantine are
+        # then projections of the cached result.
+        decoded = envelope.decode_lake_records(batch).persist()
         try:
             for entity in schemas.ENTITIES.values():
-                write_batch(envelope.lake_changelog(batch, entity),
+                write_batch(envelope.lake_changelog_from_decoded(decoded, entity),
                             changelog_path(out_root, entity), batch_id)
-            write_batch(envelope.lake_quarantine(batch), f"{out_root}/quarantine", batch_id)
+            write_batch(envelope.lake_quarantine_from_decoded(decoded),
+                        f"{out_root}/quarantine", batch_id)
         finally:
-            batch.unpersist()
+            decoded.unpersist()
 
     return _run(_start(source, write, checkpoint, available_now, processing_time), wait)
 
