@@ -1,35 +1,61 @@
-"""Current-state tables kept up to date by a stream.
-
-A :class:`CurrentStateTable` holds the newest version of every key, delete
-markers included, as one snapshot folder per micro-batch.  Applying a batch
-merges it into the previous snapshot with the same newest-version rule as
-the batch jobs (greatest ``(cdc_ts, seq)``), so arrival order and batch
-boundaries do not change the result, a version older than the stored one
-never replaces it, and a kept delete marker stops a late older version from
-reviving the row.  Replaying a batch rebuilds the same snapshot from the
-same predecessor, which makes the upsert idempotent.
+"""State kept up to date by a stream, with work per micro-batch proportional to the batch.
+
+**Current state.**  The newest version per key is a streaming aggregation,
+``max_by(row, (cdc_ts, seq))`` grouped by key, held in Spark's state store.
+In update mode each micro-batch emits the newest version of every key it
+touched -- an upsert, or a delete marker -- and appends those events to an
+idempotent batch folder.  Readers take the newest event per key; delete
+markers stay, so a late older version can neither win in the state store
+nor revive the row on read.  Arrival order and batch boundaries do not
+change the result.
+
+**Daily headcount.**  Distinct attendees per (schedule, date) must retract a
+record that is deleted or moved to another date, which needs the record's
+previous version.  Two chained queries do it:
+
+1. per attendance id, a keyed ``applyInPandasWithState`` keeps the current
+   version and emits ``-1`` for the row it replaces and ``+1`` for the new
+   live row (exactly-once file sink);
+2. per (schedule, date), a second keyed state keeps each student's balance
+   and emits the group's distinct count whenever it changes.
+
+Both states live in the state store (RocksDB on a cluster), checkpointed
+incrementally; nothing is rewritten in full per batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rollcall import schemas
 from rollcall.operators.envelope import lake_changelog
-from rollcall.operators.versions import latest_per_key
+from rollcall.operators.versions import VERSION_ORDER, latest_per_key
 from rollcall.sources.messages import file_stream, message_stream
-from rollcall.sources.store import list_folders
-from rollcall.streaming.sinks import ensure_folder
+from rollcall.streaming.sinks import ensure_folder, read_batches, write_batch
 
-SNAPSHOT = "snapshot="
+
+# ---------------------------------------------------------------------------
+# Current state
+# ---------------------------------------------------------------------------
+
+def newest_versions(versions: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
+    """Streaming newest version per key (an update-mode aggregation)."""
+    keys = list(keys)
+    rest = [c for c in versions.columns if c not in keys]
+    newest = F.max_by(F.struct(*rest), F.struct(*VERSION_ORDER)).alias("_v")
+    return versions.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c)
+                                                               for c in rest])
 
 
 class CurrentStateTable:
-    """Newest version per key, stored as one snapshot per applied batch."""
+    """A current-state table stored as upsert events, resolved newest-per-key on read."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
                  keys: Sequence[str] = ("id",)):
@@ -38,28 +64,12 @@ class CurrentStateTable:
         self.schema = schema
         self.keys = list(keys)
 
-    def _snapshots(self) -> list[int]:
-        return sorted(int(name[len(SNAPSHOT):]) for name in list_folders(self.spark, self.path)
-                      if name.startswith(SNAPSHOT))
-
-    def _read(self, snapshot: int | None) -> DataFrame:
-        if snapshot is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{SNAPSHOT}{snapshot}")
-
-    def apply(self, versions: DataFrame, batch_id: int) -> None:
-        """Merge one batch of versions into the snapshot before ``batch_id``."""
-        earlier = [s for s in self._snapshots() if s < batch_id]
-        previous = self._read(earlier[-1] if earlier else None)
-        merged = latest_per_key(previous.unionByName(versions.select(*self.schema.fieldNames())),
-                                self.keys)
-        merged.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.path}/{SNAPSHOT}{batch_id}")
+    def write(self, upserts: DataFrame, batch_id: int) -> None:
+        write_batch(upserts.select(*self.schema.fieldNames()), self.path, batch_id)
 
     def read_versions(self) -> DataFrame:
         """The newest version per key, delete markers included."""
-        snapshots = self._snapshots()
-        return self._read(snapshots[-1] if snapshots else None)
+        return latest_per_key(read_batches(self.spark, self.path, self.schema), self.keys)
 
     def read_live(self) -> DataFrame:
         """Live rows: keys whose newest version is not a delete."""
@@ -67,50 +77,149 @@ class CurrentStateTable:
 
 
 def maintain_current_state(spark: SparkSession, versions: DataFrame, table: CurrentStateTable,
-                           checkpoint: str, available_now: bool = True, wait: bool = True):
+                           checkpoint: str, available_now: bool = True,
+                           wait: bool = True) -> StreamingQuery:
     """Upsert every micro-batch of changelog rows into ``table``."""
-    query = (versions.writeStream.foreachBatch(lambda batch, batch_id: table.apply(batch, batch_id))
-             .option("checkpointLocation", checkpoint))
-    query = query.trigger(availableNow=True) if available_now else query
-    started = query.start()
+    ensure_folder(spark, table.path, table.schema)
+    writer = (newest_versions(versions, table.keys).writeStream.outputMode("update")
+              .foreachBatch(table.write).option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
     if wait:
-        started.awaitTermination()
-    return started
+        query.awaitTermination()
+    return query
 
 
-class DailyHeadcount:
-    """Distinct attendees per (schedule, date) over the current attendance state.
+# ---------------------------------------------------------------------------
+# Daily headcount with retractions
+# ---------------------------------------------------------------------------
+
+DELTAS = T.StructType([
+    T.StructField("schedule_id", T.StringType()),
+    T.StructField("attend_dt", T.DateType()),
+    T.StructField("student_id", T.StringType()),
+    T.StructField("delta", T.IntegerType()),
+])
+RECORD_STATE = ("cdc_us LONG, seq LONG, live BOOLEAN, schedule_id STRING, attend_day INT, "
+                "student_id STRING")
+HEADCOUNT = T.StructType([
+    T.StructField("schedule_id", T.StringType()),
+    T.StructField("attend_dt", T.DateType()),
+    T.StructField("student_attending", T.LongType()),
+])
+GROUP_STATE = "students ARRAY<STRING>, balances ARRAY<INT>"
+_EPOCH = pd.Timestamp("1970-01-01")
+
+
+def _contribution(row) -> tuple | None:
+    """The (schedule, day, student) a live, complete attendance version counts for."""
+    if not row["live"]:
+        return None
+    if row["schedule_id"] is None or row["attend_day"] is None or row["student_id"] is None:
+        return None
+    return (row["schedule_id"], int(row["attend_day"]), row["student_id"])
+
+
+def _record_deltas(key: tuple, batches: Iterator[pd.DataFrame],
+                   state: GroupState) -> Iterator[pd.DataFrame]:
+    """Replace one attendance record's counted row by its newest version."""
+    versions = pd.concat(list(batches), ignore_index=True)
+    ts = pd.to_datetime(versions["cdc_ts"], utc=True).dt.tz_localize(None)
+    versions = versions.assign(
+        cdc_us=((ts - _EPOCH) // pd.Timedelta(microseconds=1)).astype("int64"),
+        attend_day=versions["attend_dt"].map(
+            lambda d: None if d is None or pd.isna(d) else (pd.Timestamp(d) - _EPOCH).days))
+    newest = versions.sort_values(["cdc_us", "seq"]).iloc[-1]
+    old = None
+    if state.exists:
+        cdc_us, seq, live, schedule_id, attend_day, student_id = state.get
+        old = {"cdc_us": cdc_us, "seq": seq, "live": live, "schedule_id": schedule_id,
+               "attend_day": attend_day, "student_id": student_id}
+        if (old["cdc_us"], old["seq"]) >= (int(newest["cdc_us"]), int(newest["seq"])):
+            yield pd.DataFrame([], columns=DELTAS.fieldNames())
+            return
+    new = {"cdc_us": int(newest["cdc_us"]), "seq": int(newest["seq"]),
+           "live": newest["op"] != "d",
+           "schedule_id": None if pd.isna(newest["schedule_id"]) else newest["schedule_id"],
+           "attend_day": None if newest["attend_day"] is None or pd.isna(newest["attend_day"])
+           else int(newest["attend_day"]),
+           "student_id": None if pd.isna(newest["student_id"]) else newest["student_id"]}
+    state.update((new["cdc_us"], new["seq"], new["live"], new["schedule_id"], new["attend_day"],
+                  new["student_id"]))
+    out = []
+    before = _contribution(old) if old else None
+    after = _contribution(new)
+    if before != after:
+        for contrib, delta in ((before, -1), (after, 1)):
+            if contrib is not None:
+                out.append((contrib[0], (_EPOCH + pd.Timedelta(days=contrib[1])).date(),
+                            contrib[2], delta))
+    yield pd.DataFrame(out, columns=DELTAS.fieldNames())
+
+
+def attendance_deltas(versions: DataFrame) -> DataFrame:
+    """Stream of +1/-1 changes to (schedule, date, student) presence, keyed by record id."""
+    cols = versions.select("id", "schedule_id", "attend_dt", "student_id", "op", "cdc_ts", "seq")
+    return cols.groupBy("id").applyInPandasWithState(
+        _record_deltas, DELTAS, RECORD_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+def _group_count(key: tuple, batches: Iterator[pd.DataFrame],
+                 state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply presence changes to one (schedule, date) and emit its distinct count."""
+    balances = {}
+    if state.exists:
+        students, counts = state.get
+        balances = dict(zip(students, counts))
+    for batch in batches:
+        for student, delta in zip(batch["student_id"], batch["delta"]):
+            balances[student] = balances.get(student, 0) + int(delta)
+    balances = {s: n for s, n in balances.items() if n != 0}
+    state.update((list(balances), list(balances.values())))
+    present = sum(1 for n in balances.values() if n > 0)
+    yield pd.DataFrame([(key[0], key[1], present)], columns=HEADCOUNT.fieldNames())
+
+
+def group_counts(deltas: DataFrame) -> DataFrame:
+    """Stream of distinct attendee counts per (schedule, date) as they change."""
+    return deltas.groupBy("schedule_id", "attend_dt").applyInPandasWithState(
+        _group_count, HEADCOUNT, GROUP_STATE, "update", GroupStateTimeout.NoTimeout)
 
-    Each batch first updates the attendance state, so a deleted record or
-    one moved to another date is retracted from its old group; the counts
-    are then rebuilt from the live rows as a new snapshot.
-    """
 
-    SCHEMA = T.StructType([
-        T.StructField("schedule_id", T.StringType()),
-        T.StructField("attend_dt", T.DateType()),
-        T.StructField("student_attending", T.LongType()),
-    ])
+class DailyHeadcount:
+    """Distinct attendees per (schedule, date) over current attendance, kept by two queries."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.state = CurrentStateTable(spark, f"{path}/attendance",
-                                       schemas.ATTENDANCE_ENTITY.changelog_schema)
-        self.counts = CurrentStateTable(spark, f"{path}/headcount", self.SCHEMA,
+        self.deltas_path = f"{path}/deltas"
+        self.counts = CurrentStateTable(spark, f"{path}/counts",
+                                        T.StructType(list(HEADCOUNT.fields)
+                                                     + [T.StructField("_batch", T.LongType())]),
                                         keys=("schedule_id", "attend_dt"))
 
-    def apply(self, versions: DataFrame, batch_id: int) -> None:
-        self.state.apply(versions, batch_id)
-        live = self.state.read_live().where(
-            F.col("schedule_id").isNotNull() & F.col("attend_dt").isNotNull()
-            & F.col("student_id").isNotNull())
-        counts = (live.groupBy("schedule_id", "attend_dt")
-                  .agg(F.count_distinct("student_id").alias("student_attending")))
-        counts.write.mode("overwrite").parquet(f"{self.counts.path}/{SNAPSHOT}{batch_id}")
+    def run(self, versions: DataFrame, checkpoint: str) -> None:
+        """Run both stages to the end of the available input."""
+        ensure_folder(self.spark, self.deltas_path, DELTAS)
+        ensure_folder(self.spark, self.counts.path, self.counts.schema)
+        (attendance_deltas(versions).writeStream.format("parquet")
+         .option("checkpointLocation", f"{checkpoint}/deltas")
+         .trigger(availableNow=True).start(self.deltas_path).awaitTermination())
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            self.counts.write(batch.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
+
+        (group_counts(file_stream(self.spark, self.deltas_path, DELTAS))
+         .writeStream.outputMode("update").foreachBatch(write)
+         .option("checkpointLocation", f"{checkpoint}/counts")
+         .trigger(availableNow=True).start().awaitTermination())
 
     def read(self) -> DataFrame:
-        return self.counts.read_versions()
+        rows = read_batches(self.spark, self.counts.path, self.counts.schema)
+        newest = F.max_by(F.col("student_attending"), F.col("_batch")).alias("student_attending")
+        return (rows.groupBy("schedule_id", "attend_dt").agg(newest)
+                .where(F.col("student_attending") > 0))
 
 
 # ---------------------------------------------------------------------------
@@ -134,10 +243,6 @@ def run_stream_daily_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_path(spark, "stream_daily_headcount")
     entity = schemas.ATTENDANCE_ENTITY
     headcount = DailyHeadcount(spark, f"{root}/state")
-    ensure_folder(spark, f"{root}/state/headcount/{SNAPSHOT}0", DailyHeadcount.SCHEMA)
     log = file_stream(spark, f"{data_dir}/{entity.changelog_name}.parquet", entity.changelog_schema)
-    query = (log.writeStream.foreachBatch(headcount.apply)
-             .option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    headcount.run(log, f"{root}/checkpoint")
     return headcount.read()

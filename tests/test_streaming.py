@@ -180,3 +180,41 @@ def test_stream_report_refresh_equals_batch_refresh(spark, data_dir):
     got = rows_of(stream_refresh.run_stream_report_refresh(spark, data_dir))
     batch = refresh.run_report_refresh(spark, data_dir).select(*schemas.REPORT_KEY, "attendance_pct")
     assert_same(got, rows_of(batch))
+
+
+def scrambled_folder(spark, df, parts: int = 4) -> str:
+    """Land rows as several files so one record's versions arrive in different batches."""
+    from pyspark.sql import functions as F
+    from rollcall.session import work_path
+    path = work_path(spark, "scrambled")
+    for part in range(parts):
+        (df.where(F.pmod(F.xxhash64("seq"), F.lit(parts)) == part).coalesce(1)
+         .write.mode("append").parquet(path))
+    return path
+
+
+def test_state_jobs_across_scrambled_micro_batches(spark, odd_dir):
+    from pyspark.sql import functions as F
+    from rollcall.session import work_path
+    from rollcall.sources.messages import file_stream
+
+    entity = schemas.ATTENDANCE_ENTITY
+    log = read_table(spark, odd_dir, entity.changelog_name)
+    landing = scrambled_folder(spark, log)
+
+    root = work_path(spark, "scrambled_headcount")
+    headcount = state.DailyHeadcount(spark, f"{root}/state")
+    headcount.run(file_stream(spark, landing, entity.changelog_schema, max_files_per_trigger=1),
+                  f"{root}/checkpoint")
+    live = current_state(log)
+    batch = (live.where(F.col("schedule_id").isNotNull() & F.col("attend_dt").isNotNull()
+                        & F.col("student_id").isNotNull())
+             .groupBy("schedule_id", "attend_dt")
+             .agg(F.count_distinct("student_id").alias("student_attending")))
+    assert_same(rows_of(headcount.read()), rows_of(batch))
+
+    table = state.CurrentStateTable(spark, f"{root}/current", entity.changelog_schema)
+    state.maintain_current_state(
+        spark, file_stream(spark, landing, entity.changelog_schema, max_files_per_trigger=1),
+        table, f"{root}/current_checkpoint")
+    assert_same(rows_of(table.read_live()), rows_of(live))
