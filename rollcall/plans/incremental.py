@@ -136,11 +136,17 @@ class IncrementalReport:
         return out
 
     def refresh(self, logs: dict[str, DataFrame], run_ts: str | datetime,
-                table: ReportTable) -> bool:
-        """Fold in new versions and append changed keys; False when nothing was new."""
+                table: ReportTable, new: dict[str, DataFrame] | None = None) -> bool:
+        """Fold in new versions and append changed keys; False when nothing was new.
+
+        ``logs`` hold every version so far.  The new ones are those beyond the
+        recorded progress, unless a caller that knows them (a stream's
+        micro-batch) passes them as ``new``.
+        """
         version = self.version
         progress = self._read("progress", PROGRESS, version)
-        new = self._new_versions(logs, progress)
+        if new is None:
+            new = self._new_versions(logs, progress)
         pending = (self._read("pending", KEYS, version) if version in self._versions("pending")
                    else self.spark.createDataFrame([], KEYS))
         if all(df.isEmpty() for df in new.values()) and pending.isEmpty():

@@ -218,3 +218,36 @@ def test_state_jobs_across_scrambled_micro_batches(spark, odd_dir):
         spark, file_stream(spark, landing, entity.changelog_schema, max_files_per_trigger=1),
         table, f"{root}/current_checkpoint")
     assert_same(rows_of(table.read_live()), rows_of(live))
+
+
+def test_incremental_stream_refresh_across_micro_batches(spark, odd_dir):
+    import os
+
+    from rollcall.functions.calendar import utc_datetime
+    from rollcall.plans.refresh import seeded_table
+    from rollcall.plans.report import report_from_changelogs
+    from rollcall.session import work_path
+    from rollcall.sources.messages import file_stream
+
+    entity = schemas.ATTENDANCE_ENTITY
+    landing = scrambled_folder(spark, read_table(spark, odd_dir, entity.changelog_name))
+    table = seeded_table(spark, odd_dir, "stream_refresh_batches")
+    others = {e.source_table: read_table(spark, odd_dir, e.changelog_name)
+              for e in schemas.ENTITIES.values() if e is not entity}
+    stream_refresh.refresh_per_batch(
+        spark, file_stream(spark, landing, entity.changelog_schema, max_files_per_trigger=1),
+        others, table, work_path(spark, "stream_refresh_work"))
+
+    # Reference: a full report after each file, in the order the stream takes them.
+    files = sorted((f for f in os.listdir(landing) if f.endswith(".parquet")),
+                   key=lambda f: (os.path.getmtime(os.path.join(landing, f)), f))
+    reference = seeded_table(spark, odd_dir, "stream_refresh_reference")
+    start = utc_datetime("2025-07-01 00:00:00")
+    for k in range(len(files)):
+        seen = spark.read.schema(entity.changelog_schema).parquet(
+            *[os.path.join(landing, f) for f in files[:k + 1]])
+        logs = dict(others, **{entity.source_table: seen})
+        reference.append(report_from_changelogs(logs), start + dt.timedelta(seconds=k))
+    cols = [*schemas.REPORT_KEY, "attendance_pct"]
+    assert_same(rows_of(table.read_latest().select(*cols)),
+                rows_of(reference.read_latest().select(*cols)))
