@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.calendar import weekday_code
 from rollcall.functions.days import day_codes, explode_days, invalid_day_count, nonempty_day_count
+from rollcall.functions.labels import semester_label
 
 
 def distinct_by_id(df: DataFrame) -> DataFrame:
@@ -156,6 +157,21 @@ def course_name_variants(course: DataFrame) -> DataFrame:
             .where(F.col("spellings") >= 2))
 
 
+def planned_sessions(schedule: DataFrame) -> DataFrame:
+    """(schedule_id, session_dt) for every date in a schedule's range on a listed weekday.
+
+    A schedule's calendar is bounded by its term, so this expansion does not
+    grow with attendance.  Schedules with a NULL or reversed range plan nothing.
+    """
+    codes = day_codes("course_days")
+    plannable = (schedule.where(F.col("start_dt").isNotNull() & F.col("end_dt").isNotNull()
+                                & (F.col("start_dt") <= F.col("end_dt")))
+                 .select(F.col("id").alias("schedule_id"), codes.alias("_codes"),
+                         F.explode(F.sequence("start_dt", "end_dt")).alias("session_dt")))
+    return (plannable.where(F.array_contains("_codes", weekday_code("session_dt")))
+            .select("schedule_id", "session_dt"))
+
+
 def session_coverage(schedule: DataFrame, attendance: DataFrame) -> DataFrame:
     """Planned sessions per schedule against sessions anyone attended.
 
@@ -169,13 +185,7 @@ def session_coverage(schedule: DataFrame, attendance: DataFrame) -> DataFrame:
     schedule is bounded by its term, so the date expansion does not grow
     with the attendance rows.
     """
-    codes = day_codes("course_days")
-    plannable = (schedule.where(F.col("start_dt").isNotNull() & F.col("end_dt").isNotNull()
-                                & (F.col("start_dt") <= F.col("end_dt")))
-                 .select(F.col("id").alias("schedule_id"), codes.alias("_codes"),
-                         F.explode(F.sequence("start_dt", "end_dt")).alias("session_dt")))
-    planned = (plannable.where(F.array_contains("_codes", weekday_code("session_dt")))
-               .select("schedule_id", "session_dt"))
+    planned = planned_sessions(schedule)
     attended = (attendance.where(F.col("schedule_id").isNotNull() & F.col("attend_dt").isNotNull())
                 .select("schedule_id", F.col("attend_dt").alias("session_dt")).distinct()
                 .withColumn("_attended", F.lit(True)))
@@ -198,3 +208,41 @@ def session_coverage(schedule: DataFrame, attendance: DataFrame) -> DataFrame:
         F.when(F.col("planned_sessions") > 0,
                F.col("held_sessions").cast("double") / F.col("planned_sessions") * F.lit(100.0))
         .alias("coverage_pct"))
+
+
+def student_term_attendance(schedule: DataFrame, enrollment: DataFrame,
+                            attendance: DataFrame) -> DataFrame:
+    """Per enrolled student, schedule and semester label: planned sessions attended.
+
+    One row per distinct (student_id, schedule_id, semester_id) of
+    enrollment with both ids present.  planned_sessions comes from the
+    schedule's calendar; attended_sessions counts the planned dates the
+    student attended; off_plan_dates counts the student's other attended
+    dates of that schedule; attendance_rate is attended / planned * 100
+    (NULL when nothing is planned).  Planned counts per schedule and
+    attended counts per student are aggregated separately and joined, so no
+    student is ever paired with every date of a schedule.
+    """
+    planned = planned_sessions(schedule)
+    planned_count = planned.groupBy("schedule_id").agg(F.count(F.lit(1)).alias("planned_sessions"))
+    seen = (attendance.where(F.col("student_id").isNotNull() & F.col("schedule_id").isNotNull()
+                             & F.col("attend_dt").isNotNull())
+            .select("student_id", "schedule_id", F.col("attend_dt").alias("session_dt")).distinct())
+    flagged = seen.join(planned.withColumn("_planned", F.lit(True)), ["schedule_id", "session_dt"],
+                        "left")
+    per_student = flagged.groupBy("student_id", "schedule_id").agg(
+        F.count(F.when(F.col("_planned"), 1)).alias("attended_sessions"),
+        F.count(F.when(F.col("_planned").isNull(), 1)).alias("off_plan_dates"))
+    members = (enrollment.where(F.col("student_id").isNotNull() & F.col("schedule_id").isNotNull())
+               .select("student_id", "schedule_id", semester_label().alias("semester_id"))
+               .distinct())
+    out = (members.join(per_student, ["student_id", "schedule_id"], "left")
+           .join(planned_count, "schedule_id", "left")
+           .select("student_id", "schedule_id", "semester_id",
+                   F.coalesce("planned_sessions", F.lit(0)).alias("planned_sessions"),
+                   F.coalesce("attended_sessions", F.lit(0)).alias("attended_sessions"),
+                   F.coalesce("off_plan_dates", F.lit(0)).alias("off_plan_dates")))
+    return out.withColumn(
+        "attendance_rate",
+        F.when(F.col("planned_sessions") > 0,
+               F.col("attended_sessions").cast("double") / F.col("planned_sessions") * F.lit(100.0)))

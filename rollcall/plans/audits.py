@@ -53,3 +53,9 @@ def run_course_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_session_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.session_coverage(read_table(spark, data_dir, "course_schedule"),
                                     read_table(spark, data_dir, "course_attendance"))
+
+
+def run_student_term_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = school_tables(spark, data_dir)
+    return quality.student_term_attendance(t["course_schedule"], t["enrollment"],
+                                           t["course_attendance"])

@@ -238,16 +238,16 @@ def test_incremental_stream_refresh_across_micro_batches(spark, odd_dir):
         spark, file_stream(spark, landing, entity.changelog_schema, max_files_per_trigger=1),
         others, table, work_path(spark, "stream_refresh_work"))
 
-    # Reference: a full report after each file, in the order the stream takes them.
+    # Expected: a full report after each file, in the order the stream takes them.
     files = sorted((f for f in os.listdir(landing) if f.endswith(".parquet")),
                    key=lambda f: (os.path.getmtime(os.path.join(landing, f)), f))
-    reference = seeded_table(spark, odd_dir, "stream_refresh_reference")
+    expected = seeded_table(spark, odd_dir, "stream_refresh_expected")
     start = utc_datetime("2025-07-01 00:00:00")
     for k in range(len(files)):
         seen = spark.read.schema(entity.changelog_schema).parquet(
             *[os.path.join(landing, f) for f in files[:k + 1]])
         logs = dict(others, **{entity.source_table: seen})
-        reference.append(report_from_changelogs(logs), start + dt.timedelta(seconds=k))
+        expected.append(report_from_changelogs(logs), start + dt.timedelta(seconds=k))
     cols = [*schemas.REPORT_KEY, "attendance_pct"]
     assert_same(rows_of(table.read_latest().select(*cols)),
-                rows_of(reference.read_latest().select(*cols)))
+                rows_of(expected.read_latest().select(*cols)))
