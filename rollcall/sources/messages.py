@@ -8,12 +8,11 @@ the Kafka source yields the same columns.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from rollcall import schemas
+from rollcall.sources.store import is_file
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -26,8 +25,8 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
+    if is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 

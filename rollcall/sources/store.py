@@ -33,3 +33,11 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
         return []
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)
             if status.isDirectory()]
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a single file on its Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
