@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollcall import schemas
 from rollcall.functions.calendar import epoch_millis, sunday_week, utc_date
 from rollcall.operators import envelope
 from rollcall.sources.tables import changelogs, read_table
