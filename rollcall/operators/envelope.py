@@ -87,9 +87,13 @@ def utf8_text(b: Column | str) -> Column:
 
 
 def json_object(text: Column) -> Column:
-    """Parsed JSON as a VARIANT when the text is a JSON object, else NULL."""
-    v = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    """Parsed JSON as a VARIANT when the text is a JSON object, else NULL.
+
+    Text that parses is an object exactly when its first non-blank
+    character is '{'; testing that is far cheaper than asking the parsed
+    value for its schema.
+    """
+    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(text))
 
 
 def evaluated_once(df: DataFrame) -> DataFrame:
