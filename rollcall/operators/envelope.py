@@ -196,8 +196,11 @@ def classify_envelopes(messages: DataFrame, tables: Iterable[str] = LISTED_TABLE
     tables = list(tables)
     # Three projections so each JSON text is parsed once: Catalyst does not
     # merge a projection into the next when that would repeat the parse.
-    df = messages.select("*", topic_table("topic", schema).alias("table"),
-                         utf8_text("value").alias("_text"), utf8_text("key").alias("_key_text"))
+    df = messages.select("*", topic_table("topic", schema).alias("table"))
+    # Messages of other topics are only counted as filtered: never parse them.
+    listed = F.col("table").isin(tables)
+    df = df.select("*", F.when(listed, utf8_text("value")).alias("_text"),
+                   F.when(listed, utf8_text("key")).alias("_key_text"))
     df = df.select("*", json_object(F.col("_text")).alias("_value"),
                    json_object(F.col("_key_text")).alias("_key"))
 

@@ -75,6 +75,17 @@ class CurrentStateTable:
         """Live rows: keys whose newest version is not a delete."""
         return self.read_versions().where(F.col("op") != F.lit("d"))
 
+    def compact(self, new_path: str) -> "CurrentStateTable":
+        """Write one row per key (delete markers kept) to a new folder and return it.
+
+        Readers switch to the returned table; the folder being read is never
+        rewritten.
+        """
+        if new_path.rstrip("/") == self.path.rstrip("/"):
+            raise ValueError("compaction must write to a new folder")
+        write_batch(self.read_versions(), new_path, 0)
+        return CurrentStateTable(self.spark, new_path, self.schema, self.keys)
+
 
 def maintain_current_state(spark: SparkSession, versions: DataFrame, table: CurrentStateTable,
                            checkpoint: str, available_now: bool = True,

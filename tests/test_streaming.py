@@ -251,3 +251,19 @@ def test_incremental_stream_refresh_across_micro_batches(spark, odd_dir):
     cols = [*schemas.REPORT_KEY, "attendance_pct"]
     assert_same(rows_of(table.read_latest().select(*cols)),
                 rows_of(expected.read_latest().select(*cols)))
+
+
+def test_current_state_compaction_keeps_delete_markers(spark, odd_dir):
+    from rollcall.session import work_path
+    from rollcall.sources.messages import file_stream
+
+    entity = schemas.SCHEDULE_ENTITY
+    root = work_path(spark, "compact_state")
+    table = state.CurrentStateTable(spark, f"{root}/table", entity.changelog_schema)
+    log = file_stream(spark, f"{odd_dir}/{entity.changelog_name}.parquet", entity.changelog_schema)
+    state.maintain_current_state(spark, log, table, f"{root}/checkpoint")
+    compacted = table.compact(f"{root}/compacted")
+    assert_same(rows_of(compacted.read_versions()), rows_of(table.read_versions()))
+    assert compacted.read_versions().where("op = 'd'").count() > 0
+    assert_same(rows_of(compacted.read_live()),
+                rows_of(current_state(read_table(spark, odd_dir, entity.changelog_name))))
