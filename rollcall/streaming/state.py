@@ -16,8 +16,9 @@ previous version.  Two chained queries do it:
 1. per attendance id, a keyed ``applyInPandasWithState`` keeps the current
    version and emits ``-1`` for the row it replaces and ``+1`` for the new
    live row (exactly-once file sink);
-2. per (schedule, date), a second keyed state keeps each student's balance
-   and emits the group's distinct count whenever it changes.
+2. an update-mode ``sum`` of those changes per (schedule, date, student)
+   keeps each student's presence balance; readers count, per (schedule,
+   date), the students whose newest balance is positive.
 
 Both states live in the state store (RocksDB on a cluster), checkpointed
 incrementally; nothing is rewritten in full per batch.
@@ -114,12 +115,6 @@ DELTAS = T.StructType([
 ])
 RECORD_STATE = ("cdc_us LONG, seq LONG, live BOOLEAN, schedule_id STRING, attend_day INT, "
                 "student_id STRING")
-HEADCOUNT = T.StructType([
-    T.StructField("schedule_id", T.StringType()),
-    T.StructField("attend_dt", T.DateType()),
-    T.StructField("student_attending", T.LongType()),
-])
-GROUP_STATE = "students ARRAY<STRING>, balances ARRAY<INT>"
 _EPOCH = pd.Timestamp("1970-01-01")
 
 
@@ -176,61 +171,59 @@ def attendance_deltas(versions: DataFrame) -> DataFrame:
         _record_deltas, DELTAS, RECORD_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def _group_count(key: tuple, batches: Iterator[pd.DataFrame],
-                 state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply presence changes to one (schedule, date) and emit its distinct count."""
-    balances = {}
-    if state.exists:
-        students, counts = state.get
-        balances = dict(zip(students, counts))
-    for batch in batches:
-        for student, delta in zip(batch["student_id"], batch["delta"]):
-            balances[student] = balances.get(student, 0) + int(delta)
-    balances = {s: n for s, n in balances.items() if n != 0}
-    state.update((list(balances), list(balances.values())))
-    present = sum(1 for n in balances.values() if n > 0)
-    yield pd.DataFrame([(key[0], key[1], present)], columns=HEADCOUNT.fieldNames())
-
+def presence_balances(deltas: DataFrame) -> DataFrame:
+    """Stream of each (schedule, date, student)'s presence balance as it changes.
 
-def group_counts(deltas: DataFrame) -> DataFrame:
-    """Stream of distinct attendee counts per (schedule, date) as they change."""
-    return deltas.groupBy("schedule_id", "attend_dt").applyInPandasWithState(
-        _group_count, HEADCOUNT, GROUP_STATE, "update", GroupStateTimeout.NoTimeout)
+    An update-mode sum per triple, kept in the state store: a student is
+    present on a date while the balance is positive.  State is one number
+    per triple, so no group ever holds a whole class.
+    """
+    return (deltas.groupBy("schedule_id", "attend_dt", "student_id")
+            .agg(F.sum("delta").cast("long").alias("balance")))
 
 
 class DailyHeadcount:
     """Distinct attendees per (schedule, date) over current attendance, kept by two queries."""
 
+    BALANCES = T.StructType([
+        T.StructField("schedule_id", T.StringType()),
+        T.StructField("attend_dt", T.DateType()),
+        T.StructField("student_id", T.StringType()),
+        T.StructField("balance", T.LongType()),
+        T.StructField("_batch", T.LongType()),
+    ])
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self.deltas_path = f"{path}/deltas"
-        self.counts = CurrentStateTable(spark, f"{path}/counts",
-                                        T.StructType(list(HEADCOUNT.fields)
-                                                     + [T.StructField("_batch", T.LongType())]),
-                                        keys=("schedule_id", "attend_dt"))
+        self.balances_path = f"{path}/balances"
 
     def run(self, versions: DataFrame, checkpoint: str) -> None:
         """Run both stages to the end of the available input."""
         ensure_folder(self.spark, self.deltas_path, DELTAS)
-        ensure_folder(self.spark, self.counts.path, self.counts.schema)
+        ensure_folder(self.spark, self.balances_path, self.BALANCES)
         (attendance_deltas(versions).writeStream.format("parquet")
          .option("checkpointLocation", f"{checkpoint}/deltas")
          .trigger(availableNow=True).start(self.deltas_path).awaitTermination())
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            self.counts.write(batch.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
+            write_batch(batch.withColumn("_batch", F.lit(batch_id).cast("long")),
+                        self.balances_path, batch_id)
 
-        (group_counts(file_stream(self.spark, self.deltas_path, DELTAS))
+        (presence_balances(file_stream(self.spark, self.deltas_path, DELTAS))
          .writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", f"{checkpoint}/counts")
+         .option("checkpointLocation", f"{checkpoint}/balances")
          .trigger(availableNow=True).start().awaitTermination())
 
     def read(self) -> DataFrame:
-        rows = read_batches(self.spark, self.counts.path, self.counts.schema)
-        newest = F.max_by(F.col("student_attending"), F.col("_batch")).alias("student_attending")
-        return (rows.groupBy("schedule_id", "attend_dt").agg(newest)
-                .where(F.col("student_attending") > 0))
+        """Current headcounts: students with a positive balance, per (schedule, date)."""
+        rows = read_batches(self.spark, self.balances_path, self.BALANCES)
+        keys = ["schedule_id", "attend_dt", "student_id"]
+        newest = F.max_by(F.col("balance"), F.col("_batch")).alias("balance")
+        present = rows.groupBy(*keys).agg(newest).where(F.col("balance") > 0)
+        return (present.groupBy("schedule_id", "attend_dt")
+                .agg(F.count(F.lit(1)).alias("student_attending")))
 
 
 # ---------------------------------------------------------------------------
