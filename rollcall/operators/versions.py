@@ -16,11 +16,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall import schemas
 from rollcall.functions.calendar import utc_date, utc_timestamp
+from rollcall.operators.ordered import next_value
 from rollcall.sources.tables import read_table
 
 VERSION_ORDER = ("cdc_ts", "seq")
@@ -69,9 +70,7 @@ def validity_ranges(changelog: DataFrame, keys: Sequence[str] = ("id",)) -> Data
     ``valid_from`` is its change time; ``valid_to`` the change time of the
     next version of the key (any op), NULL for the current one.
     """
-    w = Window.partitionBy(*keys).orderBy(*VERSION_ORDER)
-    return (distinct_versions(changelog)
-            .withColumn("valid_to", F.lead("cdc_ts").over(w))
+    return (next_value(distinct_versions(changelog), keys, VERSION_ORDER, "cdc_ts", "valid_to")
             .where(F.col("op") != F.lit("d"))
             .withColumn("valid_from", F.col("cdc_ts"))
             .withColumn("is_current", F.col("valid_to").isNull()))
@@ -167,8 +166,8 @@ def states_by_day(changelog: DataFrame, first_day: date, last_day: date,
     the expansion is bounded by the number of days.
     """
     versions = changelog.dropDuplicates([*keys, "seq"])
-    w = Window.partitionBy(*keys).orderBy(*VERSION_ORDER)
-    ranged = versions.withColumn("_next", F.lead("cdc_ts").over(w)).where(F.col("op") != F.lit("d"))
+    ranged = next_value(versions, keys, VERSION_ORDER, "cdc_ts", "_next").where(
+        F.col("op") != F.lit("d"))
     first = F.lit(first_day)
     last = F.lit(last_day)
     start = F.greatest(first, utc_date("cdc_ts"))

@@ -8,11 +8,12 @@ bounded memory per group and combined map-side, never sorted in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.calendar import epoch_millis, sunday_week, utc_date
 from rollcall.operators import envelope
+from rollcall.operators.ordered import max_before
 from rollcall.sources.tables import changelogs, read_table
 
 # Accuracy of percentile_approx: rank error at most n / 10000.
@@ -55,8 +56,7 @@ def ordering_audit(log: DataFrame, source_table: str) -> DataFrame:
     # One row per version, remembering how many copies arrived.
     versions = log.groupBy("seq").agg(F.first("id").alias("id"), F.first("cdc_ts").alias("cdc_ts"),
                                       F.first("op").alias("op"), F.count(F.lit(1)).alias("_copies"))
-    earlier = Window.partitionBy("id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    flagged = versions.withColumn("_max_before", F.max("cdc_ts").over(earlier))
+    flagged = max_before(versions, ["id"], ["seq"], "cdc_ts", "_max_before")
     counted = F.sum(F.when(F.col("cdc_ts") < F.col("_max_before"), 1).otherwise(0)).cast("long")
     tied = F.sum(F.when(F.col("cdc_ts") == F.col("_max_before"), 1).otherwise(0)).cast("long")
     deleted = F.sum(F.when(F.col("op") == F.lit("d"), 1).otherwise(0)).cast("long")
