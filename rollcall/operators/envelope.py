@@ -118,10 +118,6 @@ def _is_integer(v: Column) -> Column:
     return F.schema_of_variant(v) == F.lit("BIGINT")
 
 
-def _is_integer_or_null(v: Column) -> Column:
-    return v.isNull() | F.schema_of_variant(v).isin("BIGINT", "VOID")
-
-
 def _is_text(v: Column) -> Column:
     return F.schema_of_variant(v) == F.lit("STRING")
 

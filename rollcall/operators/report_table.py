@@ -102,6 +102,10 @@ class ReportTable:
         return (self.spark.read.schema(schemas.WEEKLY_REPORT).parquet(self.path)
                 .select(*schemas.WEEKLY_REPORT.fieldNames()))
 
+    def read_run(self, run_id: str) -> DataFrame:
+        """The rows one run appended."""
+        return self.spark.read.schema(schemas.WEEKLY_REPORT).parquet(f"{self.path}/run={run_id}")
+
     def read_latest(self) -> DataFrame:
         """The table as its users see it: one row per key."""
         return latest_rows(self.read_all())

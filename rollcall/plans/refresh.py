@@ -121,8 +121,8 @@ def backfill(table: ReportTable, logs: dict[str, DataFrame], first_day: str | da
     window_start, window_end = _cutoff(first) - timedelta(days=1), _cutoff(last)
 
     final_logs = {t: log.where(F.col("cdc_ts") < utc_timestamp(window_end)) for t, log in logs.items()}
-    last_run = report_from_changelogs(final_logs)
-    table.append(last_run, window_end, run_id=f"day-{last.isoformat()}")
+    last_run_id = f"day-{last.isoformat()}"
+    table.append(report_from_changelogs(final_logs), window_end, run_id=last_run_id)
 
     new = {t: log.where((F.col("cdc_ts") >= utc_timestamp(window_start))
                         & (F.col("cdc_ts") < utc_timestamp(window_end)))
@@ -133,8 +133,7 @@ def backfill(table: ReportTable, logs: dict[str, DataFrame], first_day: str | da
               for t, log in subset.items()}
     daily = attendance_report(by_day["course"], by_day["schedule"], by_day["enrollment"],
                               by_day["course_attendance"], by=["day"])
-    stored = table.read_all().where(F.col("calculation_time") == utc_timestamp(window_end))
-    gone = _null_safe_anti(daily, stored.select(*KEY))
+    gone = _null_safe_anti(daily, table.read_run(last_run_id).select(*KEY))
     newest = F.max_by(F.struct("day", "attendance_pct"), F.col("day"))
     earlier = (gone.groupBy(*KEY).agg(newest.alias("_v"))
                .select(*KEY, F.col("_v.attendance_pct").alias("attendance_pct"),
