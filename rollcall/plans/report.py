@@ -213,3 +213,32 @@ def run_attendance_mart_from_changelogs(spark: SparkSession, data_dir: str) -> D
     live = read_live_entities(spark, data_dir)
     return mart.attendance_mart(live["course"], live["schedule"], live["enrollment"],
                                 live["course_attendance"])
+
+
+def lecturer_weekly_load(schedule: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Teaching load per lecturer and Sunday-based week of the year.
+
+    Over live schedules with a lecturer and attendance with a schedule and a
+    date: schedules = schedules with a session that week, sessions = distinct
+    (schedule, date) pairs, attendees = distinct students present (enrolled
+    or not).  Attendance is first reduced to distinct (schedule, date,
+    student), so a hot schedule reaches the join as one row per student and
+    session, and the distinct counts combine map-side.
+    """
+    taught = (schedule.where(F.col("lecturer_id").isNotNull())
+              .select(F.col("id").alias("schedule_id"), "lecturer_id"))
+    sessions = (attendance.where(F.col("schedule_id").isNotNull() & F.col("attend_dt").isNotNull())
+                .select("schedule_id", "attend_dt", "student_id").distinct())
+    joined = sessions.join(taught, "schedule_id").select(
+        "lecturer_id", F.year("attend_dt").alias("year"), sunday_week("attend_dt").alias("week_id"),
+        "schedule_id", "attend_dt", "student_id")
+    return (joined.groupBy("lecturer_id", "year", "week_id")
+            .agg(F.count_distinct("schedule_id").alias("schedules"),
+                 F.count_distinct("schedule_id", "attend_dt").alias("sessions"),
+                 F.count_distinct("student_id").alias("attendees")))
+
+
+def run_lecturer_weekly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    live = live_entities({"schedule": read_table(spark, data_dir, "schedule_changelog"),
+                          "course_attendance": read_table(spark, data_dir, "attendance_changelog")})
+    return lecturer_weekly_load(live["schedule"], live["course_attendance"])
