@@ -33,6 +33,15 @@ def _chunked(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return df.withColumn(CHUNK, F.floor((position - F.lit(low)) / F.lit(width)).cast("long"))
 
 
+def _attach(rows: DataFrame, summary: DataFrame, keys: list[str], column: str) -> DataFrame:
+    """Join ``column`` of the per-(chunk, key) summary onto the rows; NULL keys match NULL."""
+    s = summary.select(*[F.col(c).alias(f"_s_{c}") for c in (CHUNK, *keys)], column)
+    cond = rows[CHUNK] == s[f"_s_{CHUNK}"]
+    for k in keys:
+        cond = cond & rows[k].eqNullSafe(s[f"_s_{k}"])
+    return rows.join(s, cond).drop(*[f"_s_{c}" for c in (CHUNK, *keys)])
+
+
 def next_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                out: str) -> DataFrame:
     """``out`` = ``value`` of the next row of the same key in ``order`` (NULL for the last)."""
@@ -44,7 +53,7 @@ def next_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     heads = c.groupBy(CHUNK, *keys).agg(F.min_by(F.col(value), F.struct(*order)).alias("_head"))
     follow = heads.withColumn(
         "_follow", F.lead("_head").over(Window.partitionBy(*keys).orderBy(CHUNK)))
-    joined = c.join(follow.select(CHUNK, *keys, "_follow"), [CHUNK, *keys])
+    joined = _attach(c, follow, keys, "_follow")
     return (joined.withColumn(out, F.when(F.col("_last"), F.col("_follow")).otherwise(F.col(out)))
             .drop(CHUNK, "_last", "_follow"))
 
@@ -61,6 +70,6 @@ def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     prior_chunks = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(
         Window.unboundedPreceding, -1)
     prior = maxima.withColumn("_prior", F.max("_chunk_max").over(prior_chunks))
-    joined = c.join(prior.select(CHUNK, *keys, "_prior"), [CHUNK, *keys])
+    joined = _attach(c, prior, keys, "_prior")
     best: Column = F.greatest(F.col("_within"), F.col("_prior"))
     return joined.withColumn(out, best).drop(CHUNK, "_within", "_prior")

@@ -120,3 +120,21 @@ class ReportTable:
         (self.read_latest().repartitionByRange(*KEY).sortWithinPartitions(*KEY)
          .write.mode("errorifexists").parquet(f"{new_path}/run=compacted"))
         return ReportTable(self.spark, new_path)
+
+
+def key_history(report: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """Every value a report key took, with the interval each was the current one.
+
+    One row per key and distinct calculation_time (exact repeats once; rows
+    sharing a key and time keep the greater percentage): valid_from is that
+    time, valid_to the next run's time for the key (NULL for the newest),
+    is_current marks the newest.
+    """
+    from rollcall.operators.ordered import next_value
+
+    key = list(key)
+    per_run = (report.groupBy(*key, "calculation_time")
+               .agg(F.max("attendance_pct").alias("attendance_pct")))
+    ranged = next_value(per_run, key, ["calculation_time"], "calculation_time", "valid_to")
+    return ranged.select(*key, "attendance_pct", F.col("calculation_time").alias("valid_from"),
+                         "valid_to", F.col("valid_to").isNull().alias("is_current"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rollcall import schemas
 from rollcall.functions.calendar import utc_timestamp
-from rollcall.operators.report_table import KEY, ReportTable, latest_rows, run_changes
+from rollcall.operators.report_table import KEY, ReportTable, key_history, latest_rows, run_changes
 from rollcall.operators.versions import states_by_day
 from rollcall.plans.report import (attendance_report, report_from_changelogs, touched_schedules,
                                    versions_concerning)
@@ -160,3 +160,8 @@ def run_report_daily_backfill(spark: SparkSession, data_dir: str,
     table = backfill(seeded_table(spark, data_dir, "report_daily_backfill"),
                      changelogs(spark, data_dir), first_day, last_day)
     return table.read_latest()
+
+
+def run_report_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity intervals of every value each stored report key took."""
+    return key_history(read_table(spark, data_dir, "weekly_report"))

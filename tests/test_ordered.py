@@ -37,3 +37,12 @@ def test_max_before_matches_running_max(spark):
     assert rows_of(max_before(df, ["id"], ["seq"], "cdc_ts", "m")) == rows_of(plain)
     plain_v = df.withColumn("m", F.max("v").over(w))
     assert rows_of(max_before(df, ["id"], ["seq"], "v", "m")) == rows_of(plain_v)
+
+
+def test_null_keys_are_kept_and_matched(spark):
+    rows = [(None, 1, dt.datetime(2024, 1, d)) for d in range(1, 6)] + \
+           [("a", None, dt.datetime(2024, 1, d)) for d in range(1, 4)]
+    df = spark.createDataFrame(rows, "k1 string, k2 int, t timestamp")
+    w = Window.partitionBy("k1", "k2").orderBy("t")
+    plain = df.withColumn("n", F.lead("t").over(w))
+    assert rows_of(next_value(df, ["k1", "k2"], ["t"], "t", "n")) == rows_of(plain)
