@@ -52,6 +52,7 @@ PROGRESS = T.StructType([
     T.StructField("max_seq", T.LongType()),
 ])
 KEYS = T.StructType([f for f in PAIRS.fields if f.name in schemas.REPORT_KEY])
+TOUCHED = T.StructType([T.StructField("schedule_id", T.StringType())])
 DEFAULT_SINCE = "2025-06-01 00:00:00"
 
 
@@ -152,18 +153,21 @@ class IncrementalReport:
         if all(df.isEmpty() for df in new.values()) and pending.isEmpty():
             return False
 
-        touched = touched_schedules(logs, new)
+        # The touched schedules and the new pairs are written once and read
+        # back, so the version resolution behind them runs a single time.
+        self._write(touched_schedules(logs, new), "touched", version + 1)
+        touched = self._read("touched", TOUCHED, version + 1)
         subset = self._live_subset(logs, touched)
         fresh = roster_week_pairs(subset["course"], subset["schedule"], subset["enrollment"],
                                   subset["course_attendance"]).select(*PAIRS.fieldNames())
         old = self._read("pairs", PAIRS, version)
-        old_touched = old.join(touched, "schedule_id", "left_semi")
-        pairs = old.join(touched, "schedule_id", "left_anti").unionByName(fresh)
-        self._write(pairs, "pairs", version + 1)
+        self._write(old.join(touched, "schedule_id", "left_anti").unionByName(fresh),
+                    "pairs", version + 1)
         pairs = self._read("pairs", PAIRS, version + 1)
 
-        keys = (old_touched.select(*schemas.REPORT_KEY)
-                .unionByName(fresh.select(*schemas.REPORT_KEY))
+        keys = (old.join(touched, "schedule_id", "left_semi").select(*schemas.REPORT_KEY)
+                .unionByName(pairs.join(touched, "schedule_id", "left_semi")
+                             .select(*schemas.REPORT_KEY))
                 .unionByName(pending))
         table.append(key_values(pairs, keys), run_ts, run_id=f"incremental-{version + 1}")
 
