@@ -3,10 +3,9 @@
 A window partitioned by key sends all rows of a key to one task.  For a key
 holding a large share of the rows that task does most of the work alone.
 Here each row also gets a *chunk*: a fixed-width range of the leading order
-column (a change time or an arrival sequence), the width chosen so the
-whole span splits into about as many ranges as there are shuffle
-partitions.  Chunks follow the order, so a hot key's rows are split, in
-order, over many (chunk, key) groups.  The window runs per (chunk, key), and
+column -- one day of change time, or about a million arrivals of a sequence
+number.  Chunks follow the order, so a hot key's rows are split, in order,
+over many (chunk, key) groups.  The window runs per (chunk, key), and
 the few values that cross a chunk boundary come from a one-row-per-(chunk,
 key) summary.  Chunks are computed from the data alone, so every
 re-evaluation assigns the same ones.
@@ -22,15 +21,21 @@ from pyspark.sql import functions as F
 CHUNK = "_chunk"
 
 
+# Width of a chunk of the leading order column: one day of change time, or
+# 2**20 arrivals of a sequence number.
+DAY_MICROS = 86_400_000_000
+SEQUENCE_SPAN = 1 << 20
+
+
 def _chunked(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     first = df.schema[order[0]].dataType.simpleString()
-    position = F.unix_micros(order[0]) if first == "timestamp" else F.col(order[0]).cast("long")
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    low, high = df.agg(F.min(position), F.max(position)).first()  # two numbers
-    if low is None:
-        return df.withColumn(CHUNK, F.lit(0).cast("long"))
-    width = max(1, -(-(high - low + 1) // parts))
-    return df.withColumn(CHUNK, F.floor((position - F.lit(low)) / F.lit(width)).cast("long"))
+    if first == "timestamp":
+        position, width = F.unix_micros(order[0]), DAY_MICROS
+    elif first == "date":
+        position, width = F.unix_date(order[0]).cast("long"), 1
+    else:
+        position, width = F.col(order[0]).cast("long"), SEQUENCE_SPAN
+    return df.withColumn(CHUNK, F.floor(position / F.lit(width)).cast("long"))
 
 
 def _attach(rows: DataFrame, summary: DataFrame, keys: list[str], column: str) -> DataFrame:

@@ -19,7 +19,8 @@ def sample(spark):
         # One key holds most rows; change times repeat so ties occur.
         key = "hot" if rng.random() < 0.7 else f"k{rng.randrange(40)}"
         ts = dt.datetime(2024, 1, 1) + dt.timedelta(hours=rng.randrange(2000))
-        rows.append((key, ts, seq, rng.choice([None, rng.randrange(100)])))
+        # Sequence numbers far apart, so one key's arrivals span many chunks.
+        rows.append((key, ts, seq * 10_000, rng.choice([None, rng.randrange(100)])))
     return spark.createDataFrame(rows, "id string, cdc_ts timestamp, seq long, v int")
 
 
