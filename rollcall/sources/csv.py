@@ -99,7 +99,7 @@ def write_mart_csv(mart: DataFrame, path: str) -> None:
 
 def read_mart_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a mart file back: one row per data line with its 1-based line number."""
-    rows = (spark.read.option("header", True).option("escape", '"')
+    rows = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
             .schema(MART_FILE_SCHEMA).csv(path)
             .withColumn("_pos", F.monotonically_increasing_id()))
     # One file in one sorted order; numbering it needs its rows in order,
