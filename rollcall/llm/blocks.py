@@ -32,11 +32,26 @@ def in_blocks(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFra
     """``texts`` (columns doc_id, text and others) with a ``block`` number, and how many there are."""
     size = texts.agg(F.sum(F.octet_length("text") + 16), F.count(F.lit(1))).first()
     count = max(1, math.ceil(((size[0] or 0) + 16 * size[1]) / block_bytes))
-    return texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count))), count
+    return texts.withColumn("block", block_of("doc_id", count)), count
+
+
+def block_of(doc_id: str, count: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(doc_id).cast("long")), F.lit(count))
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
-    return b"".join(np.ascontiguousarray(column).tobytes() for column in columns)
+    """Columns end to end, laid out so that shuffle compression works on them.
+
+    Columns of type uint64 hold keys, mostly in order, and are stored as
+    differences.  The first bytes of all values come first, then the second.
+    """
+    out = []
+    for column in columns:
+        column = np.ascontiguousarray(column)
+        if column.dtype == np.uint64 and len(column):
+            column = np.concatenate([column[:1], column[1:] - column[:-1]])
+        out.append(column.view(np.uint8).reshape(len(column), column.dtype.itemsize).T.tobytes())
+    return b"".join(out)
 
 
 def unpack(data: bytes, kinds: Sequence[str]) -> list[np.ndarray]:
@@ -44,7 +59,9 @@ def unpack(data: bytes, kinds: Sequence[str]) -> list[np.ndarray]:
     rows = len(data) // sum(kind.itemsize for kind in kinds)
     out, at = [], 0
     for kind in kinds:
-        out.append(np.frombuffer(data, kind, rows, at))
+        planes = np.frombuffer(data, np.uint8, rows * kind.itemsize, at).reshape(kind.itemsize, rows)
+        column = np.ascontiguousarray(planes.T).view(kind).reshape(rows)
+        out.append(np.cumsum(column, dtype=np.uint64) if kind == np.uint64 else column)
         at += rows * kind.itemsize
     return out
 

@@ -39,6 +39,8 @@ ROUNDS = 60
 END = np.uint64(0x5851F42D4C957F2D)
 NOT_COUNTED, COUNTED, DELETED = 0, 1, 2
 _ROLE = np.uint64(3)
+_PAIR = np.uint64(4)
+_KEY = ~np.uint64(7)
 
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
           "base_score double, score double")
@@ -59,13 +61,13 @@ def _tokens(table: pa.Table) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
         places = np.ones(len(tokens), bool)
         places[begins[1:] - 1] = False
         tokens[places] = hashes
-        yield first, end, tokens & ~_ROLE, begins
+        yield first, end, tokens & _KEY, begins
 
 
 def _pairs(tokens: np.ndarray) -> np.ndarray:
     """Key of each token with the one before it; the first follows an end mark."""
-    before = np.concatenate([[END & ~_ROLE], tokens[:-1]]).astype(np.uint64)
-    return mix(before * np.uint64(0xD1342543DE82EF95) + tokens) & ~_ROLE
+    before = np.concatenate([[END & _KEY], tokens[:-1]]).astype(np.uint64)
+    return mix(before * np.uint64(0xD1342543DE82EF95) + tokens) & _KEY | _PAIR
 
 
 def _keys(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,7 +95,7 @@ def _answer(columns):
 
 class _Counts:
     def __init__(self, table: pa.Table, answers: pa.Table):
-        self.keys, _, _ = _keys(table)
+        self.keys, self.own_counted, self.own_deleted = _keys(table)
         self.counted, self.deleted, self.owner = blocks.answers_in_order(answers, ["i8", "i8", "?"])
 
     def places(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,27 +117,22 @@ def _held_out_cells(table: pa.Table, answers: pa.Table) -> pa.Table:
     names = [field.split()[0] for field in _CELLS.split(", ")]
     if table.num_rows == 0:
         return pa.table({name: pa.array([], pa.float64()) for name in names}).cast(_CELLS_ARROW)
-    counts, roles = _Counts(table, answers), _roles(table)
-    cells, sizes = [], np.zeros(3, np.int64)
-    words = np.zeros(len(counts.keys), bool)
-    for first, end, tokens, begins in _tokens(table):
+    counts = _Counts(table, answers)
+    is_word = (counts.keys & _PAIR) == 0
+    types = int(np.count_nonzero(is_word & counts.owner & (counts.counted + counts.deleted > 0)))
+    totals = [-1, 0, 0, 0, 0, 0, types, counts.own_counted[is_word].sum(), counts.own_deleted[is_word].sum()]
+    cells = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0))]
+    for _, _, tokens, begins in _tokens(table.filter(pa.array(_roles(table) == DELETED))):
         word, pair = counts.places(tokens)
-        words[word] = True
-        role = np.repeat(roles[first:end], np.diff(begins))
-        sizes += np.bincount(role, minlength=3)
-        chosen = role == DELETED
         seen = counts.counted[word]
-        context = _context(seen, counts.counted[np.searchsorted(counts.keys, END & ~_ROLE)])[chosen]
-        share = counts.counted[pair][chosen] / np.maximum(context, 1)
-        cells.append((_context_bucket(context), share, seen[chosen].astype(float)))
+        context = _context(seen, counts.counted[np.searchsorted(counts.keys, END & _KEY)])
+        cells.append((_context_bucket(context), counts.counted[pair] / np.maximum(context, 1), seen.astype(float)))
     context, share, seen = (np.concatenate(column) for column in zip(*cells))
     scale = [np.where(x > 0, np.round(8 * np.log2(np.where(x > 0, x, 1))), 9999).astype(np.int64) for x in (share, seen)]
     cell, first, inverse = np.unique((context * 20000 + scale[0] + 5000) * 20000 + scale[1] + 5000,
                                      return_index=True, return_inverse=True)
-    types = int(np.count_nonzero(words & counts.owner & (counts.counted + counts.deleted > 0)))
     sums = [np.bincount(inverse, x, len(cell)) for x in (np.ones(len(share)), share, seen)]
     rows = [context[first], scale[0][first], scale[1][first], sums[0], sums[1], sums[2], *[np.zeros(len(cell))] * 3]
-    totals = [-1, 0, 0, 0, 0, 0, types, sizes[COUNTED], sizes[DELETED]]
     return pa.Table.from_arrays([pa.array(np.append(row, total)).cast(field.type) for row, total, field in zip(rows, totals, _CELLS_ARROW)],
                                 schema=_CELLS_ARROW)
 
@@ -182,7 +179,7 @@ def _scores(table: pa.Table, answers: pa.Table) -> pa.Table:
         for _, _, tokens, begins in _tokens(table):
             word, pair = counts.places(tokens)
             seen = count[word]
-            context = _context(seen, count[np.searchsorted(counts.keys, END & ~_ROLE)])
+            context = _context(seen, count[np.searchsorted(counts.keys, END & _KEY)])
             mixed = weights[np.minimum(_context_bucket(context), CONTEXT_BUCKETS - 1)]
             share = (mixed[:, 0] * count[pair] / np.maximum(context, 1)
                      + mixed[:, 1] * seen / max(total, 1) + mixed[:, 2] / (types + 1))
