@@ -25,6 +25,8 @@ _BASE = 0x9E3779B97F4A7C15 | 5
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Text compared without regard to punctuation has words of letters, digits and non-ASCII characters.
+_IS_PUNCTUATION = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 _FOLDED_VALUES = _BYTE_VALUES.copy()
 _FOLDED_VALUES[ord("A"):ord("Z") + 1] = _BYTE_VALUES[ord("a"):ord("z") + 1]
 
@@ -102,10 +104,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and each row's first index into them."""
+def words(data: np.ndarray, offsets: np.ndarray, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and each row's first index into them.
+
+    Without ``punctuation``, ASCII punctuation separates words like space.
+    """
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_IS_SPACE[data]
+    inside[1:-1] = ~(_IS_SPACE if punctuation else _IS_PUNCTUATION)[data]
     begins = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     cuts = offsets[1:-1]
@@ -116,9 +121,9 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Case-folded hash of every word, and each row's first index into them."""
-    starts, ends, rows = words(data, offsets)
+    starts, ends, rows = words(data, offsets, punctuation)
     return SubstringHashes(data, fold_case=True).between(starts, ends), rows
 
 
