@@ -172,9 +172,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
     Returns one row for each passage: doc_id, item_id, first_word, n_words and
     similarity.
     """
-    items = benchmark.filter("text is not null").select(F.col("item_id").cast("long"), "text").orderBy("item_id", "text")
+    items = benchmark.filter("text is not null").select(F.col("item_id").cast("long"), F.lower("text").alias("text")).orderBy("item_id", "text")
     passes = max(1, -(-items.count() // ITEMS))
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", F.lower("text").alias("text"))
     found = []
     for number in range(passes):
         some = tuple((row.item_id, row.text) for row in items.offset(number * ITEMS).limit(ITEMS).collect())
