@@ -206,11 +206,12 @@ def _ask_windows(table: pa.Table, answers: pa.Table, window: int, count: int):
 
 
 def _answer_windows(columns):
+    """Whether another block has the window in an earlier document than the block that asks."""
     keys, ids = columns
     distinct, inverse = np.unique(keys, return_inverse=True)
     least = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(least, inverse, ids)
-    return [keys, least[inverse]]
+    return [least[inverse] < ids]
 
 
 def _remove(table: pa.Table, answers: pa.Table, window: int) -> pa.Table:
@@ -219,8 +220,9 @@ def _remove(table: pa.Table, answers: pa.Table, window: int) -> pa.Table:
         return pa.table({name: pa.array([], kind) for name, kind in _KEPT_ARROW})
     stage = answers["stage"].to_numpy()
     settled = Settled(answers.filter(pa.array(stage == 2)))
-    keys, first = blocks.answers_in_order(answers.filter(pa.array(stage == 3)), ["u8", "i8"])
-    known = Known(keys, first)
+    keys, first = _open_windows(table, settled, window)
+    earlier = blocks.answers_in_order(answers.filter(pa.array(stage == 3)), ["?"])[0]
+    known = Known(keys, np.where(earlier, np.iinfo(np.int64).min, first))
     ids, out = ids_of(table["doc_id"]), []
     for begin, end, data, offsets in slices(table["text"]):
         found = Stretches(data, offsets, window)
