@@ -10,11 +10,12 @@ A document is therefore indexed under every chunk with each of its values left
 out in turn, 96 keys in all, and every pair within the distance shares a key.
 
 Equal sets are joined first, through a digest, so copies enter the index once.
-Only keys that several sets share carry signatures on.  Signatures under a key
-are compared in arrays and only pairs within the distance leave the task; a
-key with more than ``GROUP`` members is split into parts, and every two parts
-meet in a task of their own.  The remaining pairs are confirmed on the full
-shingle sets.
+Only keys that several sets share carry signatures on, and signatures under a
+key are compared in arrays.  A key with more than ``GROUP`` members is split
+into parts, and every two parts meet in a group of their own.  First each
+member is paired with its closest one only, which joins whole families of
+copies without listing their pairs.  Then close pairs between the components
+found so far follow.  All pairs are confirmed on the full shingle sets.
 
 Defined results: a document with under five words has its whole sequence as
 its only shingle; one without words, or with null text, has none and is linked
@@ -34,15 +35,18 @@ from pyspark.sql import functions as F
 
 from rollcall.llm import blocks
 from rollcall.llm.components import connected_components
-from rollcall.llm.textbytes import ids_of, mix, shingle_hashes, slices, word_hashes
+from rollcall.llm.textbytes import LARGEST_ID, ids_of, mix, shingle_hashes, slices, word_hashes
+from rollcall.session import work_path
 
 SHINGLE = 5
 SIMILARITY = 85
 CHUNKS, CHUNK = 16, 6
 VALUES = CHUNKS * CHUNK
 DISTANCE = 2 * CHUNKS - 1
+# More values, of documents that share a key only, tell near duplicates from mere relatives.
+ALL_VALUES, ALL_DISTANCE = 256, 64
 GROUP = 2048
-_SPREAD = np.random.Generator(np.random.PCG64(11)).integers(0, 1 << 32, (2, VALUES), dtype=np.uint32) | np.uint32(1)
+_SPREAD = np.random.Generator(np.random.PCG64(11)).integers(0, 1 << 32, (2, ALL_VALUES), dtype=np.uint32) | np.uint32(1)
 
 
 def shingle_sets(texts: pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -57,12 +61,12 @@ def shingle_sets(texts: pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray,
         yield first, end, shingles[new], np.searchsorted(row[new], np.arange(end - first + 1))
 
 
-def signatures(shingles: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def signatures(shingles: np.ndarray, rows: np.ndarray, count: int = VALUES) -> np.ndarray:
     """MinHash values of every non-empty set, one row each."""
     values = (shingles >> np.uint64(32)).astype(np.uint32)
     begins = rows[:-1][np.diff(rows) > 0]
-    out = np.zeros((len(begins), VALUES), np.uint8)
-    for i in range(VALUES if len(begins) else 0):
+    out = np.zeros((len(begins), count), np.uint8)
+    for i in range(count if len(begins) else 0):
         hashed = values * _SPREAD[0, i]
         hashed ^= _SPREAD[1, i]
         out[:, i] = mix(np.minimum.reduceat(hashed, begins).astype(np.uint64))
@@ -135,14 +139,14 @@ def _copies(table: pa.Table, answers: pa.Table) -> pa.Table:
 # Step 2: how many distinct sets stand under each index key.
 
 def _indexed(table: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, signatures and keys of a block's distinct non-empty sets."""
+    """Ids, rows and keys of a block's distinct non-empty sets."""
     ids, first, _ = _first_copies(table, answers)
     chosen = np.flatnonzero(ids == first)
     found = [(np.zeros(0, np.int64), np.zeros((0, VALUES), np.uint8))]
     for begin, end, shingles, rows in shingle_sets(table["text"].take(pa.array(chosen))):
-        found.append((ids[chosen[begin:end]][np.diff(rows) > 0], signatures(shingles, rows)))
+        found.append((chosen[begin:end][np.diff(rows) > 0], signatures(shingles, rows)))
     own, signature = (np.concatenate(column) for column in zip(*found))
-    return own, signature, index_keys(signature)
+    return ids[own], own, index_keys(signature)
 
 
 def _answer_keys(columns):
@@ -155,59 +159,118 @@ def _answer_keys(columns):
 # Step 3: compare the signatures under each shared key.
 
 def _members(table: pa.Table, answers: pa.Table, count: int):
-    ids, signature, keys = _indexed(table, _stage(answers, 1))
+    ids, texts, keys = _indexed(table, _stage(answers, 1))
     distinct, inverse = np.unique(keys, return_inverse=True)
     sharing = blocks.answers_in_order(_stage(answers, 2), ["u4"])[0][inverse.reshape(keys.shape)] if len(keys) else np.zeros(keys.shape)
     row, column = np.nonzero(sharing > 1)
+    some = np.unique(row)
+    signature = np.zeros((len(ids), ALL_VALUES), np.uint8)
+    for begin, end, shingles, begins in shingle_sets(table["text"].take(pa.array(texts[some]))):
+        signature[some[begin:end]] = signatures(shingles, begins, ALL_VALUES)
     key, parts = keys[row, column], np.ceil(sharing[row, column] / GROUP).astype(np.int64)
     part = (mix(ids[row].astype(np.uint64)) % parts.astype(np.uint64)).astype(np.int64)
     # A member of part p of n meets every part, in the group of the two parts.
     repeats = np.repeat(np.arange(len(row)), parts)
     other = np.arange(len(repeats)) - np.repeat(np.cumsum(parts) - parts, parts)
     low, high = np.minimum(part[repeats], other), np.maximum(part[repeats], other)
-    group = np.where(parts[repeats] > 1, mix(key[repeats] + (low * 65536 + high).astype(np.uint64)), key[repeats])
+    group = np.where(parts[repeats] > 1, _part_group(key[repeats], low, high), key[repeats])
     order = np.argsort(group)
     chosen = row[repeats][order]
     return (blocks.bucket_of(group[order], count),
-            [group[order], ids[chosen], part[repeats][order].astype(np.uint16), signature[chosen].view(f"V{VALUES}").reshape(len(chosen))])
-
-
-def _close_pairs(table: pa.Table) -> pa.Table:
-    """Pairs of ids in a bucket whose signatures are within the distance."""
-    kinds = ["u8", "i8", "u2", f"V{VALUES}"]
-    group, ids, part, signature = (np.concatenate(column) for column in zip(*(blocks.unpack(x.as_py(), kinds) for x in table["data"])))
-    order = np.lexsort((ids, group))
-    group, ids, part = group[order], ids[order], part[order]
-    signature = signature[order].view(np.uint8).reshape(-1, VALUES)
-    begins = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-    size = np.diff(np.append(begins, len(group)))
-    place = np.arange(len(group)) - np.repeat(begins, size)
-    size = np.repeat(size, size)
+            [group[order], ids[chosen], part[repeats][order].astype(np.uint16), signature[chosen].view(f"V{ALL_VALUES}").reshape(len(chosen))])
+
+
+class _Bucket:
+    """Members of all groups in a bucket, by group and id."""
+
+    def __init__(self, table: pa.Table):
+        kinds = ["u8", "i8", "u2", f"V{ALL_VALUES}"]
+        group, ids, part, signature = (np.concatenate(column) for column in zip(*(blocks.unpack(x.as_py(), kinds) for x in table["data"])))
+        order = np.lexsort((ids, group))
+        self.group, self.ids, self.part = group[order], ids[order], part[order].astype(np.int64)
+        self.signature = signature[order].view(np.uint8).reshape(-1, ALL_VALUES)
+        begins = np.flatnonzero(np.concatenate([[True], self.group[1:] != self.group[:-1]]))
+        size = np.diff(np.append(begins, len(self.group)))
+        self.after = np.repeat(begins + size, size) - np.arange(len(self.group)) - 1
+
+    def close(self, differ: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Places and distances of pairs within the distance; with ``differ``, of unequal values in it only."""
+        for step in range(1, int(self.after.max(initial=0)) + 1):
+            left = np.flatnonzero(self.after >= step)
+            if differ is not None:
+                left = left[differ[left] != differ[left + step]]
+            for some in np.array_split(left, len(left) // 20_000 + 1):
+                differing = self.signature[some] != self.signature[some + step]
+                apart = np.count_nonzero(differing, axis=1)
+                near = (apart <= ALL_DISTANCE) & (np.count_nonzero(differing[:, :VALUES], axis=1) <= DISTANCE)
+                yield some[near], some[near] + step, apart[near]
+
+
+def _nearest(table: pa.Table) -> pa.Table:
+    """Each member's closest member with a smaller id in its group, if within the distance."""
+    bucket = _Bucket(table)
+    least, partner = np.full(len(bucket.ids), ALL_DISTANCE + 1), np.zeros(len(bucket.ids), np.int64)
+    for left, right, apart in bucket.close():
+        better = apart < least[right]
+        least[right[better]], partner[right[better]] = apart[better], bucket.ids[left[better]]
+    found = least <= ALL_DISTANCE
+    pairs = np.unique(np.stack([partner[found], bucket.ids[found]], axis=1), axis=0)
+    return pa.table({"bucket": np.full(len(pairs), table["bucket"][0].as_py(), np.int64), "a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def _still_apart(table: pa.Table, known: pa.Table) -> pa.Table:
+    """Close pairs of different components, each from the first key that both members share."""
     pairs = [np.zeros((0, 2), np.int64)]
-    for step in range(1, int(size.max(initial=1))):
-        left = np.flatnonzero(place + step < size)
-        for some in np.array_split(left, len(left) // 100_000 + 1):
-            near = np.count_nonzero(signature[some] != signature[some + step], axis=1) <= DISTANCE
-            pairs.append(np.stack([ids[some[near]], ids[some[near] + step]], axis=1))
-    pairs = np.unique(np.concatenate(pairs), axis=0)
+    if table.num_rows:
+        bucket = _Bucket(table)
+        component = bucket.ids.copy()
+        nodes, parents = known["id"].to_numpy(), known["parent"].to_numpy()
+        order = np.argsort(nodes)
+        at = np.minimum(np.searchsorted(nodes[order], component), max(len(nodes) - 1, 0))
+        if len(nodes):
+            component = np.where(nodes[order][at] == component, parents[order][at], component)
+        for left, right, _ in bucket.close(component):
+            for some in np.array_split(np.arange(len(left)), len(left) // 5_000 + 1):
+                a, b = left[some], right[some]
+                keys = index_keys(bucket.signature[a, :VALUES])
+                first = np.where(keys == index_keys(bucket.signature[b, :VALUES]), keys, np.iinfo(np.uint64).max).min(1, initial=np.iinfo(np.uint64).max)
+                low, high = np.minimum(bucket.part[a], bucket.part[b]), np.maximum(bucket.part[a], bucket.part[b])
+                own = (bucket.group[a] == first) | (bucket.group[a] == _part_group(first, low, high))
+                pairs.append(np.stack([bucket.ids[a[own]], bucket.ids[b[own]]], axis=1))
+    pairs = np.concatenate(pairs)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
+def _part_group(key: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Group in which two parts of a very common key meet."""
+    return mix(key + (low * 65536 + high).astype(np.uint64))
+
+
 # Step 4: confirm on the full sets.
 
-def _wanted_sets(table: pa.Table, wanted: pa.Table) -> pa.Table:
-    """The shingle sets of the documents that close pairs ask for."""
-    kind = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("side", pa.int32()), ("shingles", pa.list_(pa.int64()))])
-    if table.num_rows == 0 or wanted.num_rows == 0:
-        return kind.empty_table()
-    ids = ids_of(table["doc_id"])
-    chosen = np.flatnonzero(np.isin(ids, wanted["doc_id"].to_numpy()))
-    sets = {}
-    for begin, end, shingles, rows in shingle_sets(table["text"].take(pa.array(chosen))):
-        for i in range(begin, end):
-            sets.setdefault(int(ids[chosen[i]]), shingles[rows[i - begin]:rows[i - begin + 1]].view(np.int64))
-    return pa.Table.from_arrays([wanted["a"], wanted["b"], wanted["side"],
-                                 pa.array([sets.get(x) for x in wanted["doc_id"].to_pylist()], pa.list_(pa.int64()))], schema=kind)
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, end, shingles, rows in shingle_sets(batch["text"]):
+            yield pa.RecordBatch.from_arrays([batch["id"].slice(first, end - first),
+                                              pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.array(shingles.view(np.int64)))],
+                                             names=["id", "shingles"])
+
+
+def _confirmed(docs: DataFrame, pairs: DataFrame, similarity: int) -> DataFrame:
+    """The pairs whose full sets are similar enough, written and read again."""
+    spark = docs.sparkSession
+    path = work_path(spark, "close-pairs")
+    pairs.write.parquet(path)
+    pairs = spark.read.parquet(path)
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = (docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(LARGEST_ID))).alias("id"), "text")
+            .join(wanted, "id").mapInArrow(_sets, "id long, shingles array<long>"))
+    common = F.size(F.array_intersect("left", "right"))
+    path = work_path(spark, "links")
+    (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
+     .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
+     .filter(100 * common >= similarity * (F.size("left") + F.size("right") - common)).select("a", "b").write.parquet(path))
+    return spark.read.parquet(path)
 
 
 def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -217,6 +280,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     and kept (whether that is the document itself).  The signature distance is
     meant for similarities of 85 percent and more.
     """
+    spark = docs.sparkSession
     texts, count = blocks.in_blocks(docs.select("doc_id", "text"))
 
     def ask_digests(table: pa.Table):
@@ -230,17 +294,18 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     firsts = blocks.answered(blocks.ask(texts, ask_digests), ["u8", "i8"], _answer_digests)
     shared = blocks.answered(blocks.ask(texts, ask_keys, firsts), ["u8", "u4"], _answer_keys)
     both = firsts.withColumn("stage", F.lit(1)).unionByName(shared.withColumn("stage", F.lit(2)))
-    members = blocks.ask(texts, lambda table, answers: _members(table, answers, count), both)
-    close = members.groupBy("bucket").applyInArrow(_close_pairs, "a long, b long").distinct()
-    wanted = close.select("a", "b", F.posexplode(F.array("a", "b")).alias("side", "doc_id"))
-    wanted = wanted.withColumn("block", blocks.block_of("doc_id", count))
-    sets = texts.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(
-        _wanted_sets, "a long, b long, side int, shingles array<long>")
-    compared = sets.groupBy("a", "b").agg(*(F.first(F.when(F.col("side") == side, F.col("shingles")), ignorenulls=True).alias(name)
-                                            for side, name in enumerate(("left", "right"))))
-    common = F.size(F.array_intersect("left", "right"))
-    links = compared.filter(100 * common >= similarity * (F.size("left") + F.size("right") - common)).select("a", "b")
-    parents = connected_components(links)
+    path = work_path(spark, "signatures")
+    blocks.ask(texts, lambda table, answers: _members(table, answers, count), both).write.parquet(path)
+    members = spark.read.parquet(path)
+    path = work_path(spark, "nearest")
+    members.groupBy("bucket").applyInArrow(_nearest, "bucket long, a long, b long").write.parquet(path)
+    nearest = spark.read.parquet(path)
+    links = _confirmed(docs, nearest.select("a", "b").distinct(), similarity)
+    # Families are joined by now; what is left are close pairs between components.
+    known = (nearest.select("bucket", F.explode(F.array("a", "b")).alias("id")).distinct()
+             .join(connected_components(links).withColumnRenamed("node", "id"), "id"))
+    apart = members.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(_still_apart, "a long, b long")
+    parents = connected_components(links.unionByName(_confirmed(docs, apart.distinct(), similarity)))
 
     copies = texts.groupBy("block").cogroup(firsts.groupBy("block")).applyInArrow(_copies, "doc_id long, n_shingles long, first long")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("parent", "first"))

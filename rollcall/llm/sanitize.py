@@ -106,10 +106,19 @@ def disclosing_terms(texts: DataFrame, support: int = SUPPORT, disclosure: float
     path = work_path(spark, "entity-surroundings")
     near.write.parquet(path)
     near = spark.read.parquet(path)
+    documents = max(texts.count(), 1)
+
+    def discloses(occurrences: str) -> Column:
+        information = -F.log2(F.col("entity_count") / F.lit(documents))
+        given_away = F.log2(F.least(F.lit(1.0), F.col("together") / F.col(occurrences))) + information
+        return (information > 0) & (given_away >= disclosure * information)
+
     entities = near.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_count")).filter(F.col("entity_count") >= support)
-    pairs = (near.join(entities, "entity").select("entity", "entity_count", F.explode(F.array_distinct(
-        F.regexp_extract_all("surrounding", F.lit(TERM), F.lit(0)))).alias("term"))
-        .groupBy("entity", "entity_count", "term").agg(F.count(F.lit(1)).alias("together")).filter(F.col("together") >= support))
+    terms = near.select("entity", F.explode(F.array_distinct(F.regexp_extract_all("surrounding", F.lit(TERM), F.lit(0)))).alias("term"))
+    together = terms.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).filter(F.col("together") >= support)
+    # A term occurs at least as often as it stands near entities, so common words drop out here.
+    nearby = terms.groupBy("term").agg(F.count(F.lit(1)).alias("nearby"))
+    pairs = together.join(entities, "entity").join(nearby, "term").filter(discloses("nearby"))
     path = work_path(spark, "entity-terms")
     pairs.write.parquet(path)
     pairs = spark.read.parquet(path)
@@ -118,11 +127,8 @@ def disclosing_terms(texts: DataFrame, support: int = SUPPORT, disclosure: float
     path = work_path(spark, "term-documents")
     words.join(pairs.select("term").distinct(), "term").write.parquet(path)
     occurrences = spark.read.parquet(path)
-    documents = texts.count()
     counts = occurrences.groupBy("term").agg(F.count(F.lit(1)).alias("term_count"))
-    information = -F.log2(F.col("entity_count") / F.lit(max(documents, 1)))
-    given_away = F.log2(F.least(F.lit(1.0), F.col("together") / F.col("term_count"))) + information
-    strong = pairs.join(counts, "term").filter((information > 0) & (given_away >= disclosure * information)).select("term").distinct()
+    strong = pairs.join(counts, "term").filter(discloses("term_count")).select("term").distinct()
     path = work_path(spark, "disclosing-terms")
     occurrences.join(strong, "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms")).write.parquet(path)
     return spark.read.parquet(path)
