@@ -89,11 +89,15 @@ def utf8_text(b: Column | str) -> Column:
 def json_object(text: Column) -> Column:
     """Parsed JSON as a VARIANT when the text is a JSON object, else NULL.
 
-    Text that parses is an object exactly when its first non-blank
-    character is '{'; testing that is far cheaper than asking the parsed
-    value for its schema.
+    The parser stops after the first value, so the text is parsed as the only
+    element of an array: anything behind the object then breaks the array or
+    adds an element.  Text that parses is an object exactly when its first
+    non-blank character is '{'; testing that is far cheaper than asking the
+    parsed value for its schema.
     """
-    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(text))
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    braced = text.rlike(r"^[ \t\r\n]*\{") & F.rtrim(F.translate(text, "\t\r\n", "   ")).endswith("}")
+    return F.when(braced & F.variant_get(alone, "$[1]", "variant").isNull(), F.variant_get(alone, "$[0]", "variant"))
 
 
 def evaluated_once(df: DataFrame) -> DataFrame:

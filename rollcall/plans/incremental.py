@@ -2,10 +2,11 @@
 
 The report is a sum over (schedule, label, week) *pairs* -- weekly
 attendees and roster sizes per schedule -- grouped by (label, week, course
-name).  The job keeps those pairs as state, with a progress marker of the
-versions already folded in, and each run:
+name).  The job keeps those pairs as state, with a fingerprint of the versions
+of each id already folded in, and each run:
 
-1. takes the versions not yet folded in;
+1. takes the ids whose versions are not those folded in, so a version counts
+   as new when it arrives, whatever its change time or arrival number says;
 2. finds the schedules they touch: schedules any version of a changed
    attendance or enrollment id points at, changed schedules, and schedules
    of changed courses;
@@ -48,8 +49,8 @@ PAIRS = T.StructType([
 ])
 PROGRESS = T.StructType([
     T.StructField("source_table", T.StringType()),
-    T.StructField("since", T.TimestampType()),
-    T.StructField("max_seq", T.LongType()),
+    T.StructField("id", T.StringType()),
+    T.StructField("versions", T.LongType()),
 ])
 KEYS = T.StructType([f for f in PAIRS.fields if f.name in schemas.REPORT_KEY])
 TOUCHED = T.StructType([T.StructField("schedule_id", T.StringType())])
@@ -80,6 +81,16 @@ def key_values(pairs: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     return pairs.groupBy(*schemas.REPORT_KEY).agg(pct.alias("attendance_pct"))
 
 
+def fingerprints(logs: dict[str, DataFrame]) -> DataFrame:
+    """One hash of all distinct versions of each id, per changelog."""
+    parts = [log.select(F.lit(t).alias("source_table"), "id", F.xxhash64(*log.columns).alias("version"))
+             for t, log in logs.items()]
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part)
+    return every.distinct().groupBy("source_table", "id").agg(F.bit_xor("version").alias("versions"))
+
+
 class IncrementalReport:
     """State of an incrementally refreshed report, kept under ``path``."""
 
@@ -121,20 +132,16 @@ class IncrementalReport:
         pending = joined.where(~F.col("attendance_pct").eqNullSafe(F.col("_stored"))).select(
             *schemas.REPORT_KEY)
         self._write(pending, "pending", 0)
-        progress = self.spark.createDataFrame(
-            [(t, None, None) for t in logs], PROGRESS).withColumn("since", utc_timestamp(since))
-        self._write(progress, "progress", 0)
+        self._write(fingerprints(as_of), "progress", 0)
 
     def _new_versions(self, logs: dict[str, DataFrame], progress: DataFrame) -> dict[str, DataFrame]:
-        out = {}
-        marks = {r.source_table: r for r in progress.collect()}  # four rows, one per changelog
-        for t, log in logs.items():
-            mark = marks[t]
-            new = log.where(F.col("cdc_ts") > F.lit(mark.since))
-            if mark.max_seq is not None:
-                new = new.where(F.col("seq") > F.lit(mark.max_seq))
-            out[t] = new
-        return out
+        """All versions of the ids whose versions differ from those folded in."""
+        changed = fingerprints(logs).join(progress, ["source_table", "id", "versions"], "left_anti")
+        path = f"{self.path}/changed/v={self.version + 1}"
+        changed.select("source_table", "id").write.mode("overwrite").parquet(path)
+        changed = self.spark.read.parquet(path)
+        return {t: log.join(changed.where(F.col("source_table") == F.lit(t)).select("id"), "id", "left_semi")
+                for t, log in logs.items()}
 
     def refresh(self, logs: dict[str, DataFrame], run_ts: str | datetime,
                 table: ReportTable, new: dict[str, DataFrame] | None = None) -> bool:
@@ -171,11 +178,7 @@ class IncrementalReport:
                 .unionByName(pending))
         table.append(key_values(pairs, keys), run_ts, run_id=f"incremental-{version + 1}")
 
-        max_seq = {t: log.agg(F.max("seq")).first()[0] for t, log in logs.items()}
-        marks = progress.select("source_table", "since").collect()
-        new_progress = self.spark.createDataFrame(
-            [(r.source_table, r.since, max_seq[r.source_table]) for r in marks], PROGRESS)
-        self._write(new_progress, "progress", version + 1)
+        self._write(fingerprints(logs), "progress", version + 1)
         return True
 
     def _live_subset(self, logs: dict[str, DataFrame], touched: DataFrame) -> dict[str, DataFrame]:

@@ -89,11 +89,10 @@ def write_mart_csv(mart: DataFrame, path: str) -> None:
         F.lit(None).cast("string").alias("course_name"),
         F.lit(None).cast("int").alias("week_id"), F.lit(MART_HEADER).alias("value"))
     lines = (header.unionByName(body)
-             .orderBy("_block", F.col("semester").asc_nulls_first(),
-                      F.col("course_name").asc_nulls_first(), F.col("week_id").asc_nulls_first())
-             # A global sort's partitions are in order; merging them without a
-             # shuffle keeps that order in the single output file.
-             .coalesce(1))
+             # One file is asked for, so its lines are sorted where they are written.
+             .repartition(1)
+             .sortWithinPartitions("_block", F.col("semester").asc_nulls_first(),
+                                   F.col("course_name").asc_nulls_first(), F.col("week_id").asc_nulls_first()))
     lines.select("value").write.option("lineSep", "\n").text(path)
 
 

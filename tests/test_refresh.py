@@ -6,10 +6,11 @@ import datetime as dt
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.operators.report_table import ReportTable
+from rollcall.operators.report_table import ReportTable, latest_rows
 from rollcall.plans import cdc, incremental, refresh, report
 from rollcall.session import work_path
 from rollcall.sources.tables import changelogs, read_table
@@ -144,3 +145,19 @@ def test_two_pass_backfill_equals_day_by_day_replay(spark, odd_dir):
     slow = refresh.replay_days(refresh.seeded_table(spark, odd_dir, "backfill_slow"), logs,
                                "2025-06-01", "2025-06-30")
     assert_same(rows_of(fast.read_latest()), rows_of(slow.read_latest()))
+
+
+def test_late_versions_reach_a_later_incremental_run(spark, sf001):
+    """Versions with old change times that arrive before the second run are folded in."""
+    logs = changelogs(spark, sf001)
+    late = (F.pmod(F.xxhash64("id"), F.lit(5)) == 0) & (F.col("cdc_ts") < "2025-05-01")
+    early = {name: log.where(~late) if name == "course_attendance" else log for name, log in logs.items()}
+    table = refresh.seeded_table(spark, sf001, "late_versions")
+    state = incremental.IncrementalReport(spark, work_path(spark, "late_versions_state"))
+    state.bootstrap(early, "2025-06-01 00:00:00", table)
+    state.refresh(early, "2025-07-01 00:00:00", table)
+    assert state.refresh(logs, "2025-07-02 00:00:00", table)
+    assert not state.refresh(logs, "2025-07-03 00:00:00", table)
+    got = {tuple(r[:3]): r[3] for r in latest_rows(table.read_all()).select(*schemas.REPORT_KEY, "attendance_pct").collect()}
+    for row in report.run_attendance_report(spark, sf001).select(*schemas.REPORT_KEY, "attendance_pct").collect():
+        assert got[tuple(row[:3])] == pytest.approx(row[3])

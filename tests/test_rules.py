@@ -132,17 +132,17 @@ def envelope_json(op, before, after, table="schedule", ts=1744481523700):
                        "source": {"schema": "school_data", "table": table}})
 
 
-ROW = {"id": 5, "course_id": 5, "lecturer_id": 2, "start_dt": 18288, "end_dt": 18378,
-       "course_days": "2,4"}
+ROW = {"id": 61, "course_id": 17, "lecturer_id": 9, "start_dt": 19610, "end_dt": 19733,
+       "course_days": "3,6,7"}
 
 
 def test_delete_uses_before_and_tombstone_is_skipped(spark):
     topic = "srv.school_data.schedule"
-    msgs = message(spark, [(topic, '{"id":5}', envelope_json("d", ROW, None)),
-                           (topic, '{"id":5}', None)])
+    msgs = message(spark, [(topic, '{"id":61}', envelope_json("d", ROW, None)),
+                           (topic, '{"id":61}', None)])
     classified = envelope.classify_envelopes(msgs)
     flat = envelope.flatten(classified).collect()
-    assert [(r.id, r.op, r.start_dt) for r in flat] == [(5, "d", 18288)]
+    assert [(r.id, r.op, r.start_dt) for r in flat] == [(61, "d", 19610)]
     assert sorted(r.status for r in classified.collect()) == ["tombstone", "valid"]
 
 
@@ -152,11 +152,11 @@ def test_four_kinds_of_broken_messages_are_quarantined(spark):
     no_op = json.loads(envelope_json("c", None, ROW))
     del no_op["op"]
     # Deliberately corrupted messages, made up for this test.
-    msgs = message(spark, [(topic, '{"id":5}', envelope_json("c", None, ROW)[:40]),
-                           (topic, '{"id":5}', b"\xff\xfe" + envelope_json("c", None, ROW).encode()),
-                           (topic, '{"id":5}', envelope_json("c", None, bad_type)),
-                           (topic, '{"id":5}', json.dumps(no_op)),
-                           (topic, '{"id":5}', envelope_json("c", None, ROW))])
+    msgs = message(spark, [(topic, '{"id":61}', envelope_json("c", None, ROW)[:40]),
+                           (topic, '{"id":61}', b"\xff\xfe" + envelope_json("c", None, ROW).encode()),
+                           (topic, '{"id":61}', envelope_json("c", None, bad_type)),
+                           (topic, '{"id":61}', json.dumps(no_op)),
+                           (topic, '{"id":61}', envelope_json("c", None, ROW))])
     classified = envelope.classify_envelopes(msgs)
     reasons = sorted(r.reason for r in envelope.quarantined(classified).collect())
     assert reasons == ["bad_json", "bad_type", "missing_field", "not_utf8"]
@@ -213,3 +213,10 @@ def test_rerun_replaces_keys_it_produces_and_keeps_the_rest(spark):
     table.append(second, "2025-06-02 00:00:00")
     got = sorted((r.week_id is None, r.attendance_pct) for r in table.read_latest().collect())
     assert got == [(False, 75.0), (True, 0.0)]
+
+
+def test_only_a_json_object_alone_is_an_object(spark):
+    texts = ['{"a":1}', ' {"a":1}\n', '{"a":1} trailing', '{"a":1},{"b":2}', '{"a":1,"a":2}', "[1]", "{", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    found = rows.select("n", envelope.json_object(F.col("text")).isNotNull().alias("ok")).orderBy("n").collect()
+    assert [r.ok for r in found] == [True, True, False, False, True, False, False, False]
