@@ -44,6 +44,9 @@ def chunk_ends(data: np.ndarray, offsets: np.ndarray, chunk_bytes: int = CHUNK_B
         reach *= 2
     last = gear < (1 << 16) // chunk_bytes
     last[:-1] &= (data[1:] & 0xC0) != 0x80
+    # The hash of a row's first bytes still holds bytes of the row before.
+    begins = (offsets[:-1, None] + np.arange(15)).ravel()
+    last[begins[begins < len(data)]] = False
     ends = offsets[1:][np.diff(offsets) > 0]
     last[ends - 1] = True
     return np.flatnonzero(last) + 1

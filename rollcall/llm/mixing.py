@@ -59,11 +59,12 @@ def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
     total = int(np.dot(lengths, counts))
     if total <= budget:
         return counts.copy()
-    taken = np.array([int(c) * budget // total for c in counts], np.int64)
+    # The last stretch, as wide as a few of the longest documents, is left to the exact fit.
+    exact = 4 * int(lengths.max())
+    taken = np.array([int(c) * max(budget - exact, 0) // total for c in counts], np.int64)
     gap = budget - int(np.dot(lengths, taken))
-    # Close the gap from the longest lengths while it is wider than two of the longest documents.
     for i in np.argsort(-lengths):
-        wide = gap - 2 * int(lengths.max())
+        wide = gap - exact
         if wide <= 0:
             break
         more = min(int(counts[i] - taken[i]), wide // int(lengths[i]))
