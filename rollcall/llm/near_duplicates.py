@@ -44,7 +44,7 @@ CHUNKS, CHUNK = 16, 6
 VALUES = CHUNKS * CHUNK
 DISTANCE = 2 * CHUNKS - 1
 # More values, of documents that share a key only, tell near duplicates from mere relatives.
-ALL_VALUES, ALL_DISTANCE = 256, 64
+ALL_VALUES, ALL_DISTANCE = 384, 89
 GROUP = 2048
 _SPREAD = np.random.Generator(np.random.PCG64(11)).integers(0, 1 << 32, (2, ALL_VALUES), dtype=np.uint32) | np.uint32(1)
 
@@ -200,9 +200,10 @@ class _Bucket:
             if differ is not None:
                 left = left[differ[left] != differ[left + step]]
             for some in np.array_split(left, len(left) // 20_000 + 1):
-                differing = self.signature[some] != self.signature[some + step]
-                apart = np.count_nonzero(differing, axis=1)
-                near = (apart <= ALL_DISTANCE) & (np.count_nonzero(differing[:, :VALUES], axis=1) <= DISTANCE)
+                apart = np.count_nonzero(self.signature[some, :VALUES] != self.signature[some + step, :VALUES], axis=1)
+                some = some[apart <= DISTANCE]
+                apart = np.count_nonzero(self.signature[some] != self.signature[some + step], axis=1)
+                near = apart <= ALL_DISTANCE
                 yield some[near], some[near] + step, apart[near]
 
 
