@@ -159,8 +159,26 @@ def _wire_type(name: str, kind: str) -> str:
 
 
 def wire_struct(fields: dict[str, str]) -> str:
-    """DDL of a struct holding ``fields`` with their wire types."""
-    return "struct<" + ",".join(f"{n}:{_wire_type(n, k)}" for n, k in fields.items()) + ">"
+    """DDL of a struct holding ``fields``, with every integer and date read as BIGINT.
+
+    Reading them wide keeps a number that is too large for its column
+    visible to :func:`in_range` instead of turning it into NULL.
+    """
+    return "struct<" + ",".join(f"{n}:{'string' if k == TEXT else 'bigint'}" for n, k in fields.items()) + ">"
+
+
+def in_range(row: Column, fields: Iterable[tuple[str, str]]) -> Column:
+    """True when every number of ``fields`` fits the type of its column."""
+    ok = F.lit(True)
+    for name, kind in fields:
+        if _wire_type(name, kind) == "int":
+            ok = ok & F.coalesce(row[name].between(-(1 << 31), (1 << 31) - 1), F.lit(True))
+    return ok
+
+
+def wire_columns(row: Column, fields: Iterable[tuple[str, str]]) -> list[Column]:
+    """The fields of a :func:`wire_struct` row as columns of their own types."""
+    return [row[name].try_cast(_wire_type(name, kind)).alias(name) for name, kind in fields]
 
 
 def integer_fields_ok(object_schema: Column, fields: Iterable[str]) -> Column:
@@ -220,12 +238,13 @@ def classify_envelopes(messages: DataFrame, tables: Iterable[str] = LISTED_TABLE
     )
     image = F.when(F.col("op") == F.lit("d"), F.col("_before")).otherwise(F.col("_after"))
     df = df.withColumn("image", F.when(F.schema_of_variant(image).startswith("OBJECT"), image))
-    df = df.withColumn("_image_schema", F.schema_of_variant("image"))
-    # Per table: every integer or date field of its image holds an integer or null.
+    df = df.select("*", F.schema_of_variant("image").alias("_image_schema"),
+                   F.try_variant_get("image", "$", wire_struct(WIRE_FIELDS)).alias("_row"))
+    # Per table: every integer or date field of its image holds a fitting integer or null.
     type_ok = None
     for entity in schemas.ENTITIES.values():
         ints = [n for n, k in entity.fields if k in (INT, DATE)]
-        check = integer_fields_ok(F.col("_image_schema"), ints)
+        check = integer_fields_ok(F.col("_image_schema"), ints) & in_range(F.col("_row"), entity.fields)
         type_ok = (F.when(F.col("table") == F.lit(entity.source_table), check) if type_ok is None
                    else type_ok.when(F.col("table") == F.lit(entity.source_table), check))
     type_ok = type_ok.otherwise(F.lit(True))
@@ -241,12 +260,11 @@ def classify_envelopes(messages: DataFrame, tables: Iterable[str] = LISTED_TABLE
               .otherwise(F.lit(VALID)))
     df = df.select("*", status.alias("status"), reason.alias("_reason"))
     df = df.select(
-        *[c for c in df.columns if c not in ("_reason",)],
+        *[c for c in df.columns if c not in ("_reason", "_row")],
         F.when(F.col("status") == F.lit(QUARANTINED), F.col("_reason")).alias("reason"),
-        F.when(F.col("status") == F.lit(VALID),
-               F.try_variant_get("image", "$", wire_struct(WIRE_FIELDS))).alias("_row"))
+        F.when(F.col("status") == F.lit(VALID), F.col("_row")).alias("_row"))
     return evaluated_once(
-        df.select("*", *[F.col("_row")[n].alias(n) for n in WIRE_FIELDS])
+        df.select("*", *wire_columns(F.col("_row"), WIRE_FIELDS.items()))
         .drop("_row", "_text", "_key_text", "_value", "_key", "_ts_ok", "_before", "_after",
               "_image_schema"))
 
@@ -256,6 +274,14 @@ def dedup_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(list(MESSAGE_KEY))
 
 
+def change_messages(messages: DataFrame, tables: Iterable[str] = LISTED_TABLES) -> DataFrame:
+    """Messages of the listed tables that carry a value, redelivered copies once.
+
+    Other topics and tombstones go before the shuffle that finds the copies.
+    """
+    return dedup_messages(filter_tables(messages, tables).where(F.col("value").isNotNull()))
+
+
 def flat_record(image: Column, op: Column, cdc_ts: Column, source_table: Column) -> Column:
     """JSON text of the image's columns plus op, cdc_ts and source_table.
 
@@ -327,6 +353,9 @@ def typed_changelog(flat: DataFrame, entity: schemas.Entity) -> DataFrame:
 # Flat lake records
 # ---------------------------------------------------------------------------
 
+CHANGE_FIELDS = "op:string,cdc_ts:bigint,source_table:string"
+
+
 def decode_flat_messages(messages: DataFrame, entity: schemas.Entity,
                          strict: bool = True) -> DataFrame:
     """Parse flat records of one table into its wire columns.
@@ -350,16 +379,14 @@ def decode_flat_messages(messages: DataFrame, entity: schemas.Entity,
     else:
         ok = (integer_fields_ok(schema_text, ints + ["cdc_ts"])
               & ~schema_text.rlike(r"(?:<|, )(?:op|source_table): (?!(?:STRING|VOID)(?:,|>))"))
-    parsed = obj.isNotNull() & F.coalesce(ok, F.lit(False))
-    meta = {"op": "string", "cdc_ts": "bigint", "source_table": "string"}
-    layout = wire_struct(dict(entity.fields))[:-1] + "," + ",".join(
-        f"{n}:{t}" for n, t in meta.items()) + ">"
-    df = df.select(*messages.columns, parsed.alias("parsed"),
-                   F.when(parsed, F.try_variant_get(obj, "$", layout)).alias("_row"),
+    layout = wire_struct(dict(entity.fields))[:-1] + "," + CHANGE_FIELDS + ">"
+    df = df.select(*messages.columns, F.when(obj.isNotNull() & ok, F.try_variant_get(obj, "$", layout)).alias("_row"))
+    row = F.col("_row")
+    parsed = row.isNotNull() & in_range(row, entity.fields)
+    df = df.select(*messages.columns, parsed.alias("parsed"), F.when(parsed, row).alias("_row"),
                    F.when(~parsed, F.make_valid_utf8("value")).alias("raw"))
-    return evaluated_once(df.select(*messages.columns, "parsed",
-                                    *[F.col("_row")[n].alias(n) for n in entity.columns + list(meta)],
-                                    "raw"))
+    return evaluated_once(df.select(*messages.columns, "parsed", *wire_columns(row, entity.fields),
+                                    "_row.op", "_row.cdc_ts", "_row.source_table", "raw"))
 
 
 def lake_changelog(messages: DataFrame, entity: schemas.Entity) -> DataFrame:
@@ -393,22 +420,22 @@ def decode_lake_records(messages: DataFrame) -> DataFrame:
     df = df.select("*", json_object(F.col("_text")).alias("_obj"))
     df = df.select("*", F.schema_of_variant("_obj").alias("_schema"))
     obj, schema_text = F.col("_obj"), F.col("_schema")
+    layout = wire_struct(WIRE_FIELDS)[:-1] + "," + CHANGE_FIELDS + ">"
+    df = df.select("*", F.try_variant_get(obj, "$", layout).alias("_row"))
+    row = F.col("_row")
     types_ok = None
     for entity in schemas.ENTITIES.values():
         ints = [n for n, k in entity.fields if k in (INT, DATE)]
-        check = integer_fields_ok(schema_text, ints)
+        check = integer_fields_ok(schema_text, ints) & in_range(row, entity.fields)
         cond = F.col("table") == F.lit(entity.source_table)
         types_ok = F.when(cond, check) if types_ok is None else types_ok.when(cond, check)
     types_ok = types_ok.otherwise(F.lit(False))
     ok = (obj.isNotNull() & types_ok & _is_text(_field(obj, "op"))
           & _is_integer(_field(obj, "cdc_ts")) & _is_text(_field(obj, "source_table")))
     parsed = F.coalesce(ok, F.lit(False))
-    meta = {"op": "string", "cdc_ts": "bigint", "source_table": "string"}
-    layout = wire_struct(WIRE_FIELDS)[:-1] + "," + ",".join(f"{n}:{t}" for n, t in meta.items()) + ">"
-    df = df.select(*messages.columns, "table", parsed.alias("parsed"),
-                   F.when(parsed, F.try_variant_get(obj, "$", layout)).alias("_row"))
-    return evaluated_once(df.select(*messages.columns, "table", "parsed",
-                                    *[F.col("_row")[n].alias(n) for n in [*WIRE_FIELDS, *meta]]))
+    df = df.select(*messages.columns, "table", parsed.alias("parsed"), F.when(parsed, row).alias("_row"))
+    return evaluated_once(df.select(*messages.columns, "table", "parsed", *wire_columns(row, WIRE_FIELDS.items()),
+                                    "_row.op", "_row.cdc_ts", "_row.source_table"))
 
 
 def decode_lake_messages(messages: DataFrame) -> DataFrame:

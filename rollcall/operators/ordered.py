@@ -35,7 +35,8 @@ def _chunked(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
         position, width = F.unix_date(order[0]).cast("long"), 1
     else:
         position, width = F.col(order[0]).cast("long"), SEQUENCE_SPAN
-    return df.withColumn(CHUNK, F.floor(position / F.lit(width)).cast("long"))
+    # Rows without a position sort first, so they form the first chunk.
+    return df.withColumn(CHUNK, F.coalesce(F.floor(position / F.lit(width)).cast("long"), F.lit(-(1 << 62))))
 
 
 def _attach(rows: DataFrame, summary: DataFrame, keys: list[str], column: str) -> DataFrame:
@@ -63,6 +64,21 @@ def next_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
             .drop(CHUNK, "_last", "_follow"))
 
 
+def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                   out: str) -> DataFrame:
+    """``out`` = ``value`` of the row before of the same key in ``order`` (NULL for the first)."""
+    keys, order = list(keys), list(order)
+    c = _chunked(df, keys, order)
+    w = Window.partitionBy(CHUNK, *keys).orderBy(*order)
+    c = c.withColumns({out: F.lag(value).over(w),
+                       "_first": F.lag(F.lit(True)).over(w).isNull()})
+    tails = c.groupBy(CHUNK, *keys).agg(F.max_by(F.col(value), F.struct(*order)).alias("_tail"))
+    before = tails.withColumn("_before", F.lag("_tail").over(Window.partitionBy(*keys).orderBy(CHUNK)))
+    joined = _attach(c, before, keys, "_before")
+    return (joined.withColumn(out, F.when(F.col("_first"), F.col("_before")).otherwise(F.col(out)))
+            .drop(CHUNK, "_first", "_before"))
+
+
 def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
                out: str) -> DataFrame:
     """``out`` = greatest ``value`` among earlier rows of the same key (NULL for the first)."""

@@ -1,10 +1,10 @@
-"""Audit jobs over the school tables (see :mod:`rollcall.operators.quality`)."""
+"""Audit jobs over the school tables (see :mod:`rollcall.operators.quality` and ``engagement``)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.operators import quality
+from rollcall.operators import engagement, quality
 from rollcall.sources.tables import read_table, school_tables
 
 
@@ -59,3 +59,17 @@ def run_student_term_attendance(spark: SparkSession, data_dir: str) -> DataFrame
     t = school_tables(spark, data_dir)
     return quality.student_term_attendance(t["course_schedule"], t["enrollment"],
                                            t["course_attendance"])
+
+
+def run_enrollment_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.enrollment_churn(read_table(spark, data_dir, "enrollment_changelog"))
+
+
+def run_missed_session_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = school_tables(spark, data_dir)
+    return engagement.missed_session_streaks(t["course_schedule"], t["enrollment"], t["course_attendance"])
+
+
+def run_roster_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = school_tables(spark, data_dir)
+    return engagement.roster_retention_curve(t["enrollment"], t["course_attendance"])

@@ -37,7 +37,7 @@ def run_cdc_topic_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flattened_messages(messages: DataFrame) -> DataFrame:
     """Distinct, valid change messages of the listed tables as flat records."""
-    return envelope.flatten(envelope.classify_envelopes(envelope.dedup_messages(messages)))
+    return envelope.flatten(envelope.classify_envelopes(envelope.change_messages(messages)))
 
 
 def run_cdc_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def run_cdc_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_cdc_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelope.quarantined(envelope.classify_envelopes(
-        envelope.dedup_messages(_cdc(spark, data_dir))))
+        envelope.change_messages(_cdc(spark, data_dir))))
 
 
 def run_cdc_rekey_serialize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def write_changelogs_from_messages(messages: DataFrame, out_root: str) -> dict[s
     read back, keyed by source table.
     """
     spark = messages.sparkSession
-    classified = envelope.classify_envelopes(envelope.dedup_messages(messages))
+    classified = envelope.classify_envelopes(envelope.change_messages(messages))
     kept = classified.where(F.col("status").isin(envelope.VALID, envelope.QUARANTINED))
     part = F.when(F.col("status") == F.lit(envelope.VALID), F.col("source_table")).otherwise(
         F.lit(QUARANTINE_PART))

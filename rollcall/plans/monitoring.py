@@ -79,7 +79,7 @@ def lag_quantiles(messages: DataFrame) -> DataFrame:
     p50, p95 and p99 come from ``percentile_approx`` with a rank error of at
     most n / 10000.
     """
-    valid = (envelope.classify_envelopes(envelope.dedup_messages(messages))
+    valid = (envelope.classify_envelopes(envelope.change_messages(messages))
              .where(F.col("status") == F.lit(envelope.VALID))
              .select("topic", (epoch_millis("timestamp") - F.col("ts_ms")).alias("lag_ms")))
     q = F.percentile_approx("lag_ms", [0.5, 0.95, 0.99], QUANTILE_ACCURACY)

@@ -15,16 +15,23 @@ from rollcall import schemas
 from rollcall.sources.store import is_file
 
 
+# Most input that one micro-batch takes, so a first run does not read its whole backlog at once.
+MAX_BATCH_BYTES = 64 << 30
+
+
 def file_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of Parquet files under ``path`` (a folder, or one file).
 
     A single file is read through its folder with a file-name filter, since
-    the file source watches folders.
+    the file source watches folders.  A micro-batch takes
+    ``MAX_BATCH_BYTES`` at most, or ``max_files_per_trigger`` files.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     if is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)

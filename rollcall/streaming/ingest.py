@@ -71,6 +71,15 @@ def flat_topic_path(root: str, table: str) -> str:
     return f"{root}/{schemas.LAKE_TOPIC_PREFIX}{table}"
 
 
+def other_records_path(root: str) -> str:
+    """Folder of valid records whose message names a table without a folder of its own."""
+    return f"{root}/other_tables"
+
+
+def _of_other_tables(records: DataFrame) -> DataFrame:
+    return records.where(~F.col("destination").isin(*envelope.LISTED_TABLES))
+
+
 def _flat_records(classified: DataFrame) -> DataFrame:
     flat = envelope.flatten(classified)
     return flat.select(F.col("destination").cast("binary").alias("key"),
@@ -84,13 +93,15 @@ def flatten_stream(spark: SparkSession, source: DataFrame, out_root: str, checkp
     """Flatten raw change envelopes into one record folder per table, with a quarantine.
 
     ``source`` is a streaming DataFrame of raw messages.  Output folders:
-    ``<out_root>/l1_lake_<table>`` (key = table name, value = JSON record)
-    and ``<out_root>/quarantine``.
+    ``<out_root>/l1_lake_<table>`` (key = table name, value = JSON record),
+    ``<out_root>/other_tables`` for records that name any other table, and
+    ``<out_root>/quarantine``.
     """
     for table in envelope.LISTED_TABLES:
         ensure_folder(spark, flat_topic_path(out_root, table), FLAT_RECORD)
+    ensure_folder(spark, other_records_path(out_root), FLAT_RECORD)
     ensure_folder(spark, f"{out_root}/quarantine", QUARANTINE)
-    classified = envelope.classify_envelopes(envelope.dedup_messages(source))
+    classified = envelope.classify_envelopes(envelope.change_messages(source))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -99,6 +110,7 @@ def flatten_stream(spark: SparkSession, source: DataFrame, out_root: str, checkp
             for table in envelope.LISTED_TABLES:
                 write_batch(records.where(F.col("destination") == F.lit(table)),
                             flat_topic_path(out_root, table), batch_id)
+            write_batch(_of_other_tables(records), other_records_path(out_root), batch_id)
             write_batch(envelope.quarantined(batch), f"{out_root}/quarantine", batch_id)
         finally:
             batch.unpersist()
@@ -108,13 +120,10 @@ def flatten_stream(spark: SparkSession, source: DataFrame, out_root: str, checkp
 
 def read_flat_records(spark: SparkSession, out_root: str) -> DataFrame:
     """All flat records written by :func:`flatten_stream`, with their topic."""
-    parts = [read_batches(spark, flat_topic_path(out_root, t), FLAT_RECORD)
-             .withColumn("topic", F.lit(schemas.LAKE_TOPIC_PREFIX + t))
-             for t in envelope.LISTED_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    out = read_batches(spark, other_records_path(out_root), FLAT_RECORD)
+    for table in envelope.LISTED_TABLES:
+        out = out.unionByName(read_batches(spark, flat_topic_path(out_root, table), FLAT_RECORD))
+    return out.withColumn("topic", envelope.lake_topic("destination"))
 
 
 def publish_to_kafka(records: DataFrame, bootstrap_servers: str, checkpoint: str) -> StreamingQuery:
@@ -176,10 +185,13 @@ def raw_changelog_stream(spark: SparkSession, source: DataFrame, out_root: str,
     """Raw change envelopes straight into the four typed changelogs.
 
     Filter, route, validate, flatten (deletes from ``before``, tombstones
-    skipped) and type in one query; ``seq`` is the message offset.
+    skipped) and type in one query; ``seq`` is the message offset.  Valid
+    records that name a table without a changelog go to
+    ``<out_root>/other_tables`` as flat records.
     """
     _prepare_changelogs(spark, out_root, QUARANTINE)
-    classified = envelope.classify_envelopes(envelope.dedup_messages(source))
+    ensure_folder(spark, other_records_path(out_root), FLAT_RECORD)
+    classified = envelope.classify_envelopes(envelope.change_messages(source))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -189,6 +201,7 @@ def raw_changelog_stream(spark: SparkSession, source: DataFrame, out_root: str,
                 rows = flat.where(F.col("destination") == F.lit(entity.source_table))
                 write_batch(envelope.typed_changelog(rows, entity),
                             changelog_path(out_root, entity), batch_id)
+            write_batch(_of_other_tables(_flat_records(batch)), other_records_path(out_root), batch_id)
             write_batch(envelope.quarantined(batch), f"{out_root}/quarantine", batch_id)
         finally:
             batch.unpersist()
@@ -198,8 +211,8 @@ def raw_changelog_stream(spark: SparkSession, source: DataFrame, out_root: str,
 
 def bounded_flatten(spark: SparkSession, source: DataFrame, n: int, out_path: str,
                     checkpoint: str) -> DataFrame:
-    """Take at most ``n`` distinct messages from the start of a stream and flatten them."""
-    taken = envelope.dedup_messages(source).limit(n)
+    """Take ``n`` messages from the start of a stream and flatten them, copies once."""
+    taken = envelope.dedup_messages(source.limit(n))
     flat = envelope.flatten(envelope.classify_envelopes(taken)).select(*envelope.FLAT_OUTPUT)
     query = (flat.writeStream.format("parquet").option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start(out_path))
@@ -235,7 +248,7 @@ def run_keyed_stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_bounded_stream_read(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     out, ck = _paths(spark, "bounded_stream_read")
-    return bounded_flatten(spark, message_stream(spark, f"{data_dir}/cdc_messages.parquet"),
+    return bounded_flatten(spark, message_stream(spark, f"{data_dir}/cdc_messages.parquet", max_files_per_trigger=1),
                            n, out, ck)
 
 

@@ -3,25 +3,22 @@
 Counters are streaming aggregations in update mode: each micro-batch emits
 the groups it changed, written to an idempotent batch folder, and readers
 take the newest count per group.  No watermark is set, so a late change is
-still counted in its own hour or day.  The late-change audit needs the
-arrival order of each row's messages across batches, which no built-in
-operator keeps; it is a keyed ``applyInPandasWithState`` whose state per
-row is one number, the greatest change time seen so far.
+still counted in its own hour or day.  The late-change audit streams the
+place and change time of every message to a table and compares them on read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rollcall import schemas
 from rollcall.functions.calendar import utc_date, utc_hour_start
 from rollcall.operators import envelope
+from rollcall.operators.ordered import max_before
 from rollcall.sources.messages import message_stream
 from rollcall.streaming.sinks import read_batches, write_batch
 
@@ -87,38 +84,37 @@ QUARANTINE_RATE = T.StructType([
     T.StructField("total", T.LongType()),
 ])
 
-LATE_CHANGES = T.StructType([
+# Offsets below 2**42 stay in order under their partition.
+OFFSET_BITS = 42
+
+ARRIVALS = T.StructType([
     T.StructField("source_table", T.StringType()),
     T.StructField("id", T.LongType()),
-    T.StructField("topic_partition", T.IntegerType()),
-    T.StructField("topic_offset", T.LongType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
     T.StructField("cdc_ts", T.LongType()),
-    T.StructField("max_seen_cdc_ts", T.LongType()),
-    T.StructField("kind", T.StringType()),
 ])
 
 
-def _flag_late(key: tuple, batches: Iterator[pd.DataFrame],
-               state: GroupState) -> Iterator[pd.DataFrame]:
-    """Flag one row's messages, in arrival order, against the greatest earlier change time."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["partition", "offset"])
-    max_seen = state.get[0] if state.exists else None
-    out = []
-    for part, offset, cdc_ts in zip(rows["partition"], rows["offset"], rows["cdc_ts"]):
-        if max_seen is not None and cdc_ts <= max_seen:
-            out.append((key[0], key[1], int(part), int(offset), int(cdc_ts), int(max_seen),
-                        "late" if cdc_ts < max_seen else "tie"))
-        max_seen = cdc_ts if max_seen is None else max(max_seen, cdc_ts)
-    state.update((int(max_seen),))
-    yield pd.DataFrame(out, columns=LATE_CHANGES.fieldNames())
+def arrivals(lake: DataFrame) -> DataFrame:
+    """Row key, place in the topic and change time of every parsed message, copies once."""
+    return (envelope.decode_lake_messages(envelope.dedup_messages(lake)).where("parsed")
+            .select(*ARRIVALS.fieldNames()))
+
 
+def late_changes(arrived: DataFrame) -> DataFrame:
+    """Messages behind a newer (late) or equally new (tie) change of the same row.
 
-def late_changes(lake: DataFrame) -> DataFrame:
-    """Messages that arrive after a newer (late) or equally new (tie) change of the same row."""
-    parsed = (envelope.decode_lake_messages(envelope.dedup_messages(lake)).where("parsed")
-              .select("source_table", "id", "partition", "offset", "cdc_ts"))
-    return parsed.groupBy("source_table", "id").applyInPandasWithState(
-        _flag_late, LATE_CHANGES, "max_seen LONG", "append", GroupStateTimeout.NoTimeout)
+    A row's messages are ordered by partition and offset, so the result does
+    not depend on the micro-batches in which they came.
+    """
+    place = F.shiftleft(F.col("partition").cast("long"), OFFSET_BITS) + F.col("offset")
+    seen = max_before(arrived.withColumn("_place", place), ["source_table", "id"], ["_place"], "cdc_ts",
+                      "max_seen_cdc_ts")
+    return (seen.where(F.col("cdc_ts") <= F.col("max_seen_cdc_ts"))
+            .select("source_table", "id", F.col("partition").alias("topic_partition"),
+                    F.col("offset").alias("topic_offset"), "cdc_ts", "max_seen_cdc_ts",
+                    F.when(F.col("cdc_ts") < F.col("max_seen_cdc_ts"), "late").otherwise("tie").alias("kind")))
 
 
 # ---------------------------------------------------------------------------
@@ -146,11 +142,11 @@ def run_stream_quarantine_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stream_late_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _root(spark, "stream_late_change_audit")
-    query = (late_changes(message_stream(spark, f"{data_dir}/lake_messages.parquet"))
+    query = (arrivals(message_stream(spark, f"{data_dir}/lake_messages.parquet"))
              .writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start(f"{root}/late"))
+             .trigger(availableNow=True).start(f"{root}/arrivals"))
     query.awaitTermination()
-    return spark.read.schema(LATE_CHANGES).parquet(f"{root}/late")
+    return late_changes(spark.read.schema(ARRIVALS).parquet(f"{root}/arrivals"))
 
 
 def run_stream_dedup_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,35 +9,24 @@ markers stay, so a late older version can neither win in the state store
 nor revive the row on read.  Arrival order and batch boundaries do not
 change the result.
 
-**Daily headcount.**  Distinct attendees per (schedule, date) must retract a
-record that is deleted or moved to another date, which needs the record's
-previous version.  Two chained queries do it:
-
-1. per attendance id, a keyed ``applyInPandasWithState`` keeps the current
-   version and emits ``-1`` for the row it replaces and ``+1`` for the new
-   live row (exactly-once file sink);
-2. an update-mode ``sum`` of those changes per (schedule, date, student)
-   keeps each student's presence balance; readers count, per (schedule,
-   date), the students whose newest balance is positive.
-
-Both states live in the state store (RocksDB on a cluster), checkpointed
-incrementally; nothing is rewritten in full per batch.
+**Daily headcount.**  Distinct attendees per (schedule, date) are counted on
+read from the current state of the attendance records, so a record that was
+deleted or moved to another date no longer counts where it stood.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rollcall import schemas
 from rollcall.operators.envelope import lake_changelog
 from rollcall.operators.versions import VERSION_ORDER, latest_per_key
+from rollcall.plans.mart import daily_headcount
 from rollcall.sources.messages import file_stream, message_stream
 from rollcall.streaming.sinks import ensure_folder, read_batches, write_batch
 
@@ -103,127 +92,10 @@ def maintain_current_state(spark: SparkSession, versions: DataFrame, table: Curr
     return query
 
 
-# ---------------------------------------------------------------------------
-# Daily headcount with retractions
-# ---------------------------------------------------------------------------
-
-DELTAS = T.StructType([
-    T.StructField("schedule_id", T.StringType()),
-    T.StructField("attend_dt", T.DateType()),
-    T.StructField("student_id", T.StringType()),
-    T.StructField("delta", T.IntegerType()),
-])
-RECORD_STATE = ("cdc_us LONG, seq LONG, live BOOLEAN, schedule_id STRING, attend_day INT, "
-                "student_id STRING")
-_EPOCH = pd.Timestamp("1970-01-01")
-
-
-def _contribution(row) -> tuple | None:
-    """The (schedule, day, student) a live, complete attendance version counts for."""
-    if not row["live"]:
-        return None
-    if row["schedule_id"] is None or row["attend_day"] is None or row["student_id"] is None:
-        return None
-    return (row["schedule_id"], int(row["attend_day"]), row["student_id"])
-
-
-def _record_deltas(key: tuple, batches: Iterator[pd.DataFrame],
-                   state: GroupState) -> Iterator[pd.DataFrame]:
-    """Replace one attendance record's counted row by its newest version."""
-    versions = pd.concat(list(batches), ignore_index=True)
-    ts = pd.to_datetime(versions["cdc_ts"], utc=True).dt.tz_localize(None)
-    versions = versions.assign(
-        cdc_us=((ts - _EPOCH) // pd.Timedelta(microseconds=1)).astype("int64"),
-        attend_day=versions["attend_dt"].map(
-            lambda d: None if d is None or pd.isna(d) else (pd.Timestamp(d) - _EPOCH).days))
-    newest = versions.sort_values(["cdc_us", "seq"]).iloc[-1]
-    old = None
-    if state.exists:
-        cdc_us, seq, live, schedule_id, attend_day, student_id = state.get
-        old = {"cdc_us": cdc_us, "seq": seq, "live": live, "schedule_id": schedule_id,
-               "attend_day": attend_day, "student_id": student_id}
-        if (old["cdc_us"], old["seq"]) >= (int(newest["cdc_us"]), int(newest["seq"])):
-            yield pd.DataFrame([], columns=DELTAS.fieldNames())
-            return
-    new = {"cdc_us": int(newest["cdc_us"]), "seq": int(newest["seq"]),
-           "live": newest["op"] != "d",
-           "schedule_id": None if pd.isna(newest["schedule_id"]) else newest["schedule_id"],
-           "attend_day": None if newest["attend_day"] is None or pd.isna(newest["attend_day"])
-           else int(newest["attend_day"]),
-           "student_id": None if pd.isna(newest["student_id"]) else newest["student_id"]}
-    state.update((new["cdc_us"], new["seq"], new["live"], new["schedule_id"], new["attend_day"],
-                  new["student_id"]))
-    out = []
-    before = _contribution(old) if old else None
-    after = _contribution(new)
-    if before != after:
-        for contrib, delta in ((before, -1), (after, 1)):
-            if contrib is not None:
-                out.append((contrib[0], (_EPOCH + pd.Timedelta(days=contrib[1])).date(),
-                            contrib[2], delta))
-    yield pd.DataFrame(out, columns=DELTAS.fieldNames())
-
-
-def attendance_deltas(versions: DataFrame) -> DataFrame:
-    """Stream of +1/-1 changes to (schedule, date, student) presence, keyed by record id."""
-    cols = versions.select("id", "schedule_id", "attend_dt", "student_id", "op", "cdc_ts", "seq")
-    return cols.groupBy("id").applyInPandasWithState(
-        _record_deltas, DELTAS, RECORD_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def presence_balances(deltas: DataFrame) -> DataFrame:
-    """Stream of each (schedule, date, student)'s presence balance as it changes.
-
-    An update-mode sum per triple, kept in the state store: a student is
-    present on a date while the balance is positive.  State is one number
-    per triple, so no group ever holds a whole class.
-    """
-    return (deltas.groupBy("schedule_id", "attend_dt", "student_id")
-            .agg(F.sum("delta").cast("long").alias("balance")))
-
-
-class DailyHeadcount:
-    """Distinct attendees per (schedule, date) over current attendance, kept by two queries."""
-
-    BALANCES = T.StructType([
-        T.StructField("schedule_id", T.StringType()),
-        T.StructField("attend_dt", T.DateType()),
-        T.StructField("student_id", T.StringType()),
-        T.StructField("balance", T.LongType()),
-        T.StructField("_batch", T.LongType()),
-    ])
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self.deltas_path = f"{path}/deltas"
-        self.balances_path = f"{path}/balances"
-
-    def run(self, versions: DataFrame, checkpoint: str) -> None:
-        """Run both stages to the end of the available input."""
-        ensure_folder(self.spark, self.deltas_path, DELTAS)
-        ensure_folder(self.spark, self.balances_path, self.BALANCES)
-        (attendance_deltas(versions).writeStream.format("parquet")
-         .option("checkpointLocation", f"{checkpoint}/deltas")
-         .trigger(availableNow=True).start(self.deltas_path).awaitTermination())
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            write_batch(batch.withColumn("_batch", F.lit(batch_id).cast("long")),
-                        self.balances_path, batch_id)
-
-        (presence_balances(file_stream(self.spark, self.deltas_path, DELTAS))
-         .writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", f"{checkpoint}/balances")
-         .trigger(availableNow=True).start().awaitTermination())
-
-    def read(self) -> DataFrame:
-        """Current headcounts: students with a positive balance, per (schedule, date)."""
-        rows = read_batches(self.spark, self.balances_path, self.BALANCES)
-        keys = ["schedule_id", "attend_dt", "student_id"]
-        newest = F.max_by(F.col("balance"), F.col("_batch")).alias("balance")
-        present = rows.groupBy(*keys).agg(newest).where(F.col("balance") > 0)
-        return (present.groupBy("schedule_id", "attend_dt")
-                .agg(F.count(F.lit(1)).alias("student_attending")))
+def live_headcount(attendance: CurrentStateTable) -> DataFrame:
+    """Distinct students per (schedule, date) over the live attendance records."""
+    complete = attendance.read_live().dropna(subset=["schedule_id", "attend_dt", "student_id"])
+    return daily_headcount(complete).select("schedule_id", "attend_dt", "student_attending")
 
 
 # ---------------------------------------------------------------------------
@@ -246,7 +118,7 @@ def run_stream_daily_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root = work_path(spark, "stream_daily_headcount")
     entity = schemas.ATTENDANCE_ENTITY
-    headcount = DailyHeadcount(spark, f"{root}/state")
+    table = CurrentStateTable(spark, f"{root}/attendance", entity.changelog_schema)
     log = file_stream(spark, f"{data_dir}/{entity.changelog_name}.parquet", entity.changelog_schema)
-    headcount.run(log, f"{root}/checkpoint")
-    return headcount.read()
+    maintain_current_state(spark, log, table, f"{root}/checkpoint")
+    return live_headcount(table)

@@ -203,21 +203,17 @@ def test_state_jobs_across_scrambled_micro_batches(spark, odd_dir):
     landing = scrambled_folder(spark, log)
 
     root = work_path(spark, "scrambled_headcount")
-    headcount = state.DailyHeadcount(spark, f"{root}/state")
-    headcount.run(file_stream(spark, landing, entity.changelog_schema, max_files_per_trigger=1),
-                  f"{root}/checkpoint")
     live = current_state(log)
     batch = (live.where(F.col("schedule_id").isNotNull() & F.col("attend_dt").isNotNull()
                         & F.col("student_id").isNotNull())
              .groupBy("schedule_id", "attend_dt")
              .agg(F.count_distinct("student_id").alias("student_attending")))
-    assert_same(rows_of(headcount.read()), rows_of(batch))
-
     table = state.CurrentStateTable(spark, f"{root}/current", entity.changelog_schema)
     state.maintain_current_state(
         spark, file_stream(spark, landing, entity.changelog_schema, max_files_per_trigger=1),
         table, f"{root}/current_checkpoint")
     assert_same(rows_of(table.read_live()), rows_of(live))
+    assert_same(rows_of(state.live_headcount(table)), rows_of(batch))
 
 
 def test_incremental_stream_refresh_across_micro_batches(spark, odd_dir):
