@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 12 << 20
+BATCH_BYTES = 8 << 20
 PACKED = "block long, bucket long, data binary"
 _PACKED_ARROW = pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("data", pa.binary())])
 
@@ -72,14 +73,19 @@ def bucket_of(keys: np.ndarray, count: int) -> np.ndarray:
 
 
 def by_bucket(block: int, buckets: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
-    """Pack rows that are sorted by bucket into one record per bucket."""
+    """Pack rows that are sorted by bucket into one record per bucket.
+
+    The table consists of batches of about ``BATCH_BYTES``, which is what Spark holds of it at once.
+    """
     cuts = np.flatnonzero(np.diff(buckets)) + 1
     cuts = [0, *cuts.tolist(), len(buckets)] if len(buckets) else [0]
     spans = list(zip(cuts, cuts[1:]))
-    return pa.Table.from_arrays(
+    table = pa.Table.from_arrays(
         [pa.array([block] * len(spans), pa.int64()), pa.array([int(buckets[a]) for a, _ in spans], pa.int64()),
          pa.array([pack([column[a:b] for column in columns]) for a, b in spans], pa.binary())],
         schema=_PACKED_ARROW)
+    records = max(1, len(spans) * BATCH_BYTES // max(table.nbytes, 1))
+    return pa.Table.from_batches(table.to_batches(max_chunksize=records), _PACKED_ARROW)
 
 
 def answered(asks: DataFrame, kinds: Sequence[str],

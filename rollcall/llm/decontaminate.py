@@ -75,16 +75,16 @@ class Index:
         self.blocks = []
         for block, errors in enumerate(ERRORS):
             values = (self.prints[:, block, None] ^ _changes(errors)).ravel()
-            owners = np.repeat(np.arange(len(items)), len(_changes(errors)))
+            owners = np.repeat(np.arange(len(items), dtype=np.int32), len(_changes(errors)))
             order = np.argsort(values, kind="stable")
-            self.blocks.append((np.searchsorted(values[order], np.arange(65537)), owners[order]))
+            self.blocks.append((values[order], owners[order]))
 
     def within_radius(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Windows and items whose fingerprints differ in ``RADIUS`` bits at most."""
         found = []
-        for block, (begins, owners) in enumerate(self.blocks):
-            first = begins[prints[:, block]]
-            count = begins[prints[:, block].astype(np.int64) + 1] - first
+        for block, (values, owners) in enumerate(self.blocks):
+            first = np.searchsorted(values, prints[:, block])
+            count = np.searchsorted(values, prints[:, block], "right") - first
             window = np.repeat(np.arange(len(prints)), count)
             place = np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count) + first[window]
             found.append(window * len(self.items) + owners[place])

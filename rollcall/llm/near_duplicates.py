@@ -46,6 +46,8 @@ DISTANCE = 2 * CHUNKS - 1
 # More values, of documents that share a key only, tell near duplicates from mere relatives.
 ALL_VALUES, ALL_DISTANCE = 384, 89
 GROUP = 2048
+# A document in a large family sends its signature under many keys, so blocks are smaller than elsewhere.
+BLOCK_BYTES = 6 << 20
 _SPREAD = np.random.Generator(np.random.PCG64(11)).integers(0, 1 << 32, (2, ALL_VALUES), dtype=np.uint32) | np.uint32(1)
 
 
@@ -282,7 +284,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     meant for similarities of 85 percent and more.
     """
     spark = docs.sparkSession
-    texts, count = blocks.in_blocks(docs.select("doc_id", "text"))
+    texts, count = blocks.in_blocks(docs.select("doc_id", "text"), BLOCK_BYTES)
 
     def ask_digests(table: pa.Table):
         digests, least, _ = _least(_block_digests(table)[0], ids_of(table["doc_id"]))
