@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rollcall import schemas
 from rollcall.operators import envelope, snapshot
+from rollcall.operators.lost_changes import lost_changes
 from rollcall.operators.versions import current_state
 from rollcall.sources.tables import read_table
 
@@ -53,6 +54,10 @@ def run_cdc_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         envelope.change_messages(_cdc(spark, data_dir))))
 
 
+def run_cdc_lost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lost_changes(_cdc(spark, data_dir))
+
+
 def run_cdc_rekey_serialize(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelope.rekey_serialize(_lake(spark, data_dir))
 
