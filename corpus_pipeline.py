@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from rollcall.llm import decontaminate, language_id, mixing, near_duplicates, sanitize
 from rollcall.session import work_path
 
+# Percent of shared five-word shingles from which documents count as near duplicates.
+NEAR = 80
+
 
 def _without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
     """``docs`` whose doc_id is not listed; all other rows stay, also those with a null doc_id."""
@@ -28,7 +31,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    return _without(docs, near_duplicates.near_duplicates(docs).filter(~F.col("kept")))
+    return _without(docs, near_duplicates.near_duplicates(docs, NEAR).filter(~F.col("kept")))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 A document is the set of its five-word shingles.  Its signature holds 96
 MinHash values of one byte; two sets of similarity s agree in each value with
-probability s or a little more.  Sets of similarity 0.85 differ in 14 values
-on average and in more than 31 about once in 100,000 pairs, so 31 is the
-signature distance to find.  Cut into 16 chunks of 6 values, signatures within
-that distance have by the pigeonhole principle a chunk with one error at most.
-A document is therefore indexed under every chunk with each of its values left
-out in turn, 96 keys in all, and every pair within the distance shares a key.
+probability s or a little more.  The signature distance to find follows from
+the similarity asked for: sets that just reach it exceed the distance at most
+once in 100,000 pairs.  For 0.85 that is 31 values, for 0.8 it is 37.
+
+A signature is cut into chunks, and a document is indexed under every chunk
+with each of its values left out in turn, 96 keys in all.  A pair shares a key
+if any chunk has one error at most.  Chunks are as long as they can be with
+under one pair in 100,000 without such a chunk: 6 values from 0.74 up, where
+0.8 misses about 4 pairs in 100 million, and fewer for lower similarities.
 
 Equal sets are joined first, through a digest, so copies enter the index once.
 Only keys that several sets share carry signatures on, and signatures under a
@@ -27,6 +30,8 @@ ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,17 +45,36 @@ from rollcall.session import work_path
 
 SHINGLE = 5
 SIMILARITY = 85
-CHUNKS, CHUNK = 16, 6
-VALUES = CHUNKS * CHUNK
-DISTANCE = 2 * CHUNKS - 1
+VALUES = 96
 # More values, of documents that share a key only, tell near duplicates from mere relatives.
-ALL_VALUES, ALL_DISTANCE = 384, 89
+ALL_VALUES = 384
+CHUNKS = (6, 4, 3, 2)
+MISSED = 1e-5
 GROUP = 2048
 # A document in a large family sends its signature under many keys, so blocks are smaller than elsewhere.
 BLOCK_BYTES = 6 << 20
 _SPREAD = np.random.Generator(np.random.PCG64(11)).integers(0, 1 << 32, (2, ALL_VALUES), dtype=np.uint32) | np.uint32(1)
 
 
+class Reach(NamedTuple):
+    """How far signatures of near duplicates lie apart, and the chunk length of the index that finds them."""
+
+    distance: int
+    all_distance: int
+    chunk: int
+
+
+def reach(similarity: int) -> Reach:
+    """The reach that misses at most ``MISSED`` of the pairs of just ``similarity`` percent at each step."""
+    same = similarity / 100
+
+    def within(values: int, errors: int) -> float:
+        return sum(comb(values, n) * (1 - same) ** n * same ** (values - n) for n in range(errors + 1))
+
+    distances = (next((n for n in range(values) if 1 - within(values, n) < MISSED), values) for values in (VALUES, ALL_VALUES))
+    return Reach(*distances, next((chunk for chunk in CHUNKS if (1 - within(chunk, 1)) ** (VALUES // chunk) < MISSED), CHUNKS[-1]))
+
+
 def shingle_sets(texts: pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """For runs of rows: first and end row, distinct shingles in order, and each row's first index."""
     for first, end, data, offsets in slices(texts):
@@ -75,13 +99,13 @@ def signatures(shingles: np.ndarray, rows: np.ndarray, count: int = VALUES) -> n
     return out
 
 
-def index_keys(signature: np.ndarray) -> np.ndarray:
+def index_keys(signature: np.ndarray, chunk: int) -> np.ndarray:
     """The 96 keys of every signature: each chunk without one of its values."""
-    values = signature.astype(np.uint64).reshape(-1, CHUNKS, CHUNK)
+    values = signature.astype(np.uint64).reshape(-1, VALUES // chunk, chunk)
     out = []
-    for left_out in range(CHUNK):
-        key = np.broadcast_to(np.arange(CHUNKS, dtype=np.uint64) * np.uint64(8) + np.uint64(left_out), values.shape[:2])
-        for i in range(CHUNK):
+    for left_out in range(chunk):
+        key = np.broadcast_to(np.arange(VALUES // chunk, dtype=np.uint64) * np.uint64(8) + np.uint64(left_out), values.shape[:2])
+        for i in range(chunk):
             if i != left_out:
                 key = key << np.uint64(8) | values[:, :, i]
         out.append(mix(key))
@@ -140,7 +164,7 @@ def _copies(table: pa.Table, answers: pa.Table) -> pa.Table:
 
 # Step 2: how many distinct sets stand under each index key.
 
-def _indexed(table: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _indexed(table: pa.Table, answers: pa.Table, chunk: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids, rows and keys of a block's distinct non-empty sets."""
     ids, first, _ = _first_copies(table, answers)
     chosen = np.flatnonzero(ids == first)
@@ -148,7 +172,7 @@ def _indexed(table: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray
     for begin, end, shingles, rows in shingle_sets(table["text"].take(pa.array(chosen))):
         found.append((chosen[begin:end][np.diff(rows) > 0], signatures(shingles, rows)))
     own, signature = (np.concatenate(column) for column in zip(*found))
-    return ids[own], own, index_keys(signature)
+    return ids[own], own, index_keys(signature, chunk)
 
 
 def _answer_keys(columns):
@@ -160,8 +184,8 @@ def _answer_keys(columns):
 
 # Step 3: compare the signatures under each shared key.
 
-def _members(table: pa.Table, answers: pa.Table, count: int):
-    ids, texts, keys = _indexed(table, _stage(answers, 1))
+def _members(table: pa.Table, answers: pa.Table, count: int, chunk: int):
+    ids, texts, keys = _indexed(table, _stage(answers, 1), chunk)
     distinct, inverse = np.unique(keys, return_inverse=True)
     sharing = blocks.answers_in_order(_stage(answers, 2), ["u4"])[0][inverse.reshape(keys.shape)] if len(keys) else np.zeros(keys.shape)
     row, column = np.nonzero(sharing > 1)
@@ -195,7 +219,7 @@ class _Bucket:
         size = np.diff(np.append(begins, len(self.group)))
         self.after = np.repeat(begins + size, size) - np.arange(len(self.group)) - 1
 
-    def close(self, differ: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def close(self, far: Reach, differ: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Places and distances of pairs within the distance; with ``differ``, of unequal values in it only."""
         for step in range(1, int(self.after.max(initial=0)) + 1):
             left = np.flatnonzero(self.after >= step)
@@ -203,25 +227,25 @@ class _Bucket:
                 left = left[differ[left] != differ[left + step]]
             for some in np.array_split(left, len(left) // 20_000 + 1):
                 apart = np.count_nonzero(self.signature[some, :VALUES] != self.signature[some + step, :VALUES], axis=1)
-                some = some[apart <= DISTANCE]
+                some = some[apart <= far.distance]
                 apart = np.count_nonzero(self.signature[some] != self.signature[some + step], axis=1)
-                near = apart <= ALL_DISTANCE
+                near = apart <= far.all_distance
                 yield some[near], some[near] + step, apart[near]
 
 
-def _nearest(table: pa.Table) -> pa.Table:
+def _nearest(table: pa.Table, far: Reach) -> pa.Table:
     """Each member's closest member with a smaller id in its group, if within the distance."""
     bucket = _Bucket(table)
-    least, partner = np.full(len(bucket.ids), ALL_DISTANCE + 1), np.zeros(len(bucket.ids), np.int64)
-    for left, right, apart in bucket.close():
+    least, partner = np.full(len(bucket.ids), far.all_distance + 1), np.zeros(len(bucket.ids), np.int64)
+    for left, right, apart in bucket.close(far):
         better = apart < least[right]
         least[right[better]], partner[right[better]] = apart[better], bucket.ids[left[better]]
-    found = least <= ALL_DISTANCE
+    found = least <= far.all_distance
     pairs = np.unique(np.stack([partner[found], bucket.ids[found]], axis=1), axis=0)
     return pa.table({"bucket": np.full(len(pairs), table["bucket"][0].as_py(), np.int64), "a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def _still_apart(table: pa.Table, known: pa.Table) -> pa.Table:
+def _still_apart(table: pa.Table, known: pa.Table, far: Reach) -> pa.Table:
     """Close pairs of different components, each from the first key that both members share."""
     pairs = [np.zeros((0, 2), np.int64)]
     if table.num_rows:
@@ -232,11 +256,11 @@ def _still_apart(table: pa.Table, known: pa.Table) -> pa.Table:
         at = np.minimum(np.searchsorted(nodes[order], component), max(len(nodes) - 1, 0))
         if len(nodes):
             component = np.where(nodes[order][at] == component, parents[order][at], component)
-        for left, right, _ in bucket.close(component):
+        for left, right, _ in bucket.close(far, component):
             for some in np.array_split(np.arange(len(left)), len(left) // 5_000 + 1):
                 a, b = left[some], right[some]
-                keys = index_keys(bucket.signature[a, :VALUES])
-                first = np.where(keys == index_keys(bucket.signature[b, :VALUES]), keys, np.iinfo(np.uint64).max).min(1, initial=np.iinfo(np.uint64).max)
+                keys = index_keys(bucket.signature[a, :VALUES], far.chunk)
+                first = np.where(keys == index_keys(bucket.signature[b, :VALUES], far.chunk), keys, np.iinfo(np.uint64).max).min(1, initial=np.iinfo(np.uint64).max)
                 low, high = np.minimum(bucket.part[a], bucket.part[b]), np.maximum(bucket.part[a], bucket.part[b])
                 own = (bucket.group[a] == first) | (bucket.group[a] == _part_group(first, low, high))
                 pairs.append(np.stack([bucket.ids[a[own]], bucket.ids[b[own]]], axis=1))
@@ -280,10 +304,9 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """Each document's component under links of at least ``similarity`` percent.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id reachable)
-    and kept (whether that is the document itself).  The signature distance is
-    meant for similarities of 85 percent and more.
+    and kept (whether that is the document itself).
     """
-    spark = docs.sparkSession
+    spark, far = docs.sparkSession, reach(similarity)
     texts, count = blocks.in_blocks(docs.select("doc_id", "text"), BLOCK_BYTES)
 
     def ask_digests(table: pa.Table):
@@ -291,23 +314,23 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
         return blocks.bucket_of(digests, count), [digests, least]
 
     def ask_keys(table: pa.Table, answers: pa.Table):
-        keys, times = np.unique(_indexed(table, answers)[2], return_counts=True)
+        keys, times = np.unique(_indexed(table, answers, far.chunk)[2], return_counts=True)
         return blocks.bucket_of(keys, count), [keys, times.astype(np.uint32)]
 
     firsts = blocks.answered(blocks.ask(texts, ask_digests), ["u8", "i8"], _answer_digests)
     shared = blocks.answered(blocks.ask(texts, ask_keys, firsts), ["u8", "u4"], _answer_keys)
     both = firsts.withColumn("stage", F.lit(1)).unionByName(shared.withColumn("stage", F.lit(2)))
     path = work_path(spark, "signatures")
-    blocks.ask(texts, lambda table, answers: _members(table, answers, count), both).write.parquet(path)
+    blocks.ask(texts, lambda table, answers: _members(table, answers, count, far.chunk), both).write.parquet(path)
     members = spark.read.parquet(path)
     path = work_path(spark, "nearest")
-    members.groupBy("bucket").applyInArrow(_nearest, "bucket long, a long, b long").write.parquet(path)
+    members.groupBy("bucket").applyInArrow(lambda table: _nearest(table, far), "bucket long, a long, b long").write.parquet(path)
     nearest = spark.read.parquet(path)
     links = _confirmed(docs, nearest.select("a", "b").distinct(), similarity)
     # Families are joined by now; what is left are close pairs between components.
     known = (nearest.select("bucket", F.explode(F.array("a", "b")).alias("id")).distinct()
              .join(connected_components(links).withColumnRenamed("node", "id"), "id"))
-    apart = members.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(_still_apart, "a long, b long")
+    apart = members.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(lambda table, joined: _still_apart(table, joined, far), "a long, b long")
     parents = connected_components(links.unionByName(_confirmed(docs, apart.distinct(), similarity)))
 
     copies = texts.groupBy("block").cogroup(firsts.groupBy("block")).applyInArrow(_copies, "doc_id long, n_shingles long, first long")

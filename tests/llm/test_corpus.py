@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rollcall.llm import (chunk_dedup, decontaminate, embedding_join, language_id, language_model, mixing, near_duplicates,
                           repeated_windows, sanitize, warc)
 from rollcall.session import work_path
@@ -96,6 +97,22 @@ def test_near_duplicates_equal_all_pairs(docs):
         assert (row.n_shingles, row.component_id, row.kept) == (len(sets[row.doc_id]), component[row.doc_id], component[row.doc_id] == row.doc_id)
 
 
+def test_pipeline_keeps_one_of_documents_that_share_four_fifths(spark):
+    rows = []
+    for i in range(300):
+        text = numbered(94, i)  # 90 shingles; two changed words leave 80 of 100 in common, three leave 75 of 105
+        near = text.replace(f"w{i}x20 ", "changed ").replace(f"w{i}x60 ", "changed ")
+        rows += [(3 * i, text), (3 * i + 1, near)]
+        rows += [(3 * i + 2, text.replace(f"w{i}x9 ", "x ").replace(f"w{i}x40 ", "x ").replace(f"w{i}x80 ", "x "))] if i % 2 else []
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {row.doc_id for row in kept.collect()} == {i for i, _ in rows if i % 3 != 1}
+
+
+def test_signature_distances_follow_the_similarity():
+    assert near_duplicates.reach(85) == (31, 89, 6) and near_duplicates.reach(80) == (37, 112, 6)
+    assert near_duplicates.reach(60).chunk < 6
+
+
 def test_a_very_common_key_is_split_without_losing_links(docs, monkeypatch):
     whole = {tuple(row) for row in near_duplicates.near_duplicates(docs).collect()}
     monkeypatch.setattr(near_duplicates, "GROUP", 1)
