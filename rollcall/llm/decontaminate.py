@@ -10,6 +10,9 @@ pigeonhole principle a block with few enough errors, and the index holds each
 item under all such values, so no item within the radius is missed.  Exact
 weighted shingle similarity then decides.
 
+A document with fewer words than the item is one window as a whole.  It needs no
+fingerprint: items that hold enough of its shingles are compared exactly.
+
 Words are compared in lower case and without punctuation.
 
 Windows without any shingle of the benchmark have similarity 0 with all items
@@ -65,6 +68,14 @@ def _changes(errors: int) -> np.ndarray:
     return np.array([sum(1 << bit for bit in bits) for n in range(errors + 1) for bits in combinations(range(16), n)], np.uint16)
 
 
+def _places(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a place in ``wanted`` and a place in the sorted ``values`` with equal values."""
+    first = np.searchsorted(values, wanted)
+    count = np.searchsorted(values, wanted, "right") - first
+    place = np.repeat(np.arange(len(wanted)), count)
+    return place, np.arange(len(place)) - np.repeat(np.cumsum(count) - count, count) + first[place]
+
+
 class Index:
     """Items of one length by their fingerprint blocks."""
 
@@ -78,20 +89,26 @@ class Index:
             owners = np.repeat(np.arange(len(items), dtype=np.int32), len(_changes(errors)))
             order = np.argsort(values, kind="stable")
             self.blocks.append((values[order], owners[order]))
+        owned = np.unique(np.stack([np.concatenate([shingles for _, shingles in items]),
+                                    np.repeat(np.arange(len(items), dtype=np.uint64), self.size)], axis=1), axis=0)
+        self.shingles, self.owners = owned[:, 0].copy(), owned[:, 1].astype(np.int64)
 
     def within_radius(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Windows and items whose fingerprints differ in ``RADIUS`` bits at most."""
         found = []
         for block, (values, owners) in enumerate(self.blocks):
-            first = np.searchsorted(values, prints[:, block])
-            count = np.searchsorted(values, prints[:, block], "right") - first
-            window = np.repeat(np.arange(len(prints)), count)
-            place = np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count) + first[window]
+            window, place = _places(values, prints[:, block])
             found.append(window * len(self.items) + owners[place])
         window, item = np.divmod(np.unique(np.concatenate(found)), len(self.items))
         near = np.bitwise_count(prints[window] ^ self.prints[item]).sum(1) <= RADIUS
         return window[near], item[near]
 
+    def holding(self, shingles: np.ndarray, owner: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+        """Documents and items where shingles of the document make up at least ``share`` of the item's size."""
+        place, at = _places(self.shingles, shingles)
+        pairs, shared = np.unique(owner[place] * len(self.items) + self.owners[at], return_counts=True)
+        return np.divmod(pairs[shared / self.size >= share], len(self.items))
+
 
 def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Shared over joint occurrences of shingles."""
@@ -142,8 +159,15 @@ def _windows(held: list[int], ids: list[int], every: np.ndarray, known: np.ndarr
     before = np.concatenate([[0], np.cumsum(np.concatenate([known[rows[row]:rows[row + 1]] for row in held]))])
     begins = np.cumsum([0, *(rows[row + 1] - rows[row] for row in held)])
     owner = np.repeat(np.arange(len(held)), np.diff(begins))
-    sums, out = bit_sums(shingles), []
+    sizes, sums, out = np.diff(begins), bit_sums(shingles), []
     for index in indexes:
+        # Two sequences are at most as similar as the shorter is long in relation to the other.
+        short = (sizes < index.size) & (sizes / index.size >= similarity)
+        inside = np.flatnonzero(short[owner])
+        for document, which in zip(*(x.tolist() for x in index.holding(shingles[inside], owner[inside], similarity))):
+            share = weighted_similarity(shingles[begins[document]:begins[document + 1]], index.items[which][1])
+            if share >= similarity:
+                out.append((ids[held[document]], index.items[which][0], 0, sizes[document] + SHINGLE - 1, share))
         starts = np.arange(len(shingles) - index.size + 1)
         starts = starts[(before[starts + index.size] > before[starts]) & (owner[starts] == owner[starts + index.size - 1])]
         if not len(starts):

@@ -175,6 +175,17 @@ def test_benchmark_items_are_found_when_slightly_changed(spark):
     assert {row.doc_id: row.first_word for row in found} == {1: 1, 2: 30, 3: 0}
 
 
+def test_benchmark_items_are_found_in_shorter_documents(spark):
+    items = {size: numbered(size, size) for size in (9, 24, 40)}
+    cut = {(size, words): " ".join(item.split()[:words]) for size, item in items.items() for words in range(5, size + 1)}
+    rows = [(100 * size + words, text) for (size, words), text in cut.items()]
+    found = decontaminate.find_benchmark_items(spark.createDataFrame(rows, "doc_id long, text string"),
+                                               spark.createDataFrame([*items.items()], "item_id long, text string")).collect()
+    assert ({(row.doc_id, row.item_id, row.first_word, row.n_words, row.similarity) for row in found}
+            == {(100 * size + words, size, 0, words, (words - 4) / (size - 4)) for size, words in cut if (words - 4) / (size - 4) >= 0.8})
+    assert len(found) == 2 + 5 + 8
+
+
 def test_archives_round_trip_and_repeat_exactly(spark):
     page = "<p>" + "déjà vu " * 40
     rows = [(5, "http://a.example/ x", page), (2, None, page), (9, "u", None), (7, "u", "short"), (8, "u", "short"), (3, "u", "y" * 200_000)]
