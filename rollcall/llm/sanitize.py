@@ -42,6 +42,8 @@ SURROUNDING = 60
 SUPPORT = 3
 DISCLOSURE = 0.9
 TERM = r"\p{L}{3,}"
+# In a surrounding, whose outer characters only show where words are cut.
+WHOLE_TERM = r"(?<=\P{L})\p{L}{3,}+(?=\P{L})"
 _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
@@ -97,12 +99,13 @@ def entity_spans(text: Column) -> Column:
 def disclosing_terms(texts: DataFrame, support: int = SUPPORT, disclosure: float = DISCLOSURE) -> DataFrame:
     """For each document, the terms in it that give away an entity (columns doc_id, terms)."""
     spark = texts.sparkSession
-    near = (texts.select("text", F.explode(entity_spans(F.col("text"))).alias("span"))
-            .select(F.concat_ws(":", "span.kind", F.lower("span.value")).alias("entity"),
-                    F.lower(F.concat_ws(" ", F.substring("text", F.greatest(F.lit(1), F.col("span.start") - SURROUNDING + 1),
-                                                         F.least(F.lit(SURROUNDING), F.col("span.start"))),
-                                        F.substring("text", F.col("span.end") + 1, F.lit(SURROUNDING)))).alias("surrounding"))
-            .distinct())
+    padded = F.concat(F.lit(" "), "text", F.lit(" "))
+    near = (texts.select("doc_id", padded.alias("padded"), F.explode(entity_spans(F.col("text"))).alias("span"))
+            .select("doc_id", F.concat_ws(":", "span.kind", F.lower("span.value")).alias("entity"),
+                    F.lower(F.substring("padded", F.greatest(F.lit(1), F.col("span.start") - SURROUNDING + 1),
+                                        F.least(F.lit(SURROUNDING), F.col("span.start")) + 2)).alias("before"),
+                    F.lower(F.substring("padded", F.col("span.end") + 1, F.lit(SURROUNDING + 2))).alias("after"))
+            .groupBy("entity", "before", "after").agg(F.min("doc_id").alias("doc_id")))
     path = work_path(spark, "entity-surroundings")
     near.write.parquet(path)
     near = spark.read.parquet(path)
@@ -114,10 +117,11 @@ def disclosing_terms(texts: DataFrame, support: int = SUPPORT, disclosure: float
         return (information > 0) & (given_away >= disclosure * information)
 
     entities = near.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_count")).filter(F.col("entity_count") >= support)
-    terms = near.select("entity", F.explode(F.array_distinct(F.regexp_extract_all("surrounding", F.lit(TERM), F.lit(0)))).alias("term"))
+    whole = (F.regexp_extract_all(side, F.lit(WHOLE_TERM), F.lit(0)) for side in ("before", "after"))
+    terms = near.select("entity", "doc_id", F.explode(F.array_union(*whole)).alias("term"))
     together = terms.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).filter(F.col("together") >= support)
-    # A term occurs at least as often as it stands near entities, so common words drop out here.
-    nearby = terms.groupBy("term").agg(F.count(F.lit(1)).alias("nearby"))
+    # A term occurs in all documents where it stands near entities, so common words drop out here.
+    nearby = terms.groupBy("term").agg(F.greatest(F.lit(1), F.count_distinct("doc_id")).alias("nearby"))
     pairs = together.join(entities, "entity").join(nearby, "term").filter(discloses("nearby"))
     path = work_path(spark, "entity-terms")
     pairs.write.parquet(path)

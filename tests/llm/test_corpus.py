@@ -82,6 +82,17 @@ def test_personal_data_and_disclosing_terms(spark):
     assert found[10] == "plain text number 0 note" and found[91] is None and found[92] == "1" * 3000
 
 
+def test_a_name_beside_many_addresses_discloses_them(spark):
+    # Made-up directory pages: one name beside the same 21 addresses on each.
+    pages = [" ".join(f"Zorba a{k}@corp.example {page}{k}" for k in range(21)) for page in range(3)]
+    # Made-up notes: words that end in the name, cut at the edge of an address's surroundings, are other words.
+    notes = [f"metazorba {'1' * 53} b{i}@corp.example" for i in range(30)]
+    rows = [*enumerate(pages + notes), *((100 + i, f"plain text number {i}") for i in range(100))]
+    found = {row.doc_id: row.text for row in sanitize.sanitize(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all("Zorba" not in found[page] and "[TERM] [EMAIL]" in found[page] for page in range(3))
+    assert found[3].startswith("metazorba") and found[100] == "plain text number 0"
+
+
 def test_near_duplicates_equal_all_pairs(docs):
     sets = {}
     for i, text, *_ in texts():
