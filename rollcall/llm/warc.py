@@ -5,8 +5,8 @@ sorted inside them.  A task writes a shard as files that roll over at a
 compressed size, one gzip member for each record, with headers and digests
 made anew.  The same pages always give the same bytes in the same files.
 
-Records with equal payloads of at least ``LEAST_SHARED`` bytes are stored
-once: the smallest page_id keeps the response and the others are revisits.
+Payloads of at least ``LEAST_SHARED`` bytes are stored once: the first record
+of the smallest page_id keeps the response and the others are revisits.
 
 Files are written under temporary names of their own for each attempt.  Only
 attempts that Spark commits are listed, a second job gives the listed files
@@ -14,8 +14,10 @@ their final names, and the manifest is written last.  Readers follow the
 manifest, so a lost executor or an interrupted run leaves nothing half-written
 in sight.
 
-Defined results: a null html is an empty payload, a null url an empty one.
-page_id must be unique and not null.  An empty table gives an empty manifest.
+Defined results: a null html is an empty payload, a null url an empty one.  A
+null page_id is a record without that header, counts as the largest and is
+dealt into shards by payload.  Rows with equal page_id have a record each, also
+when they are equal throughout.  An empty table gives an empty manifest.
 Other columns of the input are ignored.
 """
 
@@ -48,8 +50,8 @@ _RECORDS_ARROW = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("pay
                             ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())])
 
 
-def record_id(page_id: int) -> str:
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, f'page/{page_id}')}>"
+def record_id(*parts: object) -> str:
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, '/'.join(map(str, parts)))}>"
 
 
 def record(kind: str, headers: dict[str, object], block: bytes) -> bytes:
@@ -59,14 +61,16 @@ def record(kind: str, headers: dict[str, object], block: bytes) -> bytes:
     return gzip.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", 6, mtime=0)
 
 
-def page_record(page_id: int, url: str, html: bytes, digest: str, refers_to: int | None) -> bytes:
-    headers = {"WARC-Record-ID": record_id(page_id), "WARC-Target-URI": " ".join(url.split()), "Page-ID": page_id,
+def page_record(page_id: int | None, url: str, html: bytes, digest: str, copy: int, refers_to: tuple[int | None] | None) -> bytes:
+    """The record of a page, the ``copy``-th of its page_id and payload; a revisit of the first one of page ``refers_to``, if given."""
+    headers = {"WARC-Record-ID": record_id("page", page_id, digest, copy), "WARC-Target-URI": " ".join(url.split()), "Page-ID": page_id,
                "WARC-Payload-Digest": f"sha256:{digest}", "Payload-Length": len(html)}
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(html)}\r\n\r\n".encode()
     kind, block = "response", http + html
     if refers_to is not None:
-        headers |= {"WARC-Profile": PROFILE, "WARC-Refers-To": record_id(refers_to), "Refers-To-Page-ID": refers_to}
+        headers |= {"WARC-Profile": PROFILE, "WARC-Refers-To": record_id("page", *refers_to, digest, 0), "Refers-To-Page-ID": refers_to[0]}
         kind, block = "revisit", http
+    headers = {name: value for name, value in headers.items() if value is not None}
     return record(kind, headers | {"Content-Type": "application/http; msgtype=response"}, block)
 
 
@@ -83,7 +87,7 @@ class _Shard:
             name = f"pages-{self.shard:08d}-{len(self.files):05d}.warc.gz"
             self.files.append([f"_temporary/{self.attempt}-{name}", name, 0, 0])
             self.stream = self.system.open_output_stream(f"{self.folder}/{self.files[-1][0]}", compression=None)
-            self._write(record("warcinfo", {"WARC-Record-ID": record_id(-1 - self.shard), "WARC-Filename": name,
+            self._write(record("warcinfo", {"WARC-Record-ID": record_id("file", name), "WARC-Filename": name,
                                             "Content-Type": "application/warc-fields"}, b"format: WARC File Format 1.1\r\n"))
         self._write(data)
         self.files[-1][2] += 1
@@ -101,8 +105,8 @@ class _Shard:
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, file_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Write sorted pages; a page's row without html comes first and names its response."""
-    shard, refers = None, (None, None)
+    """Write sorted pages; a row without html comes before those of its page_id and payload and names their response."""
+    shard, refers, before, copy = None, (None, None), None, 0
 
     def listed(done: _Shard) -> pa.RecordBatch:
         done.close()
@@ -110,18 +114,19 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, file_bytes: int) -> I
                                           schema=_FILES_ARROW)
 
     for batch in batches:
-        for number, page_id, refers_to, url, html in zip(*(batch[name] for name in ("shard", "page_id", "refers_to", "url", "html"))):
-            number, page_id = number.as_py(), page_id.as_py()
+        for number, page_id, digest, refers_to, url, html in zip(*(batch[name] for name in ("shard", "page_id", "digest", "refers_to", "url", "html"))):
+            number, page = number.as_py(), (page_id.as_py(), digest.as_py())
             if refers_to.is_valid:
-                refers = page_id, refers_to.as_py()
+                refers = page, (refers_to.as_py(),)
                 continue
             if shard is None or shard.shard != number:
                 if shard is not None:
                     yield listed(shard)
                 shard = _Shard(folder, number, file_bytes)
             payload = html.as_buffer().to_pybytes()
-            shard.add(page_record(page_id, url.as_py(), payload, hashlib.sha256(payload).hexdigest(),
-                                  refers[1] if refers[0] == page_id else None))
+            before, copy = page, copy + 1 if page == before else 0
+            response = refers[1] if refers[0] == page else page[:1] if copy and len(payload) >= LEAST_SHARED else None
+            shard.add(page_record(page[0], url.as_py(), payload, page[1].hex(), copy, response))
     if shard is not None:
         yield listed(shard)
 
@@ -137,11 +142,10 @@ def _rename(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Recor
 
 
 def revisits(pages: DataFrame) -> DataFrame:
-    """page_id and refers_to of every page whose payload an earlier page has."""
-    payloads = (pages.select("page_id", F.coalesce("html", F.lit("")).alias("html")).filter(F.octet_length("html") >= LEAST_SHARED)
-                .select("page_id", F.unhex(F.sha2("html", 256)).alias("digest")))
+    """page_id, digest and refers_to of every payload that a page with a smaller page_id has."""
+    payloads = pages.filter(F.octet_length("html") >= LEAST_SHARED).select("page_id", "digest")
     firsts = payloads.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("pages")).filter("pages > 1")
-    return payloads.join(firsts, "digest").filter("page_id > refers_to").select("page_id", "refers_to")
+    return payloads.join(firsts, "digest").filter("refers_to < page_id or page_id is null and refers_to is not null").select("page_id", "digest", "refers_to")
 
 
 def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES) -> None:
@@ -152,17 +156,23 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     """
     spark = pages.sparkSession
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
+    pages = pages.withColumn("digest", F.unhex(F.sha2("html", 256)))
     ends = pages.agg(F.min("page_id"), F.max("page_id")).first()
     low, width = (ends[0], (ends[1] - ends[0]) // RANGES + 1) if ends[0] is not None else (0, 1)
     at = F.floor((F.col("page_id") - low) / width)
     filled = pages.groupBy(at.alias("at")).agg(F.sum(F.octet_length("html") + 500).alias("bytes")).orderBy("at").collect()
-    borders, held = [], 0  # RANGES rows at most
-    for row in filled:
+    borders, held = [], 0
+    without_id = sum(row["bytes"] for row in filled if row["at"] is None)
+    for row in filled:  # RANGES rows at most, and one of pages without page_id
+        if row["at"] is None:
+            continue
         if held >= shard_bytes:
             borders.append(low + row["at"] * width)
             held = 0
         held += row["bytes"]
     number = F.size(F.filter(F.array(*map(F.lit, borders)), lambda border: border <= F.col("page_id"))) if borders else F.lit(0)
+    of_payload = len(borders) + 1 + F.pmod(F.xxhash64("digest"), F.lit(without_id // shard_bytes + 1)).cast("int")
+    number = F.when(F.col("page_id").isNull(), of_payload).otherwise(number)
 
     system, root = fs.FileSystem.from_uri(folder)
     system.create_dir(f"{root}/_temporary", recursive=True)
@@ -170,7 +180,7 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     rows = (pages.withColumn("refers_to", F.lit(None).cast("long"))
             .unionByName(revisits(pages).withColumns({"url": empty, "html": empty}))
             .withColumn("shard", number))
-    (rows.repartition("shard").sortWithinPartitions("shard", "page_id", F.col("refers_to").asc_nulls_last())
+    (rows.repartition("shard").sortWithinPartitions("shard", "page_id", "digest", F.col("refers_to").asc_nulls_last(), "url")
      .withColumn("html", F.col("html").cast("binary"))
      .mapInArrow(partial(_write, folder=folder, file_bytes=file_bytes), _FILES).write.parquet(f"{folder}/_written"))
     (spark.read.parquet(f"{folder}/_written").mapInArrow(partial(_rename, folder=folder), _FILES)
@@ -197,15 +207,16 @@ def _read(batches: Iterator[pa.RecordBatch], folder: str, payloads: bool) -> Ite
                 for member in _members(stream):
                     head, _, block = member.partition(b"\r\n\r\n")
                     headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:] if ": " in line)
-                    if "Page-ID" not in headers:
+                    if headers["WARC-Type"] == "warcinfo":
                         continue
                     payload = block[:int(headers["Content-Length"])].partition(b"\r\n\r\n")[2]
                     response = headers["WARC-Type"] == "response"
                     digest = hashlib.sha256(payload).hexdigest() if response else headers["WARC-Payload-Digest"].partition(":")[2]
                     if f"sha256:{digest}" != headers["WARC-Payload-Digest"]:
-                        raise ValueError(f"{name}: page {headers['Page-ID']} does not match its digest")
-                    rows.append((int(headers["Page-ID"]), headers.get("WARC-Target-URI", ""), len(payload) if response else int(headers["Payload-Length"]), digest,
-                                 headers["WARC-Type"], None if response else int(headers["Refers-To-Page-ID"]), payload if payloads and response else None))
+                        raise ValueError(f"{name}: page {headers.get('Page-ID')} does not match its digest")
+                    page_id, refers_to = (int(headers[name]) if name in headers else None for name in ("Page-ID", "Refers-To-Page-ID"))
+                    rows.append((page_id, headers.get("WARC-Target-URI", ""), len(payload) if response else int(headers["Payload-Length"]), digest,
+                                 headers["WARC-Type"], refers_to, payload if payloads and response else None))
                     size += len(payload) if payloads else 0
                     if len(rows) >= 10_000 or size >= 1 << 24:
                         yield _batch(rows)

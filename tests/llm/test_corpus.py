@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import math
 import re
 import zlib
@@ -215,6 +216,25 @@ def test_archives_round_trip_and_repeat_exactly(spark):
     assert sorted(first) == sorted(second) and len(first) > 1
 
 
+def test_archives_keep_repeated_and_missing_page_ids(spark):
+    one, two, three = ("<p>" + word * 50 for word in ("one ", "two ", "three "))
+    rows = [(1, "a", one), (2, "b", one), (2, "c", two), (2, "c", two), (2, "d", "short"), (2, "d", "short"),
+            (None, "e", one), (None, "f", three), (None, "g", three), (None, None, None)]
+    folders = [work_path(spark, "archive-test") for _ in range(2)]
+    for folder, some in zip(folders, (rows, rows[::-1])):
+        warc.write_archives(spark.createDataFrame(some, "page_id long, url string, html string"), folder, shard_bytes=300)
+    got = [(row.page_id, row.url, row.record_type, row.refers_to, bytes(row.payload or b"").decode()) for row in warc.read_archives(spark, folders[0]).collect()]
+    assert sorted(got, key=str) == sorted([
+        (1, "a", "response", None, one), (2, "b", "revisit", 1, ""), (2, "c", "response", None, two), (2, "c", "revisit", 2, ""),
+        (2, "d", "response", None, "short"), (2, "d", "response", None, "short"), (None, "e", "revisit", 1, ""),
+        (None, "f", "response", None, three), (None, "g", "revisit", None, ""), (None, "", "response", None, "")], key=str)
+    first, second = (spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).select("content").collect() for folder in folders)
+    assert sorted(first) == sorted(second)
+    members = [member for row in first for member in warc._members(io.BytesIO(row.content))]
+    ids, targets = ({line for member in members for line in re.findall(name + rb": (\S+)", member)} for name in (rb"WARC-Record-ID", rb"WARC-Refers-To"))
+    assert len(ids) == len(members) and len(targets) == 3 and targets < ids
+
+
 def test_vector_links_equal_all_pairs(spark):
     random = np.random.default_rng(1)
     base = random.normal(size=(40, 8))
