@@ -3,12 +3,13 @@
 A text is parsed into phrases, each the longest string that also occurs in a
 language's reference text.  A text in that language needs few phrases, as its
 words and endings are there; in another language it breaks into short ones.
-The language with the fewest phrases, normalised by the lengths of the text
-and of the reference, wins.
+The language with the fewest phrases, normalised by the length of the text,
+wins.  A phrase costs the same in every language, so a label with hardly any
+text gains nothing by it.
 
-The reference is a bounded sample: ``SAMPLE_ROWS`` labelled texts of each
-language, chosen by a hash of doc_id, with ``SAMPLE_BYTES`` bytes in all.  A
-suffix automaton of it answers longest matches one character at a time, and
+The reference is a bounded sample: ``SAMPLE_ROWS`` whole labelled texts of each
+language at most, chosen by a hash of doc_id among those of up to ``TEXT_BYTES``
+bytes; longer ones are taken only where there are no others.  A suffix automaton of it answers longest matches one character at a time, and
 all texts of a batch are parsed side by side in arrays.  Every text is parsed
 whole, in segments of ``SEGMENT`` bytes.
 
@@ -32,8 +33,9 @@ from rollcall.llm import blocks
 from rollcall.llm.textbytes import slices
 
 FOLDS = 5
-SAMPLE_ROWS = 64
-SAMPLE_BYTES = 24_000
+# Whole texts that each language is learnt from, and how long they are if there are enough such texts.
+SAMPLE_ROWS = 16
+TEXT_BYTES = 4096
 SEGMENT = 512
 UNKNOWN = "und"
 _PREDICTED = "doc_id long, held_out boolean, lang_pred string, score double"
@@ -134,7 +136,6 @@ def phrases(data: np.ndarray, offsets: np.ndarray, references: tuple[bytes, ...]
 
 
 def _predict(batches: Iterator[pa.RecordBatch], languages: list[str], references: tuple[bytes, ...]) -> Iterator[pa.RecordBatch]:
-    weights = np.log2([len(text) + 2 for text in references])
     for batch in batches:
         letters = batch["letters"].to_numpy(zero_copy_only=False)
         for first, end, data, offsets in slices(batch["text"]):
@@ -142,7 +143,7 @@ def _predict(batches: Iterator[pa.RecordBatch], languages: list[str], references
             own = letters[first:end]
             guess, score = np.array([UNKNOWN] * (end - first), object), np.zeros(end - first)
             if references:
-                entropy = phrases(text, rows, references) * weights / np.maximum(np.diff(rows), 1)[:, None]
+                entropy = phrases(text, rows, references) / np.maximum(np.diff(rows), 1)[:, None]
                 best = entropy.argmin(1)
                 ranked = np.sort(entropy, axis=1)
                 second = ranked[:, 1] if len(references) > 1 else np.full(len(ranked), np.inf)
@@ -155,23 +156,19 @@ def _predict(batches: Iterator[pa.RecordBatch], languages: list[str], references
 
 
 def reference_texts(labelled: DataFrame) -> dict[str, bytes]:
-    """A bounded sample of symbols for each language (columns doc_id, text, lang)."""
+    """The symbols of ``SAMPLE_ROWS`` whole texts of each language at most (columns doc_id, text, lang)."""
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_ROWS))
     chosen = (labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-              .groupBy("lang", slot.alias("slot")).agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(1)), "doc_id")).alias("least"))
+              .groupBy("lang", slot.alias("slot")).agg(F.min(F.struct(F.octet_length("text") > TEXT_BYTES, F.xxhash64("doc_id", F.lit(1)), "doc_id")).alias("least"))
               .select("least.doc_id"))
     ids = [row.doc_id for row in chosen.collect()]  # SAMPLE_ROWS for each language at most
     texts: dict[str, list[bytes]] = {}
     rows = (labelled.filter(F.col("doc_id").isin(ids) & F.col("lang").isNotNull())
-            .select("lang", "doc_id", F.lower(F.substring("text", 1, SAMPLE_BYTES)).alias("text")).collect() if ids else [])
+            .groupBy("lang", "doc_id").agg(F.min(F.lower("text")).alias("text")).collect() if ids else [])
     for row in sorted(rows, key=lambda row: (row.lang, row.doc_id, row.text or "")):
         data = np.frombuffer((row.text or "").encode(), np.uint8)
         texts.setdefault(row.lang, []).append(symbols(data, np.array([0, len(data)]))[0].tobytes())
-    out = {}
-    for language, parts in texts.items():
-        share = SAMPLE_BYTES // len(parts)
-        out[language] = b"\0".join(part[:share] for part in parts)
-    return out
+    return {language: b"\0".join(parts) for language, parts in texts.items()}
 
 
 def identify_languages(docs: DataFrame) -> DataFrame:
