@@ -10,7 +10,8 @@ least the share ``DISCLOSURE`` of an entity's information are removed wherever
 they occur.
 
 Copies of a text prove nothing about a term, so each distinct surrounding of
-an entity counts once, and a term needs ``SUPPORT`` of them.
+an entity counts once.  Probabilities are shares of documents, and a term needs
+``SUPPORT`` documents that have it near the entity.
 
 Everything is built-in DataFrame functions.  Positions are in code points, end
 exclusive.
@@ -116,10 +117,10 @@ def disclosing_terms(texts: DataFrame, support: int = SUPPORT, disclosure: float
         given_away = F.log2(F.least(F.lit(1.0), F.col("together") / F.col(occurrences))) + information
         return (information > 0) & (given_away >= disclosure * information)
 
-    entities = near.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_count")).filter(F.col("entity_count") >= support)
+    entities = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("entity_count")).filter(F.col("entity_count") >= support)
     whole = (F.regexp_extract_all(side, F.lit(WHOLE_TERM), F.lit(0)) for side in ("before", "after"))
     terms = near.select("entity", "doc_id", F.explode(F.array_union(*whole)).alias("term"))
-    together = terms.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).filter(F.col("together") >= support)
+    together = terms.groupBy("entity", "term").agg(F.count_distinct("doc_id").alias("together")).filter(F.col("together") >= support)
     # A term occurs in all documents where it stands near entities, so common words drop out here.
     nearby = terms.groupBy("term").agg(F.greatest(F.lit(1), F.count_distinct("doc_id")).alias("nearby"))
     pairs = together.join(entities, "entity").join(nearby, "term").filter(discloses("nearby"))
@@ -139,14 +140,15 @@ def disclosing_terms(texts: DataFrame, support: int = SUPPORT, disclosure: float
 
 
 def with_spans(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column ``personal_spans``: start, kind, end and value of all findings by place."""
-    text = F.coalesce("text", F.lit(""))
-    terms = disclosing_terms(docs.select("doc_id", text.alias("text"))).select(F.col("doc_id").alias("terms_of"), "terms")
+    """Every row of ``docs`` as a struct ``row``, its ``text`` and ``spans``: start, kind, end and value of all findings by place."""
+    docs = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    text = F.col("text")
+    terms = disclosing_terms(docs.select("doc_id", "text")).select(F.col("doc_id").alias("terms_of"), "terms")
     # The table of terms is written, so Spark knows its size and sends it whole only when that is small.
     joined = docs.join(terms, F.col("doc_id") == F.col("terms_of"), "left")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
     of_terms = F.when(F.col("terms").isNotNull(), matches(text, "term", pattern)).otherwise(F.array().cast(_SPANS))
-    return joined.withColumn("personal_spans", F.array_sort(F.concat(entity_spans(text), of_terms))).drop("terms_of", "terms")
+    return joined.select("row", "text", F.array_sort(F.concat(entity_spans(text), of_terms)).alias("spans"))
 
 
 def sanitize(docs: DataFrame) -> DataFrame:
@@ -158,9 +160,9 @@ def sanitize(docs: DataFrame) -> DataFrame:
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(fresh, kept).otherwise(state["out"]).alias("out"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("personal_spans", start, put, lambda state: F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.length("text"))))
-    found = with_spans(docs)
-    return found.withColumn("text", F.when(F.size("personal_spans") > 0, clean).otherwise(F.col("text"))).select(*docs.columns)
+    clean = F.aggregate("spans", start, put, lambda state: F.concat(state["out"], F.substring(F.col("text"), state["at"] + 1, F.length("text"))))
+    clean = F.when(F.size("spans") > 0, clean).otherwise(F.col("row.text"))
+    return with_spans(docs).select(*(clean.alias(name) if name == "text" else F.col("row").getField(name).alias(name) for name in docs.columns))
 
 
 def _listed(spans: Column) -> Column:
@@ -171,7 +173,7 @@ def _listed(spans: Column) -> Column:
 def run_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document's whole text."""
     found = with_spans(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
-    of_kind = lambda number: F.filter("personal_spans", lambda span: span["kind"] == number)
+    of_kind = lambda number: F.filter("spans", lambda span: span["kind"] == number)
     counts = [F.size(of_kind(number)).cast("long").alias(f"n_{kind}") for number, kind in enumerate(PATTERNS)]
-    base = F.filter("personal_spans", lambda span: span["kind"] < len(PATTERNS))
-    return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("personal_spans")).alias("spans"))
+    base = F.filter("spans", lambda span: span["kind"] < len(PATTERNS))
+    return found.select("row.doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
