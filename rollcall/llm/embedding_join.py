@@ -25,9 +25,11 @@ Other columns of the input are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,10 +49,10 @@ _INTERVALS = ("label string, length int, interval long, rows int, low array<doub
               + ", ".join(f"{name} binary" for name in _PACKED))
 
 
-def principal_directions(vectors: np.ndarray, count: int = DIRECTIONS) -> np.ndarray:
+def principal_directions(vectors: np.ndarray, wanted: int = DIRECTIONS) -> np.ndarray:
     """Orthonormal leading directions, one to a column."""
     centred = vectors - vectors.mean(0)
-    return np.linalg.svd(centred, full_matrices=False)[2][:count].T
+    return np.linalg.svd(centred, full_matrices=False)[2][:wanted].T
 
 
 def _units(table: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -78,7 +80,8 @@ def _placed(directions: dict[int, np.ndarray], width: float):
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack the sorted rows of a partition into intervals of one label and length."""
+    """Pack the sorted rows of a partition into intervals of one label and length, numbered across all partitions."""
+    names = count(TaskContext.get().partitionId() << 33)
     for batch in batches:
         lengths, labels = batch["length"].to_numpy(), batch["label"].to_numpy(zero_copy_only=False)
         change = np.flatnonzero((lengths[1:] != lengths[:-1]) | (labels[1:] != labels[:-1])) + 1
@@ -90,7 +93,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 packed = [ids, own["copies"].to_numpy(), _units(own), places]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([x], field.type) for x, field in zip(
-                        [labels[first], lengths[first], ids[0], len(ids), places.min(0), places.max(0), *(x.tobytes() for x in packed)], _ARROW)],
+                        [labels[first], lengths[first], next(names), len(ids), places.min(0), places.max(0), *(x.tobytes() for x in packed)], _ARROW)],
                     schema=_ARROW)
 
 
@@ -130,10 +133,10 @@ def _linked(width: float, cosine: float):
         links = [(a["ids"], np.bincount(left, b["copies"][right], len(a["ids"])))]
         if len(sides) == 2:  # an interval with itself finds each link from both ends
             links.append((b["ids"], np.bincount(right, a["copies"][left], len(b["ids"]))))
-        ids, count = (np.concatenate(column) for column in zip(*links))
-        ids, count = ids[count > 0], count[count > 0].astype(np.int64)
+        ids, times = (np.concatenate(column) for column in zip(*links))
+        ids, times = ids[times > 0], times[times > 0].astype(np.int64)
         every, parents = smallest_relatives(a["ids"][left], b["ids"][right])
-        return pa.table({"node": ids, "links": count, "parent": parents[np.searchsorted(every, ids)] if len(ids) else ids})
+        return pa.table({"node": ids, "links": times, "parent": parents[np.searchsorted(every, ids)] if len(ids) else ids})
 
     return run
 
