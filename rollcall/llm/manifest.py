@@ -98,6 +98,7 @@ def with_paths(levels: list[DataFrame], tops: DataFrame) -> DataFrame:
 
     ``tops`` has each tree's path beyond its own root, and columns that all its leaves receive.
     """
+    spark, folder = tops.sparkSession, work_path(tops.sparkSession, "tree-paths")
     given = [name for name in tops.columns if name not in ("tree", "path")]
 
     def joined(text: Column) -> Column:
@@ -117,8 +118,11 @@ def with_paths(levels: list[DataFrame], tops: DataFrame) -> DataFrame:
             path = F.concat(F.array(F.struct(before.alias("before"), after.alias("after"))), "beyond")
             own = own.unionByName(nodes.filter(F.col("total") > FANOUT ** level).join(parents, contained)
                                   .select(*nodes.columns, path.alias("path"), *given))
-        above = own
-    return above
+        if level == 0:
+            return own
+        # Written level by level, so that the plan does not grow with the trees' height.
+        own.write.parquet(f"{folder}/{level}")
+        above = spark.read.parquet(f"{folder}/{level}")
 
 
 def folded(leaf: Column, path: Column) -> Column:
