@@ -21,20 +21,23 @@ from rollcall.session import work_path
 POINTERS = "node long, parent long"
 
 
-def smallest_relatives(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every id in the pairs and the smallest id it is connected with."""
-    nodes, places = np.unique(np.concatenate([a, b]), return_inverse=True)
-    a, b = places[:len(a)], places[len(a):]
-    parent = np.arange(len(nodes))
+def join_relatives(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``parent`` (the smallest relative of each place) after places ``a`` are connected with places ``b``."""
     while True:
         low, high = np.minimum(parent[a], parent[b]), np.maximum(parent[a], parent[b])
         if np.array_equal(low, high):
-            return nodes, nodes[parent]
+            return parent
         np.minimum.at(parent, high, low)
         while not np.array_equal(parent, parent[parent]):
             parent = parent[parent]
 
 
+def smallest_relatives(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every id in the pairs and the smallest id it is connected with."""
+    nodes, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+    return nodes, nodes[join_relatives(np.arange(len(nodes)), places[:len(a)], places[len(a):])]
+
+
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     nodes, parents = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:

@@ -94,6 +94,34 @@ def test_a_name_beside_many_addresses_discloses_them(spark):
     assert found[3].startswith("metazorba") and found[100] == "plain text number 0"
 
 
+def test_a_tiny_label_changes_no_other_prediction(spark):
+    rows = [(i, (ENGLISH if i % 2 else GERMAN) * 2 + str(i), "en" if i % 2 else "de") for i in range(60)]
+    found = []
+    for extra in ([], [(i, "ok", "xx") for i in range(1000, 1005)]):
+        docs = spark.createDataFrame(rows + extra, "doc_id long, text string, lang string")
+        found.append({row.doc_id: row.lang_pred for row in language_id.identify_languages(docs).collect() if row.doc_id < 1000})
+    assert found[0] == found[1]
+
+
+def test_a_word_repeated_beside_one_address_stays_elsewhere(spark):
+    # Made-up address; one document has it eight times, always after the same word.
+    rows = [(1, " and ".join(f"Call {word} boss@corp.example" for word in ("a", "b", "c", "d", "e", "f", "g", "h")))]
+    rows += [(10 + i, f"Call number {i}") for i in range(7)] + [(100 + i, f"plain {i}") for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("terms", F.lit("mine")).withColumn("personal_spans", F.col("doc_id"))
+    clean = sanitize.sanitize(docs)
+    assert clean.columns == docs.columns
+    for row in clean.collect():
+        assert row.terms == "mine" and row.personal_spans == row.doc_id
+        assert row.doc_id == 1 or row.text == dict(rows)[row.doc_id]
+
+
+def test_equal_vector_ids_in_two_labels_keep_their_links(spark):
+    near = [[1.0, 0.0, 0.01 * i] for i in range(3)]
+    rows = [(1 if i == 0 else 10 * label + i, vector, label) for label in (1, 2) for i, vector in enumerate(near)]
+    found = embedding_join.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {row.vec_id: row.n_links for row in found if row.vec_id != 1} == {11: 2, 12: 2, 21: 2, 22: 2}
+
+
 def test_near_duplicates_equal_all_pairs(docs):
     sets = {}
     for i, text, *_ in texts():
@@ -120,9 +148,56 @@ def test_pipeline_keeps_one_of_documents_that_share_four_fifths(spark):
     assert {row.doc_id for row in kept.collect()} == {i for i, _ in rows if i % 3 != 1}
 
 
-def test_signature_distances_follow_the_similarity():
-    assert near_duplicates.reach(85) == (31, 89, 6) and near_duplicates.reach(80) == (37, 112, 6)
-    assert near_duplicates.reach(60).chunk < 6
+def test_index_finds_every_pair_within_the_distance():
+    random = np.random.default_rng(1)
+    for similarity in (90, 85, 80, 75):
+        far = near_duplicates.reach(similarity)
+        first = random.integers(0, 256, (500, far.values)).astype(np.uint8)
+        second = first.copy()
+        for row in second:
+            row[random.choice(far.values, far.distance, replace=False)] += 1
+        # The worst case: errors spread over the chunks as evenly as they can be.
+        second[0] = first[0]
+        second[0][np.argsort(np.arange(far.values) % far.chunk, kind="stable")[:far.distance]] += 1
+        shared = near_duplicates.index_keys(first, far.chunk) == near_duplicates.index_keys(second, far.chunk)
+        assert shared.any(axis=1).all()
+
+
+def related(spark):
+    """Two hundred versions of one text, many of them just below or above the limit from each other, and their links."""
+    random = np.random.default_rng(2)
+    words = numbered(100, 9).split()
+    versions = []
+    for i in range(200):
+        own = list(words)
+        for place in random.choice(100, random.integers(1, 6), replace=False):
+            own[place] = f"v{random.integers(0, 3)}"
+        versions.append((i if i % 9 else None, " ".join(own)))
+    sets = [{tuple(text.split()[k:k + 5]) for k in range(96)} for _, text in versions]
+    group = list(range(200))
+    for a in range(200):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                group = [group[b] if x == group[a] else x for x in group]
+    smallest = {g: min((i for (i, _), x in zip(versions, group) if x == g and i is not None), default=None) for g in group}
+    return spark.createDataFrame(versions, "doc_id long, text string"), sorted(
+        (str(i), str(smallest[g])) for (i, _), g in zip(versions, group))
+
+
+@pytest.mark.parametrize("part_bytes", [near_duplicates.PART_BYTES, 20_000])
+def test_a_large_family_equals_all_pairs(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(near_duplicates, "PART_BYTES", part_bytes)
+    versions, want = related(spark)
+    assert len({component for _, component in want}) > 3
+    assert sorted((str(row.doc_id), str(row.component_id)) for row in near_duplicates.near_duplicates(versions).collect()) == want
+
+
+def test_rows_without_an_id_connect_nothing(spark):
+    # Each document has a near copy without an id; the documents share nothing.
+    rows = [(1, numbered(90, 1)), (None, numbered(90, 1) + " more"), (2, numbered(90, 2)), (None, numbered(90, 2) + " more"), (None, "alone")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(row.doc_id), str(row.component_id), row.kept) for row in found) == [
+        ("1", "1", True), ("2", "2", True), ("None", "1", False), ("None", "2", False), ("None", "None", True)]
 
 
 def test_a_very_common_key_is_split_without_losing_links(docs, monkeypatch):
