@@ -274,12 +274,17 @@ def dedup_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(list(MESSAGE_KEY))
 
 
+def with_value(messages: DataFrame) -> DataFrame:
+    """Messages that are not tombstones."""
+    return messages.where(F.col("value").isNotNull())
+
+
 def change_messages(messages: DataFrame, tables: Iterable[str] = LISTED_TABLES) -> DataFrame:
     """Messages of the listed tables that carry a value, redelivered copies once.
 
     Other topics and tombstones go before the shuffle that finds the copies.
     """
-    return dedup_messages(filter_tables(messages, tables).where(F.col("value").isNotNull()))
+    return dedup_messages(with_value(filter_tables(messages, tables)))
 
 
 def flat_record(image: Column, op: Column, cdc_ts: Column, source_table: Column) -> Column:

@@ -1,8 +1,8 @@
 """Streaming change ingest: raw envelopes or flat lake records into typed changelogs.
 
 Each job is one streaming query: read the topic, drop redelivered copies
-(stateful, with no time limit: a copy may arrive long after the original),
-decode with the same column expressions as the batch jobs, and write every
+(by the ranges of offsets read so far, with no time limit: a copy may arrive
+long after the original), decode with the same column expressions as the batch jobs, and write every
 micro-batch through ``foreachBatch`` into idempotent batch folders -- typed
 changelog rows per table, flat keyed records per destination topic, and a
 quarantine of malformed messages.  Progress lives in the checkpoint, so a
@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rollcall import schemas
 from rollcall.operators import envelope
 from rollcall.sources.messages import message_stream
+from rollcall.streaming.seen import writing_once
 from rollcall.streaming.sinks import ensure_folder, read_batches, write_batch
 
 FLAT_RECORD = T.StructType([
@@ -101,10 +102,9 @@ def flatten_stream(spark: SparkSession, source: DataFrame, out_root: str, checkp
         ensure_folder(spark, flat_topic_path(out_root, table), FLAT_RECORD)
     ensure_folder(spark, other_records_path(out_root), FLAT_RECORD)
     ensure_folder(spark, f"{out_root}/quarantine", QUARANTINE)
-    classified = envelope.classify_envelopes(envelope.change_messages(source))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def write(messages: DataFrame, batch_id: int) -> None:
+        batch = envelope.classify_envelopes(envelope.with_value(messages)).persist()
         try:
             records = _flat_records(batch)
             for table in envelope.LISTED_TABLES:
@@ -115,7 +115,9 @@ def flatten_stream(spark: SparkSession, source: DataFrame, out_root: str, checkp
         finally:
             batch.unpersist()
 
-    return _run(_start(classified, write, checkpoint, available_now, processing_time), wait)
+    # Tombstones count as read too; without them every delete would leave a gap between the ranges.
+    return _run(_start(envelope.filter_tables(source, envelope.LISTED_TABLES), writing_once(spark, checkpoint, write),
+                       checkpoint, available_now, processing_time), wait)
 
 
 def read_flat_records(spark: SparkSession, out_root: str) -> DataFrame:
@@ -191,10 +193,9 @@ def raw_changelog_stream(spark: SparkSession, source: DataFrame, out_root: str,
     """
     _prepare_changelogs(spark, out_root, QUARANTINE)
     ensure_folder(spark, other_records_path(out_root), FLAT_RECORD)
-    classified = envelope.classify_envelopes(envelope.change_messages(source))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def write(messages: DataFrame, batch_id: int) -> None:
+        batch = envelope.classify_envelopes(envelope.with_value(messages)).persist()
         try:
             flat = envelope.flatten(batch)
             for entity in schemas.ENTITIES.values():
@@ -206,7 +207,9 @@ def raw_changelog_stream(spark: SparkSession, source: DataFrame, out_root: str,
         finally:
             batch.unpersist()
 
-    return _run(_start(classified, write, checkpoint, available_now, processing_time), wait)
+    # Tombstones count as read too; without them every delete would leave a gap between the ranges.
+    return _run(_start(envelope.filter_tables(source, envelope.LISTED_TABLES), writing_once(spark, checkpoint, write),
+                       checkpoint, available_now, processing_time), wait)
 
 
 def bounded_flatten(spark: SparkSession, source: DataFrame, n: int, out_path: str,

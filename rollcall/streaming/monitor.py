@@ -1,15 +1,15 @@
 """Streaming monitors over the message topics.
 
-Counters are streaming aggregations in update mode: each micro-batch emits
-the groups it changed, written to an idempotent batch folder, and readers
-take the newest count per group.  No watermark is set, so a late change is
-still counted in its own hour or day.  The late-change audit streams the
+Each micro-batch drops redelivered copies, counts its own messages and writes
+the counts to an idempotent batch folder; readers add them up.  The stream
+keeps no groups as state, and a late change is still counted in its own hour
+or day.  The late-change audit streams the
 place and change time of every message to a table and compares them on read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,32 +20,30 @@ from rollcall.functions.calendar import utc_date, utc_hour_start
 from rollcall.operators import envelope
 from rollcall.operators.ordered import max_before
 from rollcall.sources.messages import message_stream
-from rollcall.streaming.sinks import read_batches, write_batch
+from rollcall.streaming.seen import writing_once
+from rollcall.streaming.sinks import ensure_folder, read_batches, write_batch
 
 
-def write_updates(updates: DataFrame, path: str, checkpoint: str) -> None:
-    """Run an update-mode aggregation to the end of its input, one folder per batch."""
+def write_once(source: DataFrame, result: Callable[[DataFrame], DataFrame], path: str, checkpoint: str) -> None:
+    """Write ``result`` of every micro-batch's first deliveries, to the end of the input."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("_batch", F.lit(batch_id).cast("long")), path, batch_id)
+        write_batch(result(batch), path, batch_id)
 
-    query = (updates.writeStream.outputMode("update").foreachBatch(write)
+    query = (source.writeStream.foreachBatch(writing_once(source.sparkSession, checkpoint, write))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
-def read_updates(spark: SparkSession, path: str, schema: T.StructType,
-                 keys: Sequence[str]) -> DataFrame:
-    """The newest emitted row per group."""
-    stored = T.StructType(list(schema.fields) + [T.StructField("_batch", T.LongType())])
-    rows = read_batches(spark, path, stored)
-    values = [c for c in schema.fieldNames() if c not in keys]
-    newest = F.max_by(F.struct(*values), F.col("_batch")).alias("_v")
-    return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def read_counts(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """The counts of all micro-batches, added up by ``keys``."""
+    ensure_folder(spark, path, schema)
+    counts = [name for name in schema.fieldNames() if name not in keys]
+    return read_batches(spark, path, schema).groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts])
 
 
 def change_counts(lake: DataFrame) -> DataFrame:
-    """Changes per (source_table, op, UTC hour of change time), copies once."""
-    parsed = envelope.decode_lake_messages(envelope.dedup_messages(lake)).where("parsed")
+    """Changes per (source_table, op, UTC hour of change time)."""
+    parsed = envelope.decode_lake_messages(lake).where("parsed")
     return (parsed.groupBy("source_table", "op",
                            utc_hour_start(F.timestamp_millis("cdc_ts")).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("changes")))
@@ -61,7 +59,7 @@ CHANGE_COUNTS = T.StructType([
 
 def quarantine_rate(messages: DataFrame) -> DataFrame:
     """Per (topic, UTC day of the broker time): valid, quarantined, tombstones, filtered."""
-    classified = envelope.classify_envelopes(envelope.dedup_messages(messages))
+    classified = envelope.classify_envelopes(messages)
 
     def count(status: str):
         return F.sum(F.when(F.col("status") == F.lit(status), 1).otherwise(0)).cast("long")
@@ -97,8 +95,8 @@ ARRIVALS = T.StructType([
 
 
 def arrivals(lake: DataFrame) -> DataFrame:
-    """Row key, place in the topic and change time of every parsed message, copies once."""
-    return (envelope.decode_lake_messages(envelope.dedup_messages(lake)).where("parsed")
+    """Row key, place in the topic and change time of every parsed message."""
+    return (envelope.decode_lake_messages(lake).where("parsed")
             .select(*ARRIVALS.fieldNames()))
 
 
@@ -128,31 +126,25 @@ def _root(spark: SparkSession, name: str) -> str:
 
 def run_stream_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _root(spark, "stream_change_counts")
-    write_updates(change_counts(message_stream(spark, f"{data_dir}/lake_messages.parquet")),
-                  f"{root}/counts", f"{root}/checkpoint")
-    return read_updates(spark, f"{root}/counts", CHANGE_COUNTS, ["source_table", "op", "hour_start"])
+    write_once(message_stream(spark, f"{data_dir}/lake_messages.parquet"), change_counts, f"{root}/counts", f"{root}/checkpoint")
+    return read_counts(spark, f"{root}/counts", CHANGE_COUNTS, ["source_table", "op", "hour_start"])
 
 
 def run_stream_quarantine_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _root(spark, "stream_quarantine_rate")
-    write_updates(quarantine_rate(message_stream(spark, f"{data_dir}/cdc_messages.parquet")),
-                  f"{root}/rates", f"{root}/checkpoint")
-    return read_updates(spark, f"{root}/rates", QUARANTINE_RATE, ["topic", "day"])
+    write_once(message_stream(spark, f"{data_dir}/cdc_messages.parquet"), quarantine_rate, f"{root}/rates", f"{root}/checkpoint")
+    return read_counts(spark, f"{root}/rates", QUARANTINE_RATE, ["topic", "day"])
 
 
 def run_stream_late_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _root(spark, "stream_late_change_audit")
-    query = (arrivals(message_stream(spark, f"{data_dir}/lake_messages.parquet"))
-             .writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start(f"{root}/arrivals"))
-    query.awaitTermination()
-    return late_changes(spark.read.schema(ARRIVALS).parquet(f"{root}/arrivals"))
+    ensure_folder(spark, f"{root}/arrivals", ARRIVALS)
+    write_once(message_stream(spark, f"{data_dir}/lake_messages.parquet"), arrivals, f"{root}/arrivals", f"{root}/checkpoint")
+    return late_changes(read_batches(spark, f"{root}/arrivals", ARRIVALS))
 
 
 def run_stream_dedup_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _root(spark, "stream_dedup_redelivered")
-    query = (envelope.dedup_messages(message_stream(spark, f"{data_dir}/cdc_messages.parquet"))
-             .writeStream.format("parquet").option("checkpointLocation", f"{root}/checkpoint")
-             .trigger(availableNow=True).start(f"{root}/messages"))
-    query.awaitTermination()
-    return spark.read.schema(schemas.MESSAGE).parquet(f"{root}/messages")
+    ensure_folder(spark, f"{root}/messages", schemas.MESSAGE)
+    write_once(message_stream(spark, f"{data_dir}/cdc_messages.parquet"), lambda messages: messages, f"{root}/messages", f"{root}/checkpoint")
+    return read_batches(spark, f"{root}/messages", schemas.MESSAGE)

@@ -8,6 +8,7 @@ import json
 from rollcall import schemas
 from rollcall.operators import engagement, envelope
 from rollcall.streaming import ingest, monitor
+from rollcall.streaming.sinks import read_batches
 
 D = dt.date
 
@@ -79,8 +80,7 @@ def test_late_changes_do_not_depend_on_batches(spark, tmp_path):
     for row in rows:
         spark.createDataFrame([row], schemas.MESSAGE).write.mode("append").parquet(f"{tmp_path}/topic")
     stream = ingest.message_stream(spark, f"{tmp_path}/topic", max_files_per_trigger=1)
-    (monitor.arrivals(stream).writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/progress")
-     .trigger(availableNow=True).start(f"{tmp_path}/arrivals").awaitTermination())
-    found = monitor.late_changes(spark.read.schema(monitor.ARRIVALS).parquet(f"{tmp_path}/arrivals")).collect()
+    monitor.write_once(stream, monitor.arrivals, f"{tmp_path}/arrivals", f"{tmp_path}/progress")
+    found = monitor.late_changes(read_batches(spark, f"{tmp_path}/arrivals", monitor.ARRIVALS)).collect()
     assert {(r.topic_partition, r.topic_offset, r.max_seen_cdc_ts, r.kind) for r in found} == {
         (0, 5, 30, "late"), (0, 9, 30, "tie"), (1, 0, 30, "late")}
