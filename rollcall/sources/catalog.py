@@ -28,18 +28,34 @@ def layer_tables() -> dict[str, T.StructType]:
     return tables
 
 
+def _create_tables(spark: SparkSession, database: str, root: str, tables: dict[str, T.StructType]) -> dict[str, str]:
+    root = root.rstrip("/")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}'")
+    for name, schema in tables.items():
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) USING parquet LOCATION '{root}/{name}'")
+    return {name: f"{database}.{name}" for name in tables}
+
+
 def create_layer_tables(spark: SparkSession, database: str, root: str) -> list[str]:
     """Create the database and its tables unless they exist; return the table names.
 
     Each table is a Parquet table at ``<root>/<table>``; an existing table
     or folder is left as it is.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root.rstrip('/')}'")
-    names = []
-    for name, schema in layer_tables().items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_ddl(schema)}) "
-                  f"USING parquet LOCATION '{root.rstrip('/')}/{name}'")
-        names.append(f"{database}.{name}")
+    return list(_create_tables(spark, database, root, layer_tables()).values())
+
+
+def create_layers(spark: SparkSession, root: str, prefix: str = "") -> dict[str, str]:
+    """Create the databases ``static``, ``lake`` and ``report`` with their tables unless they exist.
+
+    Returns each table's full name.  ``prefix`` comes before the databases' names.
+    """
+    tables = layer_tables()
+    layers = {"static": list(schemas.STATIC_SCHEMAS), "report": ["weekly_report"]}
+    layers["lake"] = [name for name in tables if not any(name in own for own in layers.values())]
+    names = {}
+    for layer, own in layers.items():
+        names |= _create_tables(spark, f"{prefix}{layer}", f"{root.rstrip('/')}/{layer}", {name: tables[name] for name in own})
     return names
 
 

@@ -1,7 +1,7 @@
-"""Headed CSV: loading schedule exports and publishing the mart.
+"""Headed CSV: loading table exports and publishing the mart.
 
-Schedule exports have an upper-case header, CRLF line ends, ``dd-MMM-yy``
-dates with English month names and quoted weekday lists.  The mart is
+Exports have an upper-case header, CRLF line ends, ``dd-MMM-yy`` dates with
+English month names and quoted text where needed.  The mart is
 published as one headed UTF-8 file in report order.
 """
 
@@ -28,36 +28,48 @@ MART_FILE_SCHEMA = T.StructType([
 ])
 
 
-def read_schedule_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Load headed schedule CSV exports into the declared schedule columns.
-
-    Dates are read as text and parsed with ``dd-MMM-yy`` (two-digit years
-    fall in 2000-2099); header names are matched by position.
-    """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in COURSE_SCHEDULE])
+def _fields(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The fields of headed CSV exports as text, in the order of ``schema``; unquoted empty ones are NULL."""
     raw = (spark.read
            .option("header", True)
            .option("multiLine", True)
+           .option("lineSep", "\r\n")
            .option("quote", '"')
            .option("escape", '"')
            .option("enforceSchema", True)
            .option("emptyValue", _QUOTED_EMPTY)
-           .schema(text_schema)
+           .schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema]))
            .csv(path))
+    return raw.select(*[F.when(F.col(c) != F.lit(_QUOTED_EMPTY), F.col(c)).when(F.col(c).isNotNull(), F.lit("")).alias(c)
+                        for c in schema.fieldNames()])
+
+
+def _typed(field: T.StructField) -> Column:
+    if isinstance(field.dataType, T.DateType):
+        return F.try_to_date(F.col(field.name), SHORT_DATE)
+    return F.col(field.name).try_cast(field.dataType)
+
+
+def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Load headed CSV exports of a table into its declared columns.
 
-    def clean(c: str) -> Column:
-        # CRLF files leave the CR on the last field when read line by line.
-        text = F.regexp_replace(F.col(c), "\r$", "")
-        return F.when(text == F.lit(_QUOTED_EMPTY), F.lit("")).otherwise(text)
-
-    return raw.select(
-        clean("id").try_cast("bigint").alias("id"),
-        clean("course_id").try_cast("bigint").alias("course_id"),
-        clean("lecturer_id").try_cast("bigint").alias("lecturer_id"),
-        F.try_to_date(clean("start_dt"), SHORT_DATE).alias("start_dt"),
-        F.try_to_date(clean("end_dt"), SHORT_DATE).alias("end_dt"),
-        clean("course_days").alias("course_days"),
-    )
+    Dates are ``dd-MMM-yy`` (two-digit years fall in 2000-2099); header names
+    are matched by position.  A field that cannot be read is NULL.
+    """
+    return _fields(spark, path, schema).select(*[_typed(f).alias(f.name) for f in schema])
+
+
+def unreadable_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows, as text, in which some field does not fit its declared type."""
+    bad = F.lit(False)
+    for field in schema:
+        bad = bad | (F.col(field.name).isNotNull() & _typed(field).isNull())
+    return _fields(spark, path, schema).where(bad)
+
+
+def read_schedule_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load headed schedule CSV exports into the declared schedule columns."""
+    return read_export(spark, path, COURSE_SCHEDULE)
 
 
 def _csv_text(c: Column) -> Column:
