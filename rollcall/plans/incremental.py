@@ -2,24 +2,29 @@
 
 The report is a sum over (schedule, label, week) *pairs* -- weekly
 attendees and roster sizes per schedule -- grouped by (label, week, course
-name).  The job keeps those pairs as state, with a fingerprint of the versions
-of each id already folded in, and each run:
+name).  The job keeps the pairs in parts by schedule and the sums in parts by
+report key, and each run:
 
 1. takes the ids whose versions are not those folded in, so a version counts
-   as new when it arrives, whatever its change time or arrival number says;
+   as new when it arrives, whatever its change time or arrival number says
+   (a stream's micro-batch is new as it is);
 2. finds the schedules they touch: schedules any version of a changed
    attendance or enrollment id points at, changed schedules, and schedules
    of changed courses;
 3. rebuilds the pairs of those schedules only, from the current state of the
    versions that concern them (semi-joins on the touched schedule ids keep
-   the version resolution to that subset);
-4. recomputes the report keys those schedules fed before or feed now, from
-   all pairs, and appends them to the report table stamped with the run time.
-
-Keys nobody touched keep their earlier rows; a key whose last pair vanished
-keeps its last row, exactly as a full refresh would leave it.  A run with no
-new versions writes nothing.  The first run builds the state as of ``since``
-and also refreshes keys where the table disagrees with that state.
+   the version resolution to that subset), and replaces the parts that hold
+   them;
+4. adds the difference between the new and the old pairs to the sums of the
+   report keys that they feed, again reading and replacing only the parts of
+   those keys, and appends these keys to the report table stamped with the
+   run time.
+
+All counts are whole numbers, so adding differences gives exactly what a
+recount gives.  Keys nobody touched keep their earlier rows; a key whose last
+pair vanished keeps its last row, exactly as a full refresh would leave it.  A
+run with no new versions writes nothing.  The first run builds the state as of
+``since`` and also refreshes keys where the table disagrees with that state.
 """
 
 from __future__ import annotations
@@ -36,7 +41,7 @@ from rollcall.operators.report_table import ReportTable, latest_rows
 from rollcall.plans.refresh import DEFAULT_RUN_TS, seeded_table
 from rollcall.plans.report import (live_entities, roster_week_pairs, touched_schedules,
                                    versions_concerning)
-from rollcall.sources.store import list_folders
+from rollcall.sources.parts import PARTS, PartedTable, numbered_folders
 from rollcall.sources.tables import changelogs
 
 PAIRS = T.StructType([
@@ -47,6 +52,11 @@ PAIRS = T.StructType([
     T.StructField("attended_count", T.LongType()),
     T.StructField("enrolled_count", T.LongType()),
 ])
+SUMS = T.StructType([f for f in PAIRS.fields if f.name in schemas.REPORT_KEY] + [
+    T.StructField("attended", T.LongType()),
+    T.StructField("enrolled", T.LongType()),
+    T.StructField("pairs", T.LongType()),
+])
 PROGRESS = T.StructType([
     T.StructField("source_table", T.StringType()),
     T.StructField("id", T.StringType()),
@@ -70,15 +80,21 @@ def _renamed_keys(keys: DataFrame) -> DataFrame:
     return keys.select(*[F.col(k).alias(f"_k_{k}") for k in schemas.REPORT_KEY])
 
 
-def key_values(pairs: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-    """Report rows of ``keys`` (all keys when None) from the pairs."""
-    if keys is not None:
-        k = _renamed_keys(keys.distinct())
-        pairs = pairs.join(k, _key_match(pairs, k), "left_semi")
-    attended = F.coalesce(F.sum("attended_count"), F.lit(0)).cast("double")
-    enrolled = F.coalesce(F.sum("enrolled_count"), F.lit(0)).cast("double")
+def pair_sums(pairs: DataFrame, sign: int = 1) -> DataFrame:
+    """What ``pairs`` add to the sums of their report keys, or take away with a ``sign`` of -1."""
+    return pairs.select(*schemas.REPORT_KEY, *[(F.coalesce(count, F.lit(0)) * F.lit(sign)).cast("long").alias(name) for name, count in
+                                               (("attended", "attended_count"), ("enrolled", "enrolled_count"), ("pairs", F.lit(1)))])
+
+
+def added(sums: DataFrame) -> DataFrame:
+    return sums.groupBy(*schemas.REPORT_KEY).agg(*[F.sum(name).alias(name) for name in ("attended", "enrolled", "pairs")])
+
+
+def key_values(sums: DataFrame) -> DataFrame:
+    """Report rows of the summed keys."""
+    attended, enrolled = (F.col(name).cast("double") for name in ("attended", "enrolled"))
     pct = F.when(enrolled == 0, F.lit(0.0)).otherwise(attended / enrolled * F.lit(100.0))
-    return pairs.groupBy(*schemas.REPORT_KEY).agg(pct.alias("attendance_pct"))
+    return sums.select(*schemas.REPORT_KEY, pct.alias("attendance_pct"))
 
 
 def fingerprints(logs: dict[str, DataFrame]) -> DataFrame:
@@ -94,14 +110,15 @@ def fingerprints(logs: dict[str, DataFrame]) -> DataFrame:
 class IncrementalReport:
     """State of an incrementally refreshed report, kept under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parts: int = PARTS):
         self.spark = spark
         self.path = path
+        self.pairs = PartedTable(spark, f"{path}/pairs", PAIRS, ["schedule_id"], parts)
+        self.sums = PartedTable(spark, f"{path}/sums", SUMS, schemas.REPORT_KEY, parts)
 
     # -- versioned state folders ------------------------------------------
     def _versions(self, name: str) -> list[int]:
-        return sorted(int(f[2:]) for f in list_folders(self.spark, f"{self.path}/{name}")
-                      if f.startswith("v="))
+        return numbered_folders(self.spark, f"{self.path}/{name}", "v")
 
     def _read(self, name: str, schema: T.StructType, version: int) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}/v={version}")
@@ -109,9 +126,12 @@ class IncrementalReport:
     def _write(self, df: DataFrame, name: str, version: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/{name}/v={version}")
 
+    def _finish(self, version: int) -> None:
+        self._write(self.spark.range(0), "finished", version)
+
     @property
     def version(self) -> int | None:
-        done = self._versions("progress")
+        done = self._versions("finished")
         return done[-1] if done else None
 
     # -- runs ---------------------------------------------------------------
@@ -120,12 +140,10 @@ class IncrementalReport:
         """Build the pairs as of ``since`` and note keys the table disagrees on."""
         as_of = {t: log.where(F.col("cdc_ts") <= utc_timestamp(since)) for t, log in logs.items()}
         live = live_entities(as_of)
-        pairs = roster_week_pairs(live["course"], live["schedule"], live["enrollment"],
-                                  live["course_attendance"]).select(*PAIRS.fieldNames())
-        self._write(pairs, "pairs", 0)
-        pairs = self._read("pairs", PAIRS, 0)
+        self.pairs.replace(0, [], roster_week_pairs(live["course"], live["schedule"], live["enrollment"], live["course_attendance"]))
+        self.sums.replace(0, [], added(pair_sums(self.pairs.read(0))))
+        values = key_values(self.sums.read(0))
         stored = table.read_latest()
-        values = key_values(pairs)
         stored_k = stored.select(*[F.col(c).alias(f"_k_{c}") for c in schemas.REPORT_KEY],
                                  F.col("attendance_pct").alias("_stored"))
         joined = values.join(stored_k, _key_match(values, stored_k), "left")
@@ -133,6 +151,7 @@ class IncrementalReport:
             *schemas.REPORT_KEY)
         self._write(pending, "pending", 0)
         self._write(fingerprints(as_of), "progress", 0)
+        self._finish(0)
 
     def _new_versions(self, logs: dict[str, DataFrame], progress: DataFrame) -> dict[str, DataFrame]:
         """All versions of the ids whose versions differ from those folded in."""
@@ -151,10 +170,10 @@ class IncrementalReport:
         recorded progress, unless a caller that knows them (a stream's
         micro-batch) passes them as ``new``.
         """
-        version = self.version
-        progress = self._read("progress", PROGRESS, version)
-        if new is None:
-            new = self._new_versions(logs, progress)
+        version, streamed = self.version, new is not None
+        if not streamed:
+            last = max(number for number in self._versions("progress") if number <= version)
+            new = self._new_versions(logs, self._read("progress", PROGRESS, last))
         pending = (self._read("pending", KEYS, version) if version in self._versions("pending")
                    else self.spark.createDataFrame([], KEYS))
         if all(df.isEmpty() for df in new.values()) and pending.isEmpty():
@@ -165,20 +184,27 @@ class IncrementalReport:
         self._write(touched_schedules(logs, new), "touched", version + 1)
         touched = self._read("touched", TOUCHED, version + 1)
         subset = self._live_subset(logs, touched)
-        fresh = roster_week_pairs(subset["course"], subset["schedule"], subset["enrollment"],
-                                  subset["course_attendance"]).select(*PAIRS.fieldNames())
-        old = self._read("pairs", PAIRS, version)
-        self._write(old.join(touched, "schedule_id", "left_anti").unionByName(fresh),
-                    "pairs", version + 1)
-        pairs = self._read("pairs", PAIRS, version + 1)
-
-        keys = (old.join(touched, "schedule_id", "left_semi").select(*schemas.REPORT_KEY)
-                .unionByName(pairs.join(touched, "schedule_id", "left_semi")
-                             .select(*schemas.REPORT_KEY))
-                .unionByName(pending))
-        table.append(key_values(pairs, keys), run_ts, run_id=f"incremental-{version + 1}")
-
-        self._write(fingerprints(logs), "progress", version + 1)
+        self._write(roster_week_pairs(subset["course"], subset["schedule"], subset["enrollment"],
+                                      subset["course_attendance"]).select(*PAIRS.fieldNames()), "fresh", version + 1)
+        fresh = self._read("fresh", PAIRS, version + 1)
+        parts = self.pairs.parts_of(touched)
+        old = self.pairs.read(version, parts)
+        self.pairs.replace(version + 1, parts, old.join(touched, "schedule_id", "left_anti").unionByName(fresh))
+
+        before = old.join(touched, "schedule_id", "left_semi")
+        self._write(added(pair_sums(fresh).unionByName(pair_sums(before, -1))), "moved", version + 1)
+        moved = self._read("moved", SUMS, version + 1)
+        parts = self.sums.parts_of(moved)
+        self.sums.replace(version + 1, parts, added(self.sums.read(version, parts).unionByName(moved)).where(F.col("pairs") > 0))
+
+        keys = moved.select(*schemas.REPORT_KEY).unionByName(pending)
+        known = _renamed_keys(keys.distinct())
+        sums = self.sums.read(version + 1, self.sums.parts_of(keys))
+        table.append(key_values(sums.join(known, _key_match(sums, known), "left_semi")), run_ts, run_id=f"incremental-{version + 1}")
+
+        if not streamed:  # a stream's own checkpoint says what it has read
+            self._write(fingerprints(logs), "progress", version + 1)
+        self._finish(version + 1)
         return True
 
     def _live_subset(self, logs: dict[str, DataFrame], touched: DataFrame) -> dict[str, DataFrame]:

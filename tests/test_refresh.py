@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rollcall import schemas
 from rollcall.operators.report_table import ReportTable, latest_rows
+from rollcall.operators.versions import current_state
 from rollcall.plans import cdc, incremental, refresh, report
 from rollcall.session import work_path
 from rollcall.sources.tables import changelogs, read_table
@@ -161,3 +162,32 @@ def test_late_versions_reach_a_later_incremental_run(spark, sf001):
     got = {tuple(r[:3]): r[3] for r in latest_rows(table.read_all()).select(*schemas.REPORT_KEY, "attendance_pct").collect()}
     for row in report.run_attendance_report(spark, sf001).select(*schemas.REPORT_KEY, "attendance_pct").collect():
         assert got[tuple(row[:3])] == pytest.approx(row[3])
+
+
+def test_a_refresh_reads_and_replaces_only_touched_parts(spark, sf001, monkeypatch):
+    """One new attendance record costs the parts of its schedule and report keys."""
+    from rollcall.sources.parts import PartedTable, numbered_folders
+
+    logs = changelogs(spark, sf001)
+    table = refresh.seeded_table(spark, sf001, "touched_parts")
+    state = incremental.IncrementalReport(spark, work_path(spark, "touched_parts_state"))
+    state.bootstrap(logs, "2025-07-01 00:00:00", table)
+    state.refresh(logs, "2025-07-01 00:00:00", table)
+    read, plain = [], PartedTable.read
+    monkeypatch.setattr(PartedTable, "read", lambda self, version, parts=None: read.append(plain(self, version, parts)) or read[-1])
+    enrolled = current_state(logs["enrollment"]).where("student_id is not null and schedule_id is not null")
+    new = {name: log.limit(0) for name, log in logs.items()}
+    new["course_attendance"] = (enrolled.orderBy("id").limit(1)
+                                .selectExpr("'new' as id", "student_id", "schedule_id", "date'2024-03-04' as attend_dt", "'c' as op",
+                                            "timestamp'2025-06-30 12:00:00' as cdc_ts", "'course_attendance' as source_table", "999999999L as seq"))
+    logs["course_attendance"] = logs["course_attendance"].unionByName(new["course_attendance"])
+    version = state.version
+    assert state.refresh(logs, "2025-07-02 00:00:00", table, new=new)
+    assert len(numbered_folders(spark, f"{state.path}/pairs/data/v={version + 1}", "part")) == 1
+    pairs = [df for df in read if "schedule_id" in df.columns]
+    assert pairs and all(len({file.rsplit("/", 2)[1] for file in df.inputFiles()}) == 1 for df in pairs)
+    moved = spark.read.parquet(f"{state.path}/moved/v={version + 1}")
+    assert set(numbered_folders(spark, f"{state.path}/sums/data/v={version + 1}", "part")) <= state.sums.parts_of(moved)
+    got = {tuple(r[:3]): r[3] for r in latest_rows(table.read_all()).select(*schemas.REPORT_KEY, "attendance_pct").collect()}
+    for row in report.report_from_changelogs(logs).select(*schemas.REPORT_KEY, "attendance_pct").collect():
+        assert got[tuple(row[:3])] == row[3]
