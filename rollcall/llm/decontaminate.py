@@ -21,9 +21,13 @@ and get no fingerprint.
 The benchmark is a stated query set.  It is sent to the tasks in passes of
 ``ITEMS`` items, so its size is bounded whatever its table holds.
 
-Defined results: null or empty texts hold nothing.  Items with under
-``SHINGLE`` words, or without text, are too short to tell from common phrases
-and are not searched for.  Repeated documents and items are reported each.
+Items with under ``SHINGLE`` words have no shingle to compare.  They are found
+where a document has just these words in a row, and reported once for each
+document, at the first place; callers can tell them by ``n_words``, as a short
+answer alone rarely shows a leak.
+
+Defined results: null or empty texts hold nothing, and items without a word are
+not searched for.  Repeated documents and items are reported each.
 Empty tables give an empty result.  Other columns of the inputs are ignored.
 """
 
@@ -118,26 +122,47 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 @lru_cache(maxsize=2)
-def _indexes(items: tuple[tuple[int, str], ...]) -> tuple[list[Index], np.ndarray]:
+def _indexes(items: tuple[tuple[int, str], ...]) -> tuple[list[Index], np.ndarray, dict[int, dict[int, list[int]]]]:
+    """Indexes of the items by length, all their shingles in order, and short items by number and hash of their words."""
     by_size: dict[int, list[tuple[int, np.ndarray]]] = {}
+    short: dict[int, dict[int, list[int]]] = {}
     for item, text in items:
         data = np.frombuffer(text.encode(), np.uint8)
         hashes, rows = word_hashes(data, np.array([0, len(data)]), punctuation=False)
         if len(hashes) >= SHINGLE:
             shingles, _ = shingle_hashes(hashes, rows, SHINGLE)
             by_size.setdefault(len(shingles), []).append((item, shingles))
+        elif len(hashes):
+            phrase = int(shingle_hashes(hashes, rows, len(hashes))[0][0])
+            short.setdefault(len(hashes), {}).setdefault(phrase, []).append(item)
     every = [shingles for own in by_size.values() for _, shingles in own]
-    return [Index(own) for own in by_size.values()], np.unique(np.concatenate(every)) if every else np.zeros(0, np.uint64)
+    return [Index(own) for own in by_size.values()], np.unique(np.concatenate(every)) if every else np.zeros(0, np.uint64), short
+
+
+def _phrases(hashes: np.ndarray, rows: np.ndarray, short: dict[int, dict[int, list[int]]]) -> Iterator[tuple[int, int, int, int]]:
+    """Row, item, first word and number of words where a row first holds a short item."""
+    for size, items in short.items():
+        phrases, begins = shingle_hashes(hashes, rows, size)
+        at = np.flatnonzero(np.isin(phrases, np.fromiter(items, np.uint64)))
+        row = np.searchsorted(begins, at, "right") - 1
+        _, first = np.unique(np.stack([row.astype(np.uint64), phrases[at]]), axis=1, return_index=True)
+        for place in first.tolist():
+            for item in items[int(phrases[at[place]])]:
+                yield int(row[place]), item, int(at[place] - begins[row[place]]), size
 
 
 def _search(batches: Iterator[pa.RecordBatch], items: tuple[tuple[int, str], ...], similarity: float) -> Iterator[pa.RecordBatch]:
-    indexes, benchmark = _indexes(items)
+    indexes, benchmark, short = _indexes(items)
     names = [field.split()[0] for field in FOUND.split(", ")]
     for batch in batches:
         out: list[tuple] = []
         ids = batch["doc_id"].cast(pa.int64()).to_pylist()
-        for first, end, data, offsets in slices(batch["text"]) if indexes else ():
-            shingles, rows = shingle_hashes(*word_hashes(data, offsets, punctuation=False), SHINGLE)
+        for first, end, data, offsets in slices(batch["text"]) if indexes or short else ():
+            hashes, rows = word_hashes(data, offsets, punctuation=False)
+            out += [(ids[first + row], item, word, size, 1.0) for row, item, word, size in _phrases(hashes, rows, short)]
+            if not indexes:
+                continue
+            shingles, rows = shingle_hashes(hashes, rows, SHINGLE)
             known = benchmark[np.minimum(np.searchsorted(benchmark, shingles), len(benchmark) - 1)] == shingles
             before = np.concatenate([[0], np.cumsum(known)])
             held: list[int] = []

@@ -30,6 +30,8 @@ BUDGET_SHARE = 1.5
 LARGEST_REPEAT = 2
 SEED = 17
 SLOTS = 1024
+# Steps of the exact fit between two saved ones; memory grows with the root of their number.
+STRIDE = 64
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -71,20 +73,27 @@ def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarr
         taken[i] += more
         gap -= more * int(lengths[i])
     # Bounded knapsack over what is left: bit s of ``sums`` says that the sum s can be reached.
-    mask, sums, steps = (1 << (gap + 1)) - 1, 1, []
+    mask, sums, steps, saved = (1 << (gap + 1)) - 1, 1, [], []
     for i in np.argsort(lengths):
         spare, batch = int(counts[i] - taken[i]), 1
         spare = min(spare, gap // int(lengths[i]))
         while spare > 0 and not sums >> gap & 1:
             size = min(batch, spare)
-            steps.append((i, size, sums))
+            if len(steps) % STRIDE == 0:
+                saved.append(sums)
+            steps.append((i, size))
             sums |= (sums << (size * int(lengths[i]))) & mask
             spare, batch = spare - size, batch * 2
     at = sums.bit_length() - 1
-    for i, size, before in reversed(steps):
-        if not before >> at & 1:
-            at -= size * int(lengths[i])
-            taken[i] += size
+    # The way back needs the sums before every step.  They are made again from the saved ones, a stretch at a time.
+    while saved:
+        stretch, before = steps[(len(saved) - 1) * STRIDE:len(saved) * STRIDE], [saved.pop()]
+        for i, size in stretch[:-1]:
+            before.append(before[-1] | (before[-1] << (size * int(lengths[i]))) & mask)
+        for i, size in reversed(stretch):
+            if not before.pop() >> at & 1:
+                at -= size * int(lengths[i])
+                taken[i] += size
     return taken
 
 

@@ -40,7 +40,8 @@ from rollcall.session import work_path
 LEAST_SHARED = 100
 SHARD_BYTES = 32 << 20
 FILE_BYTES = 8 << 20
-RANGES = 10_000
+# Page ids from which the borders of shards are taken, about.
+SAMPLE = 10_000
 DATE = "2024-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _FILES = "temporary string, name string, records long, bytes long"
@@ -157,19 +158,19 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     spark = pages.sparkSession
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumn("digest", F.unhex(F.sha2("html", 256)))
-    ends = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    low, width = (ends[0], (ends[1] - ends[0]) // RANGES + 1) if ends[0] is not None else (0, 1)
-    at = F.floor((F.col("page_id") - low) / width)
-    filled = pages.groupBy(at.alias("at")).agg(F.sum(F.octet_length("html") + 500).alias("bytes")).orderBy("at").collect()
-    borders, held = [], 0
-    without_id = sum(row["bytes"] for row in filled if row["at"] is None)
-    for row in filled:  # RANGES rows at most, and one of pages without page_id
-        if row["at"] is None:
+    # Borders come from every ``step``-th page_id by hash, so they follow the pages however unevenly ids are spread.
+    step = max(1, pages.count() // SAMPLE)
+    known = F.col("page_id").isNotNull()
+    held, borders, without_id = 0, [], 0
+    for row in (pages.filter(~known | (F.pmod(F.xxhash64("page_id"), F.lit(step)) == 0)).groupBy("page_id")
+                .agg(F.sum(F.octet_length("html") + 500).alias("bytes")).orderBy("page_id").toLocalIterator()):
+        if row.page_id is None:
+            without_id = row.bytes
             continue
         if held >= shard_bytes:
-            borders.append(low + row["at"] * width)
+            borders.append(row.page_id)
             held = 0
-        held += row["bytes"]
+        held += row.bytes * step
     number = F.size(F.filter(F.array(*map(F.lit, borders)), lambda border: border <= F.col("page_id"))) if borders else F.lit(0)
     of_payload = len(borders) + 1 + F.pmod(F.xxhash64("digest"), F.lit(without_id // shard_bytes + 1)).cast("int")
     number = F.when(F.col("page_id").isNull(), of_payload).otherwise(number)
@@ -234,7 +235,9 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
 
     ``payload`` is null for revisits, and for all records without ``payloads``.
     """
-    files = spark.read.parquet(f"{folder}/manifest").select("name").repartition("name")
+    files = spark.read.parquet(f"{folder}/manifest").select("name")
+    # A task for each file: the list is so short that Spark would otherwise read all files in one.
+    files = files.coalesce(1).repartition(max(1, files.count()))
     return files.mapInArrow(partial(_read, folder=folder, payloads=payloads), _RECORDS)
 
 

@@ -148,6 +148,25 @@ def test_pipeline_keeps_one_of_documents_that_share_four_fifths(spark):
     assert {row.doc_id for row in kept.collect()} == {i for i, _ in rows if i % 3 != 1}
 
 
+def test_pipeline_judges_rows_without_an_own_id_each_for_itself(spark, tmp_path):
+    item, text = numbered(30, 3), numbered(60, 1)
+    rows = [(1, text, "x"), (1, "123 456", "x"), (1, item, "x"), (2, text + " more", "y"), (None, numbered(60, 2), "n"), (None, item, None),
+            (None, None, "n"), (3, "", "e"), (4, numbered(50, 4), "t"), (4, numbered(50, 4), "t"), (None, numbered(60, 2) + " more", "n"),
+            (5, "Yes, " + numbered(40, 5), "s")]
+    docs = spark.createDataFrame([(i, text, "en", source, 7, 1.5, text) for i, text, source in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long, found double, row string")
+    spark.createDataFrame([(1, item), (2, "yes")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for some, want in ((docs, {2: 1, None: 1, 4: 1, 5: 1}), (docs.limit(0), {})):
+        kept = some
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            path = work_path(spark, "pipeline-test")
+            stage(spark, kept, str(tmp_path)).write.parquet(path)
+            kept = spark.read.parquet(path)
+            assert kept.columns == docs.columns
+        assert Counter(row.doc_id for row in kept.collect()) == Counter(want)
+        assert corpus_pipeline.mixed(spark, kept, str(tmp_path)).count() == sum(want.values())
+
+
 def test_index_finds_every_pair_within_the_distance():
     random = np.random.default_rng(1)
     for similarity in (90, 85, 80, 75):
@@ -252,6 +271,17 @@ def test_budget_is_met_exactly_where_counts_allow():
         assert (taken <= counts).all() and lengths @ taken == max(x for x in reachable if x <= budget)
 
 
+def test_fit_from_saved_steps_equals_the_best_sum(monkeypatch):
+    monkeypatch.setattr(mixing, "STRIDE", 2)
+    lengths, counts = np.array([4, 6, 9, 14, 21, 400]), np.array([5, 3, 7, 2, 4, 1])
+    reachable = {0}
+    for length, count in zip(lengths.tolist(), counts.tolist()):
+        reachable = {total + length * times for total in reachable for times in range(count + 1)}
+    for budget in range(0, 650, 7):
+        taken = mixing.fit_counts(lengths, counts, budget)
+        assert (0 <= taken).all() and (taken <= counts).all() and lengths @ taken == max(x for x in reachable if x <= budget)
+
+
 def test_benchmark_items_are_found_when_slightly_changed(spark):
     item = numbered(40, 5)
     rows = [(1, "before " + item + " after"), (2, numbered(30, 6) + " " + item.upper() + "!"), (3, item.replace("w5x39", "other")),
@@ -273,6 +303,26 @@ def test_benchmark_items_are_found_in_shorter_documents(spark):
     assert len(found) == 2 + 5 + 8
 
 
+def test_short_benchmark_items_are_found_exactly(spark):
+    items = {1: "Paris", 2: "in the end", 3: "the end, of it", 4: "PARIS!", 5: "...", 6: numbered(20, 1)}
+    rows = [(1, "We met in Paris, in the end. Paris it was, in the end of it"), (2, "in the"), (3, "Parish"), (4, None), (5, "end in the"),
+            (6, "the end of it")]
+    every, short = ({(row.doc_id, row.item_id, row.first_word, row.n_words, row.similarity) for row in decontaminate.find_benchmark_items(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(some, "item_id long, text string")).collect()}
+        for some in ([*items.items()], [*items.items()][:5]))
+    assert every == short == {(1, 1, 3, 1, 1.0), (1, 4, 3, 1, 1.0), (1, 2, 4, 3, 1.0), (1, 3, 11, 4, 1.0), (6, 3, 0, 4, 1.0)}
+
+
+def test_one_page_id_far_away_leaves_the_shards_even(spark):
+    rows = [(i, "u", f"<p>page {i}" + "x" * 500) for i in (*range(400), 1 << 60)]
+    folder = work_path(spark, "archive-test")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder, shard_bytes=20_000)
+    records = [row.records for row in spark.read.parquet(f"{folder}/manifest").collect()]
+    assert sum(records) == 401 and max(records) <= 25
+    back = warc.read_archives(spark, folder)
+    assert back.rdd.getNumPartitions() == len(records) and back.count() == 401
+
+
 def test_archives_round_trip_and_repeat_exactly(spark):
     page = "<p>" + "déjà vu " * 40
     rows = [(5, "http://a.example/ x", page), (2, None, page), (9, "u", None), (7, "u", "short"), (8, "u", "short"), (3, "u", "y" * 200_000)]
