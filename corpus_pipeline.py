@@ -4,11 +4,19 @@ Each stage takes the documents that the one before kept and returns documents
 with the same columns; the last returns how much of each the mix takes.
 ``run`` writes every stage's result under the shared work folder and reads it
 again, so a lost executor costs no more than a part of one stage.
+
+Defined results: a null or empty text has no letter, so its document goes in the
+first stage.  Decisions follow doc_id and text together, so documents that share
+a doc_id, or have none, are judged each for itself; of rows equal in both, one
+stays.  An empty table gives an empty result.  Other columns are carried along
+up to the mix.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm import decontaminate, language_id, mixing, near_duplicates, sanitize
@@ -18,25 +26,47 @@ from rollcall.session import work_path
 NEAR = 80
 
 
-def _without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
-    """``docs`` whose doc_id is not listed; all other rows stay, also those with a null doc_id."""
-    return docs.join(doc_ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _row_id(docs: DataFrame) -> Column:
+    """The same for rows with equal doc_id and text, and for no others."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
+def _without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` but for those that ``find`` returns by doc_id; it is given ids that tell all texts apart."""
+    found = find(docs.withColumn("doc_id", _row_id(docs))).select("doc_id").distinct()
+    return docs.join(found, _row_id(docs) == found["doc_id"], "left_anti")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter of any language."""
-    found = language_id.identify_languages(docs)
-    return _without(docs, found.filter(F.col("lang_pred") == language_id.UNKNOWN))
+    return _without(docs, lambda rows: language_id.identify_languages(rows).filter(F.col("lang_pred") == language_id.UNKNOWN))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    return _without(docs, near_duplicates.near_duplicates(docs, NEAR).filter(~F.col("kept")))
+    """Keep the first document of each group of near duplicates.
+
+    Rows whose doc_id is null or repeated are told apart by their text, one of
+    those with equal text stays, and rows with a doc_id of their own go before them.
+    """
+    again = docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").select(F.col("doc_id").alias("again"))
+    repeated = docs["doc_id"].eqNullSafe(again["again"])
+    row = "_".join(["row", *docs.columns])  # longer than any column's name, so it clashes with none
+    once = docs.join(again, repeated, "left_anti")
+    more = docs.join(again, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    rows = (once.withColumn(row, F.col("doc_id").cast("long"))
+            .unionByName(more.withColumn(row, F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2))))
+    found = near_duplicates.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), NEAR)
+    return rows.join(found.filter(~F.col("kept")).select(F.col("doc_id").alias(row)), row, "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
-    return _without(docs, decontaminate.find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    """Drop documents that hold an item of the benchmark.
+
+    Items under five words, such as a one-word answer, also stand in clean
+    documents and drop none.
+    """
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _without(docs, lambda rows: decontaminate.find_benchmark_items(rows, benchmark).filter(F.col("n_words") >= decontaminate.SHINGLE))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
