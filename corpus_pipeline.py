@@ -51,10 +51,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     again = docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").select(F.col("doc_id").alias("again"))
     repeated = docs["doc_id"].eqNullSafe(again["again"])
     row = "_".join(["row", *docs.columns])  # longer than any column's name, so it clashes with none
-    once = docs.join(again, repeated, "left_anti")
-    more = docs.join(again, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
-    rows = (once.withColumn(row, F.col("doc_id").cast("long"))
-            .unionByName(more.withColumn(row, F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2))))
+    rows = docs.withColumn(row, F.col("doc_id").cast("long"))
+    if not again.isEmpty():  # the joins send all texts over the network, so they are made only where needed
+        more = docs.join(again, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+        rows = (rows.join(again, repeated, "left_anti")
+                .unionByName(more.withColumn(row, F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2))))
     found = near_duplicates.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), NEAR)
     return rows.join(found.filter(~F.col("kept")).select(F.col("doc_id").alias(row)), row, "left_anti").select(*docs.columns)
 
