@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.operators import envelope, snapshot
+from rollcall.operators import digests, envelope, snapshot
 from rollcall.operators.lost_changes import lost_changes
 from rollcall.operators.versions import current_state
+from rollcall.session import work_path
 from rollcall.sources.tables import read_table
 
 
@@ -123,6 +124,22 @@ def run_cdc_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.snapshot_diff(old, new, "id")
 
 
+def run_attendance_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes from the static attendance copy to the changelog's current attendance.
+
+    Both are stored as snapshots with digests, so only rows near a change are
+    compared.  A snapshot stored once serves every later comparison.
+    """
+    entity = schemas.ATTENDANCE_ENTITY
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in entity.changelog_schema if f.name in entity.columns]
+    static = read_table(spark, data_dir, entity.static_name).select(*typed).distinct()
+    live = current_state(read_table(spark, data_dir, entity.changelog_name), columns=entity.columns).select(*entity.columns)
+    old, new = work_path(spark, "attendance-static"), work_path(spark, "attendance-live")
+    digests.store_snapshot(static, old)
+    digests.store_snapshot(live, new)
+    return digests.stored_snapshot_diff(spark, old, new, static.schema)
+
+
 def run_cdc_snapshot_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     entity = schemas.SCHEDULE_ENTITY
     state = snapshot.snapshot_then_changes(read_table(spark, data_dir, "course_schedule"),
