@@ -74,9 +74,9 @@ def read_slices(spark: SparkSession, path: str, schema: T.StructType, slices: li
     parts = sorted({part for part, _ in slices} & set(numbered_folders(spark, f"{path}/rows", "part")))
     if not parts:
         return spark.createDataFrame([], schema)
-    wanted = F.lit(False)
-    for part in parts:
-        wanted |= (F.col("part") == part) & F.col("slice").isin([number for at, number in slices if at == part])
+    # The first condition lets Parquet's statistics skip slices, the second is exact.
+    wanted = (F.col("slice").isin(sorted({number for _, number in slices}))
+              & (F.col("part") * SLICES + F.col("slice")).isin([part * SLICES + number for part, number in slices]))
     return (spark.read.schema(_stored(schema)).option("basePath", f"{path}/rows").parquet(*[f"{path}/rows/part={part}" for part in parts])
             .where(wanted).select("row.*"))
 
