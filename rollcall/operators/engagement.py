@@ -52,7 +52,7 @@ def _gaps(sessions: DataFrame, enrollment: DataFrame, attendance: DataFrame) ->
             .join(numbered, ["schedule_id", "session_dt"])
             .groupBy("student_id", "schedule_id").agg(F.array_sort(F.collect_list("_number")).alias("_came")))
     pairs = enrollment.select("student_id", "schedule_id").dropna().distinct()
-    rows = (pairs.join(calendar, "schedule_id").join(came, ["student_id", "schedule_id"], "left")
+    rows = (pairs.join(came, ["student_id", "schedule_id"], "left").join(calendar, "schedule_id")
             .withColumn("_came", F.coalesce("_came", F.array().cast("array<int>")))
             .withColumn("_ends", F.concat(F.array(F.lit(0)), "_came", F.array(F.size("_dates") + 1))))
     runs = F.zip_with(F.slice("_ends", 1, F.size("_ends") - 1), F.slice("_ends", 2, F.size("_ends") - 1),

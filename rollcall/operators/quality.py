@@ -162,6 +162,10 @@ def planned_sessions(schedule: DataFrame) -> DataFrame:
 
     A schedule's calendar is bounded by its term, so this expansion does not
     grow with attendance.  Schedules with a NULL or reversed range plan nothing.
+
+    The dates are many times as many as the schedules, but Spark plans with
+    the size of the schedules.  Joins therefore merge the calendar; a
+    broadcast would gather all of its dates on the driver.
     """
     codes = day_codes("course_days")
     plannable = (schedule.where(F.col("start_dt").isNotNull() & F.col("end_dt").isNotNull()
@@ -169,7 +173,7 @@ def planned_sessions(schedule: DataFrame) -> DataFrame:
                  .select(F.col("id").alias("schedule_id"), codes.alias("_codes"),
                          F.explode(F.sequence("start_dt", "end_dt")).alias("session_dt")))
     return (plannable.where(F.array_contains("_codes", weekday_code("session_dt")))
-            .select("schedule_id", "session_dt"))
+            .select("schedule_id", "session_dt").hint("merge"))
 
 
 def session_coverage(schedule: DataFrame, attendance: DataFrame) -> DataFrame:

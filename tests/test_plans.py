@@ -8,7 +8,7 @@ import pytest
 
 from rollcall import schemas
 from rollcall.operators import envelope
-from rollcall.plans import mart, monitoring, report
+from rollcall.plans import audits, mart, monitoring, report
 from rollcall.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -39,6 +39,12 @@ def test_plan_stays_in_the_jvm_without_pair_joins(spark, sf001, name):
     assert not [n for n in PAIR_NODES if n in plan]
 
 
+@pytest.mark.parametrize("job", ["run_missed_session_streaks"])
+def test_calendars_are_not_gathered_on_the_driver(spark, sf001, job):
+    plan = executed_plan(getattr(audits, job)(spark, sf001))
+    assert "Generate explode(sequence(" in plan and "BroadcastHashJoin [schedule_id" not in plan
+
+
 def test_mart_reads_only_the_columns_it_needs(spark, sf001):
     plan = executed_plan(mart.attendance_mart(*mart._tables(spark, sf001)))
     scans = [line for line in plan.splitlines() if "course_attendance.parquet" in line]
