@@ -39,7 +39,7 @@ def test_plan_stays_in_the_jvm_without_pair_joins(spark, sf001, name):
     assert not [n for n in PAIR_NODES if n in plan]
 
 
-@pytest.mark.parametrize("job", ["run_missed_session_streaks"])
+@pytest.mark.parametrize("job", ["run_missed_session_streaks", "run_student_term_attendance"])
 def test_calendars_are_not_gathered_on_the_driver(spark, sf001, job):
     plan = executed_plan(getattr(audits, job)(spark, sf001))
     assert "Generate explode(sequence(" in plan and "BroadcastHashJoin [schedule_id" not in plan
