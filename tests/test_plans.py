@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
 from rollcall import schemas
-from rollcall.operators import envelope
+from rollcall.operators import engagement, envelope
 from rollcall.plans import audits, mart, monitoring, report
-from rollcall.sources.tables import read_table
+from rollcall.sources.tables import read_table, school_tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -45,6 +46,12 @@ def test_calendars_are_not_gathered_on_the_driver(spark, sf001, job):
     assert "Generate explode(sequence(" in plan and "BroadcastHashJoin [schedule_id" not in plan
 
 
+def test_the_calendar_of_absence_alerts_is_not_gathered_on_the_driver(spark, sf001):
+    t = school_tables(spark, sf001)
+    plan = executed_plan(engagement.absence_alerts(t["course_schedule"], t["enrollment"], t["course_attendance"], date(2020, 1, 1)))
+    assert "Generate explode(sequence(" in plan and "BroadcastHashJoin [schedule_id" not in plan
+
+
 def test_mart_reads_only_the_columns_it_needs(spark, sf001):
     plan = executed_plan(mart.attendance_mart(*mart._tables(spark, sf001)))
     scans = [line for line in plan.splitlines() if "course_attendance.parquet" in line]
