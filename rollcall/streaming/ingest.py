@@ -15,6 +15,8 @@ sinks repartitions by table name (which would put a whole table in one task).
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -214,14 +216,28 @@ def raw_changelog_stream(spark: SparkSession, source: DataFrame, out_root: str,
 
 def bounded_flatten(spark: SparkSession, source: DataFrame, n: int, out_path: str,
                     checkpoint: str) -> DataFrame:
-    """Take ``n`` messages from the start of a stream and flatten them, copies once."""
-    taken = envelope.dedup_messages(source.limit(n))
-    flat = envelope.flatten(envelope.classify_envelopes(taken)).select(*envelope.FLAT_OUTPUT)
-    query = (flat.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(out_path))
-    query.awaitTermination()
-    schema = T.StructType([f for f in FLAT_RECORD.fields if f.name in envelope.FLAT_OUTPUT])
-    return spark.read.schema(schema).parquet(out_path).select(*envelope.FLAT_OUTPUT)
+    """Take ``n`` messages from the start of a stream and flatten them, copies once.
+
+    The stream is stopped as soon as it has them, so the rest of the topic is
+    not read.
+    """
+    taken, enough = f"{checkpoint}/taken", threading.Event()
+    ensure_folder(spark, taken, schemas.MESSAGE)
+
+    def take(messages: DataFrame, batch_id: int) -> None:
+        if not enough.is_set():
+            write_batch(messages, taken, batch_id)
+            if read_batches(spark, taken, schemas.MESSAGE).count() >= n:
+                enough.set()
+
+    query = _start(source.limit(n), take, checkpoint, available_now=True, processing_time=None)
+    while not enough.is_set() and not query.awaitTermination(0.2):
+        pass
+    query.stop()
+    messages = envelope.dedup_messages(read_batches(spark, taken, schemas.MESSAGE))
+    write_batch(envelope.flatten(envelope.classify_envelopes(messages)).select(*envelope.FLAT_OUTPUT), out_path, 0)
+    return read_batches(spark, out_path, T.StructType([f for f in FLAT_RECORD.fields if f.name in envelope.FLAT_OUTPUT])).select(
+        *envelope.FLAT_OUTPUT)
 
 
 # ---------------------------------------------------------------------------

@@ -71,6 +71,15 @@ def test_no_valid_message_is_lost_and_large_dates_are_quarantined(spark, tmp_pat
     assert [(r.topic_offset, r.reason) for r in bad] == [(3, envelope.BAD_TYPE)]
 
 
+def test_a_bounded_read_stops_when_it_has_its_messages(spark, tmp_path):
+    messages = spark.createDataFrame([_change(i) for i in (1, 1, *range(2, 40))], schemas.MESSAGE)
+    messages.repartition(20).write.parquet(f"{tmp_path}/topic")
+    stream = ingest.message_stream(spark, f"{tmp_path}/topic", max_files_per_trigger=1)
+    found = ingest.bounded_flatten(spark, stream, 3, f"{tmp_path}/flat", f"{tmp_path}/progress").collect()
+    assert 2 <= len({r.topic_offset for r in found}) == len(found) <= 3
+    assert len(list((tmp_path / "progress" / "commits").glob("[0-9]*"))) < 10
+
+
 def test_late_changes_do_not_depend_on_batches(spark, tmp_path):
     def message(partition, offset, ts):
         value = {"id": 1, "op": "u", "cdc_ts": ts, "source_table": "schedule"}
