@@ -77,17 +77,22 @@ def out_of_range_attendance(attendance: DataFrame, schedule: DataFrame) -> DataF
 
 
 def off_weekday_attendance(attendance: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Attendance on a weekday its schedule does not list (1 = Sunday)."""
-    rows = distinct_by_id(attendance.where(F.col("attend_dt").isNotNull()))
+    """Attendance on a weekday its schedule does not list (1 = Sunday).
+
+    Copies share their id and are judged alike, so only the rows that fail
+    are searched for copies.
+    """
+    rows = attendance.where(F.col("attend_dt").isNotNull())
     s = (schedule.select(F.col("id").alias("schedule_id"), "course_days",
                          day_codes("course_days").alias("_codes"))
          .where(F.size("_codes") > 0))
     weekday = weekday_code("attend_dt")
-    return (rows.join(s, "schedule_id")
-            .select("id", "schedule_id", "attend_dt", weekday.alias("weekday"), "course_days",
-                    "_codes")
-            .where(~F.array_contains("_codes", F.col("weekday")))
-            .drop("_codes"))
+    failed = (rows.join(s, "schedule_id")
+              .select("id", "schedule_id", "attend_dt", weekday.alias("weekday"), "course_days",
+                      "_codes")
+              .where(~F.array_contains("_codes", F.col("weekday")))
+              .drop("_codes"))
+    return distinct_by_id(failed)
 
 
 def rosters_without_attendance(enrollment: DataFrame, attendance: DataFrame) -> DataFrame:

@@ -52,6 +52,12 @@ def test_the_calendar_of_absence_alerts_is_not_gathered_on_the_driver(spark, sf0
     assert "Generate explode(sequence(" in plan and "BroadcastHashJoin [schedule_id" not in plan
 
 
+@pytest.mark.parametrize("job", ["run_off_weekday_attendance"])
+def test_copies_are_sought_only_among_failing_attendance(spark, sf001, job):
+    plan = executed_plan(getattr(audits, job)(spark, sf001))
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Join"):]
+
+
 def test_mart_reads_only_the_columns_it_needs(spark, sf001):
     plan = executed_plan(mart.attendance_mart(*mart._tables(spark, sf001)))
     scans = [line for line in plan.splitlines() if "course_attendance.parquet" in line]
