@@ -59,9 +59,10 @@ def out_of_range_attendance(attendance: DataFrame, schedule: DataFrame) -> DataF
 
     Reasons: no_schedule, no_range (a NULL end or an end before the start),
     before_start, after_end; ``days_outside`` is the distance to the nearest
-    end of the range for the last two.
+    end of the range for the last two.  Copies share their id and are judged
+    alike, so only the rows that fail are searched for copies.
     """
-    rows = distinct_by_id(attendance.where(F.col("attend_dt").isNotNull()))
+    rows = attendance.where(F.col("attend_dt").isNotNull())
     s = schedule.select(F.col("id").alias("_sid"), "start_dt", "end_dt")
     joined = rows.join(s, rows["schedule_id"] == s["_sid"], "left")
     reason = (F.when(F.col("_sid").isNull(), F.lit("no_schedule"))
@@ -71,9 +72,10 @@ def out_of_range_attendance(attendance: DataFrame, schedule: DataFrame) -> DataF
               .when(F.col("attend_dt") > F.col("end_dt"), F.lit("after_end")))
     days = (F.when(reason == F.lit("before_start"), F.datediff("start_dt", "attend_dt"))
             .when(reason == F.lit("after_end"), F.datediff("attend_dt", "end_dt")))
-    return (joined.select("id", "schedule_id", "attend_dt", reason.alias("reason"),
-                          days.cast("int").alias("days_outside"))
-            .where(F.col("reason").isNotNull()))
+    failed = (joined.select("id", "schedule_id", "attend_dt", reason.alias("reason"),
+                            days.cast("int").alias("days_outside"))
+              .where(F.col("reason").isNotNull()))
+    return distinct_by_id(failed)
 
 
 def off_weekday_attendance(attendance: DataFrame, schedule: DataFrame) -> DataFrame:

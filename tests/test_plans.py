@@ -52,7 +52,7 @@ def test_the_calendar_of_absence_alerts_is_not_gathered_on_the_driver(spark, sf0
     assert "Generate explode(sequence(" in plan and "BroadcastHashJoin [schedule_id" not in plan
 
 
-@pytest.mark.parametrize("job", ["run_off_weekday_attendance"])
+@pytest.mark.parametrize("job", ["run_out_of_range_attendance", "run_off_weekday_attendance"])
 def test_copies_are_sought_only_among_failing_attendance(spark, sf001, job):
     plan = executed_plan(getattr(audits, job)(spark, sf001))
     assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Join"):]
