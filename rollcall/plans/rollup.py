@@ -10,6 +10,7 @@ from the words of their schedules.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,13 @@ WORDS = T.StructType([
     T.StructField("seen", T.LongType()),
 ])
 
+# Most rows whose bit sets a task joins, on average.
+TASK_ROWS = 500_000
+
+
+def _tasks(rows: DataFrame) -> int:
+    return max(1, math.ceil(rows.count() / TASK_ROWS))
+
 
 def _periods(day: str) -> Column:
     starts = {"week": F.date_sub(day, F.dayofweek(day) - 1), "month": F.trunc(day, "month"), "year": F.trunc(day, "year")}
@@ -34,11 +42,16 @@ def _periods(day: str) -> Column:
 
 
 def attendee_words(attendance: DataFrame) -> DataFrame:
-    """Bit sets of the students seen per schedule, period and word of 64 student ids."""
+    """Bit sets of the students seen per schedule, period and word of 64 student ids.
+
+    Few rows of a file share a word, so the rows are dealt out by it before
+    they are joined; a task then holds only the words of its own rows.
+    """
     seen = attendance.where(F.col("student_id").isNotNull() & F.col("schedule_id").isNotNull() & F.col("attend_dt").isNotNull())
     bit = F.expr("shiftleft(1L, cast(pmod(student_id, 64) as int))")
-    daily = (seen.groupBy("schedule_id", "attend_dt", F.expr("shiftright(student_id, 6)").alias("word"))
-             .agg(F.bit_or(bit).alias("seen")))
+    daily = (seen.select("schedule_id", "attend_dt", F.expr("shiftright(student_id, 6)").alias("word"), bit.alias("seen"))
+             .repartition(_tasks(attendance), "schedule_id", "word")
+             .groupBy("schedule_id", "attend_dt", "word").agg(F.bit_or("seen").alias("seen")))
     return (daily.select("schedule_id", F.explode(_periods("attend_dt")).alias("p"), "word", "seen")
             .groupBy("schedule_id", "p.period", "p.period_start", "word").agg(F.bit_or("seen").alias("seen")))
 
@@ -51,9 +64,10 @@ def attendee_counts(words: DataFrame, schedule: DataFrame) -> DataFrame:
         "course": words.join(courses, "schedule_id").withColumn("scope_id", F.col("course_id")),
         "school": words.withColumn("scope_id", F.lit(None).cast("long")),
     }
-    out = None
+    tasks, out = _tasks(words), None
     for scope, rows in scopes.items():
-        sets = rows.groupBy("scope_id", "period", "period_start", "word").agg(F.bit_or("seen").alias("seen"))
+        sets = (rows.repartition(tasks, "scope_id", "word")
+                .groupBy("scope_id", "period", "period_start", "word").agg(F.bit_or("seen").alias("seen")))
         counts = (sets.groupBy("scope_id", "period", "period_start").agg(F.sum(F.bit_count("seen")).alias("students"))
                   .select(F.lit(scope).alias("scope"), "scope_id", "period", "period_start", "students"))
         out = counts if out is None else out.unionByName(counts)

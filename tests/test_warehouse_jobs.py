@@ -152,3 +152,14 @@ def test_weekly_attendees_are_enrolled_and_counted_once(few):
     # The 15th is a Sunday and begins week 37; bo's enrollment without a year counts apart.
     assert rows(report.weekly_unique_attendees(few[1], few[0])) == Counter(
         [("s", "2019/2020_S1", 36, 2), ("s", None, 36, 1), ("s", "2019/2020_S1", 37, 1)])
+
+
+def test_attendee_sets_are_joined_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(rollup, "TASK_ROWS", 50)
+    day = dt.date(2024, 1, 1)
+    attendance = spark.createDataFrame([(i, i % 7, day) for i in range(1000)], "student_id long, schedule_id long, attend_dt date")
+    words = rollup.attendee_words(attendance)
+    assert words.rdd.getNumPartitions() == 20
+    schedule = spark.createDataFrame([(i, 1) for i in range(7)], "id long, course_id long")
+    counts = {(r.scope, r.scope_id, r.period): r.students for r in rollup.attendee_counts(words, schedule).collect()}
+    assert counts["school", None, "week"] == counts["course", 1, "year"] == 1000 and counts["schedule", 0, "month"] == 143
