@@ -76,11 +76,12 @@ def _keys(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for first, end, tokens, begins in _tokens(table):
         role = np.repeat(roles[first:end], np.diff(begins)).astype(np.uint64)
         parts += [tokens | role, _pairs(tokens) | role]
-    every = np.concatenate(parts)
-    every.sort()
-    keys = every & ~_ROLE
+    keys = np.concatenate(parts)
+    parts.clear()  # one array of all tokens at a time is large enough
+    keys.sort()
+    role = (keys & _ROLE).astype(np.uint8)
+    keys &= ~_ROLE
     begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    role = every & _ROLE
     return (keys[begins], *(np.add.reduceat(role == which, begins, dtype=np.uint32) for which in (COUNTED, DELETED)))
 
 
