@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall import schemas
@@ -155,23 +155,30 @@ def run_changelog_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def states_by_day(changelog: DataFrame, first_day: date, last_day: date,
-                  keys: Sequence[str] = ("id",)) -> DataFrame:
-    """The live version of every key at the end of each day, for a range of days.
+def state_ranges(changelog: DataFrame, first_day: date, last_day: date,
+                 keys: Sequence[str] = ("id",)) -> DataFrame:
+    """The live versions at the ends of a range of days, with the days each covers.
 
     A version is live at the end of day D (cut-off D + 1 day, 00:00 UTC)
     when it is the newest version changed before the cut-off and not a
-    delete.  Each live version is emitted once per day it covers, with a
-    ``day`` column, so one pass yields the state of every day in the range;
-    the expansion is bounded by the number of days.
+    delete.  ``from_day`` and ``to_day`` are the first and the last such day
+    in the range.  Only the newest version of a day counts, so no key has
+    more rows than the range has days, however many versions it has.
     """
-    versions = changelog.dropDuplicates([*keys, "seq"])
-    ranged = next_value(versions, keys, VERSION_ORDER, "cdc_ts", "_next").where(
-        F.col("op") != F.lit("d"))
-    first = F.lit(first_day)
-    last = F.lit(last_day)
-    start = F.greatest(first, utc_date("cdc_ts"))
-    end = F.least(last, F.coalesce(F.date_sub(utc_date("_next"), 1), last))
-    return (ranged.where(start <= end)
-            .withColumn("day", F.explode(F.sequence(start, end)))
-            .drop("_next"))
+    changed = utc_date("cdc_ts")
+    daily = latest_per_key(changelog.where(changed <= F.lit(last_day))
+                           .withColumn("from_day", F.greatest(changed, F.lit(first_day))), [*keys, "from_day"])
+    following = F.lead("from_day").over(Window.partitionBy(*keys).orderBy("from_day"))
+    return (daily.withColumn("to_day", F.coalesce(F.date_sub(following, 1), F.lit(last_day)))
+            .where(F.col("op") != F.lit("d")))
+
+
+def by_day(ranges: DataFrame) -> DataFrame:
+    """Each row once for every day from its ``from_day`` to its ``to_day``, as ``day``."""
+    return ranges.withColumn("day", F.explode(F.sequence("from_day", "to_day"))).drop("from_day", "to_day")
+
+
+def states_by_day(changelog: DataFrame, first_day: date, last_day: date,
+                  keys: Sequence[str] = ("id",)) -> DataFrame:
+    """The live version of every key at the end of each day, for a range of days."""
+    return by_day(state_ranges(changelog, first_day, last_day, keys))

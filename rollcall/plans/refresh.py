@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.functions.calendar import utc_timestamp
+from rollcall.functions.calendar import sunday_week, utc_timestamp
+from rollcall.functions.labels import semester_label
 from rollcall.operators.report_table import KEY, ReportTable, key_history, latest_rows, run_changes
-from rollcall.operators.versions import states_by_day
-from rollcall.plans.report import (attendance_report, report_from_changelogs, touched_schedules,
-                                   versions_concerning)
+from rollcall.operators.versions import VERSION_ORDER, by_day, state_ranges
+from rollcall.plans.report import attendance_report, attendance_shares, report_from_changelogs, roster_week_pairs
 from rollcall.session import work_path
 from rollcall.sources.tables import changelogs, read_table
 
@@ -103,37 +103,40 @@ def replay_days(table: ReportTable, logs: dict[str, DataFrame], first_day: str |
 
 def backfill(table: ReportTable, logs: dict[str, DataFrame], first_day: str | date,
              last_day: str | date) -> ReportTable:
-    """Catch up missed daily runs in two distributed passes.
+    """Catch up missed daily runs together.
 
     Readers see, per key, the row of the last run that produced it.  The
     last day's run produces every key that exists at its cut-off, so it is
-    computed in full.  A key missing from it can only have been produced
-    earlier by schedules that some version inside the window touched --
-    every other schedule's pairs are the same on all days -- so the days
-    before are computed together, by day, over just those schedules'
-    versions.  Each key then gets the row of the last day it appears,
-    stamped as that day's run would have been.  Runs whose rows a later run
-    overrides for the same key are not stored.
+    computed in full.  Only keys missing from it need the days before, so
+    those are computed, by day, from just the rosters and weeks that can
+    have produced such a key.  Each key then gets the row of the last day it
+    appears, stamped as that day's run would have been.  Runs whose rows a
+    later run overrides for the same key are not stored.
     """
     days = _days(first_day, last_day)
     first, last = days[0], days[-1]
     table.create_if_absent()
-    window_start, window_end = _cutoff(first) - timedelta(days=1), _cutoff(last)
-
-    final_logs = {t: log.where(F.col("cdc_ts") < utc_timestamp(window_end)) for t, log in logs.items()}
+    spark, root = table.spark, work_path(table.spark, "backfill")
+    states = {}
+    for t, log in logs.items():
+        columns = schemas.ENTITIES[t].columns
+        ranges = state_ranges(log.select(*columns, "op", *VERSION_ORDER), first, last)
+        ranges.select(*columns, "from_day", "to_day").write.parquet(f"{root}/{t}")
+        states[t] = spark.read.parquet(f"{root}/{t}")
+    # Stored enrollments take a small part of their size in memory, so Spark would broadcast millions of them.
+    states["enrollment"] = states["enrollment"].hint("merge")
+
+    final = {t: rows.where(F.col("to_day") == F.lit(last)) for t, rows in states.items()}
     last_run_id = f"day-{last.isoformat()}"
-    table.append(report_from_changelogs(final_logs), window_end, run_id=last_run_id)
-
-    new = {t: log.where((F.col("cdc_ts") >= utc_timestamp(window_start))
-                        & (F.col("cdc_ts") < utc_timestamp(window_end)))
-           for t, log in logs.items()}
-    touched = touched_schedules(final_logs, new)
-    subset = versions_concerning(final_logs, touched)
-    by_day = {t: states_by_day(log, first, last).select("day", *schemas.ENTITIES[t].columns)
-              for t, log in subset.items()}
-    daily = attendance_report(by_day["course"], by_day["schedule"], by_day["enrollment"],
-                              by_day["course_attendance"], by=["day"])
-    gone = _null_safe_anti(daily, table.read_run(last_run_id).select(*KEY))
+    table.append(attendance_report(final["course"], final["schedule"], final["enrollment"], final["course_attendance"]),
+                 _cutoff(last), run_id=last_run_id)
+
+    possible = _possible_pairs(states, first, last)
+    _null_safe(possible, table.read_run(last_run_id), KEY, "left_anti").write.parquet(f"{root}/missing")
+    missing = spark.read.parquet(f"{root}/missing")
+    daily = {t: by_day(rows) for t, rows in _states_behind(states, missing).items()}
+    pairs = roster_week_pairs(daily["course"], daily["schedule"], daily["enrollment"], daily["course_attendance"], by=["day"])
+    gone = attendance_shares(_null_safe(pairs, missing, ["schedule_id", *KEY], "left_semi"), by=["day"])
     newest = F.max_by(F.struct("day", "attendance_pct"), F.col("day"))
     earlier = (gone.groupBy(*KEY).agg(newest.alias("_v"))
                .select(*KEY, F.col("_v.attendance_pct").alias("attendance_pct"),
@@ -144,14 +147,46 @@ def backfill(table: ReportTable, logs: dict[str, DataFrame], first_day: str | da
     return table
 
 
-def _null_safe_anti(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Rows whose report key is not among ``keys`` (NULL matching NULL)."""
-    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in KEY]).distinct()
-    cond = None
-    for c in KEY:
-        part = rows[c].eqNullSafe(k[f"_k_{c}"])
-        cond = part if cond is None else cond & part
-    return rows.join(k, cond, "left_anti")
+def _possible_pairs(states: dict[str, DataFrame], first: date, last: date) -> DataFrame:
+    """The schedule and report key of every pair that some day's report can hold, and perhaps of some more.
+
+    Versions are matched whether or not they were live on the same day.  A
+    roster has no row without a week if one student was enrolled and had
+    attended on all days.
+    """
+    always = F.max((F.col("from_day") == F.lit(first)) & (F.col("to_day") == F.lit(last)))
+    pair = ["student_id", "schedule_id"]
+    seen = (states["course_attendance"].where("attend_dt is not null").dropna(subset=pair)
+            .groupBy(*pair, sunday_week("attend_dt").alias("week_id")).agg(always.alias("_seen")))
+    enrollment = states["enrollment"].withColumn("semester_id", semester_label())
+    enrolled = enrollment.dropna(subset=pair).groupBy(*pair, "semester_id").agg(always.alias("_enrolled"))
+    weeks = (seen.join(enrolled, pair).groupBy("schedule_id", "semester_id", "week_id")
+             .agg(F.max(F.col("_seen") & F.col("_enrolled")).alias("_always")))
+    rosters = (enrollment.select("schedule_id", "semester_id").distinct()
+               .join(weeks.where("_always"), ["schedule_id", "semester_id"], "left_anti")
+               .withColumn("week_id", F.lit(None).cast("int")))
+    names = (states["schedule"].select(F.col("id").alias("schedule_id"), "course_id")
+             .join(states["course"].select(F.col("id").alias("course_id"), F.col("name").alias("course_name")), "course_id")
+             .select("schedule_id", "course_name").distinct())
+    return weeks.drop("_always").unionByName(rosters).join(names, "schedule_id")
+
+
+def _states_behind(states: dict[str, DataFrame], pairs: DataFrame) -> dict[str, DataFrame]:
+    """The versions from which ``pairs`` are computed; a pair without a week needs its schedule's whole attendance."""
+    weeks = pairs.groupBy("schedule_id").agg(F.collect_set("week_id").alias("_weeks"), F.max(F.col("week_id").isNull()).alias("_all"))
+    attendance = (states["course_attendance"].join(weeks, "schedule_id")
+                  .where(F.col("_all") | F.array_contains("_weeks", sunday_week("attend_dt"))).drop("_weeks", "_all"))
+    enrollment = states["enrollment"].withColumn("semester_id", semester_label())
+    return {"course": states["course"],
+            "schedule": states["schedule"].join(weeks.select(F.col("schedule_id").alias("id")), "id", "left_semi"),
+            "enrollment": _null_safe(enrollment, pairs, ["schedule_id", "semester_id"], "left_semi").drop("semester_id"),
+            "course_attendance": attendance}
+
+
+def _null_safe(rows: DataFrame, others: DataFrame, key: list[str], how: str) -> DataFrame:
+    """Semi or anti join on ``key``, NULL matching NULL."""
+    k = others.select(*[F.col(c).alias(f"_k_{c}") for c in key]).distinct()
+    return rows.join(k, [rows[c].eqNullSafe(k[f"_k_{c}"]) for c in key], how)
 
 
 def run_report_daily_backfill(spark: SparkSession, data_dir: str,

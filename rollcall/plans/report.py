@@ -114,7 +114,11 @@ def roster_week_pairs(course: DataFrame, schedule: DataFrame, enrollment: DataFr
 def attendance_report(course: DataFrame, schedule: DataFrame, enrollment: DataFrame,
                       attendance: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The report rows: (semester_id, week_id, course_name, attendance_pct)."""
-    pairs = roster_week_pairs(course, schedule, enrollment, attendance, by)
+    return attendance_shares(roster_week_pairs(course, schedule, enrollment, attendance, by), by)
+
+
+def attendance_shares(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The report rows of roster and week pairs."""
     attended = F.coalesce(F.sum("attended_count"), F.lit(0)).cast("double")
     enrolled = F.coalesce(F.sum("enrolled_count"), F.lit(0)).cast("double")
     pct = F.when(enrolled == 0, F.lit(0.0)).otherwise(attended / enrolled * F.lit(100.0))

@@ -191,3 +191,25 @@ def test_a_refresh_reads_and_replaces_only_touched_parts(spark, sf001, monkeypat
     got = {tuple(r[:3]): r[3] for r in latest_rows(table.read_all()).select(*schemas.REPORT_KEY, "attendance_pct").collect()}
     for row in report.report_from_changelogs(logs).select(*schemas.REPORT_KEY, "attendance_pct").collect():
         assert got[tuple(row[:3])] == row[3]
+
+
+def test_backfill_expands_only_what_lost_keys_need(spark, monkeypatch):
+    """Made-up school: of two rosters with three weeks each, one week of one roster is deleted on the second day."""
+    old, later = dt.datetime(2025, 5, 1), dt.datetime(2025, 6, 2, 12)
+    weeks = [dt.date(2025, 3, 4), dt.date(2025, 3, 11), dt.date(2025, 3, 18)]
+    seen = [(f"{s}{i}", "9", s, day, "c", old) for s in "12" for i, day in enumerate(weeks)] + [("10", "9", "1", weeks[0], "d", later)]
+    rows = {"course": [(s, f"course {s}", "c", old) for s in "12"],
+            "schedule": [(s, s, "5", weeks[0], weeks[2], "3", "c", old) for s in "12"],
+            "enrollment": [(s, "9", s, "2024/2025", 2, weeks[0], "c", old) for s in "12"],
+            "course_attendance": seen}
+    logs = {t: spark.createDataFrame([(*r, t, i) for i, r in enumerate(rows[t])], schemas.ENTITIES[t].changelog_schema) for t in rows}
+    expanded = []
+    by_day = refresh.by_day
+    monkeypatch.setattr(refresh, "by_day", lambda ranges: expanded.append(ranges) or by_day(ranges))
+    days = ("2025-06-01", "2025-06-05")
+    fast = refresh.backfill(ReportTable(spark, work_path(spark, "lost_fast")), logs, *days)
+    slow = refresh.replay_days(ReportTable(spark, work_path(spark, "lost_slow")), logs, *days)
+    assert_same(rows_of(fast.read_latest()), rows_of(slow.read_latest()))
+    assert fast.read_latest().count() == 6
+    (attendance,) = [x.collect() for x in expanded if "attend_dt" in x.columns]
+    assert [(r.id, r.from_day, r.to_day) for r in attendance] == [("10", dt.date(2025, 6, 1), dt.date(2025, 6, 1))]
