@@ -184,8 +184,8 @@ def _states_behind(states: dict[str, DataFrame], pairs: DataFrame) -> dict[str,
 
 
 def _null_safe(rows: DataFrame, others: DataFrame, key: list[str], how: str) -> DataFrame:
-    """Semi or anti join on ``key``, NULL matching NULL."""
-    k = others.select(*[F.col(c).alias(f"_k_{c}") for c in key]).distinct()
+    """Semi or anti join on ``key``, NULL matching NULL; stored keys are merged, as they grow manifold in memory."""
+    k = others.select(*[F.col(c).alias(f"_k_{c}") for c in key]).distinct().hint("merge")
     return rows.join(k, [rows[c].eqNullSafe(k[f"_k_{c}"]) for c in key], how)
 
 
